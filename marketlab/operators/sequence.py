@@ -24,9 +24,14 @@ BUCKET = "_bucket"
 
 
 def with_bucket(df: DataFrame, pos: str, bucket_size: int) -> DataFrame:
+    """Add the bucket of each row: ``floor(pos / bucket_size)`` within its group."""
     return df.withColumn(BUCKET, F.floor(F.col(pos) / F.lit(bucket_size)).cast("bigint"))
 
 
+def _order(pos: str, then: list[str] | None) -> list[str]:
+    return [pos] + list(then or [])
+
+
 def _exclusive_prefix(small: DataFrame, group: str, weight: str, out: str,
                       per_group: bool) -> DataFrame:
     """Running total of ``weight`` over earlier buckets (in group, bucket order)."""
@@ -37,8 +42,11 @@ def _exclusive_prefix(small: DataFrame, group: str, weight: str, out: str,
 
 
 def dense_index(df: DataFrame, group: str, pos: str, out: str = "row_idx",
-                bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
-    """Number rows 0..n-1 in (group, pos) order; (group, pos) must be unique.
+                bucket_size: int = DEFAULT_BUCKET_SIZE, then: list[str] | None = None) -> DataFrame:
+    """Number rows 0..n-1 in (group, pos, *then) order, which must be unique.
+
+    ``pos`` is numeric and decides the bucket; ``then`` breaks ties within a
+    position (for example a row's order inside a file split).
 
     The per-bucket row counts are summed in a window over the bucket table,
     which is the only step that sees the global order; it has one row per
@@ -47,7 +55,7 @@ def dense_index(df: DataFrame, group: str, pos: str, out: str = "row_idx",
     b = with_bucket(df, pos, bucket_size)
     sizes = b.groupBy(group, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     starts = _exclusive_prefix(sizes, group, "_n", "_start", per_group=False).drop("_n")
-    local = F.row_number().over(Window.partitionBy(group, BUCKET).orderBy(pos)) - 1
+    local = F.row_number().over(Window.partitionBy(group, BUCKET).orderBy(*_order(pos, then))) - 1
     return (b.withColumn("_local", local)
             .join(starts, [group, BUCKET])
             .withColumn(out, (F.col("_start") + F.col("_local")).cast("bigint"))
