@@ -150,10 +150,11 @@ def family_from_part_files(spark: SparkSession, parts_folder: str, titles: DataF
     offset and the row's place inside the split.
     """
     rows = (read_part_files(spark, parts_folder).rows
-            .withColumn("_split", F.col("_metadata.file_block_start"))
+            .withColumn("_unit", F.struct("part", "file_path"))
             .withColumn("_row", F.monotonically_increasing_id())
             .checkpoint())
-    sliced = with_first_slice(rows, "part", "_split", bucket_size=1 << 62, then=["_row"])
+    # A file of a part is bounded by the landing batch size, so one bucket per file.
+    sliced = with_first_slice(rows, "_unit", "block_start", bucket_size=1 << 62, then=["_row"])
     return MovieFamily.build(sliced, parse_movie_titles(titles).checkpoint())
 
 

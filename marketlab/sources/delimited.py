@@ -1,9 +1,12 @@
 """Delimited-text readers with declared schemas and a rejects output.
 
-No reader infers types: the caller's schema is applied by position, and a line
-with the wrong number of fields or a value that does not parse is routed to a
-rejects DataFrame instead of silently becoming nulls.  The parse runs in Spark's
-CSV reader on the executors; files are split and read in parallel.
+No reader infers types: the caller's schema is applied by position.  Lines are
+read as text and split with column expressions, and every field is validated
+against its declared type, so a line with the wrong number of fields or a value
+that does not parse goes to a rejects DataFrame instead of silently becoming
+nulls, whichever columns a later query keeps.  Empty fields are nulls.  Fields
+are not quoted (the exports this reads never quote); a field wrapped in double
+quotes has them removed.  Files are split and read in parallel.
 """
 
 from __future__ import annotations
@@ -11,14 +14,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlab.functions.parsing import parse_int, parse_long, parse_number, strip_line_end
 from marketlab.sources.tables import MONEY_TRANSFERS
 
-CORRUPT = "_corrupt_record"
-
 # Column names of the ledger's CSV export, in file order, and the table column
 # each one maps to.  The export spells the sender's old balance "oldbalanceOrg".
 TRANSFER_EXPORT_COLUMNS = [
@@ -45,48 +47,65 @@ class LoadResult:
     rejects: DataFrame
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+def _typed(text: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.IntegerType):
+        return parse_int(text)
+    if isinstance(data_type, T.LongType):
+        return parse_long(text)
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return parse_number(text).cast(data_type)
+    if isinstance(data_type, T.StringType):
+        return text
+    return text.try_cast(data_type)
+
+
+def _unquote(field: Column) -> Column:
+    return F.when(field.rlike(r'^".*"$'),
+                  F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+                  ).otherwise(field)
 
 
 def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.StructType,
-                   sep: str = ",", header: bool = False,
-                   check_header_names: bool = False) -> LoadResult:
+                   sep: str = ",", header: list[str] | None = None) -> LoadResult:
     """Read delimited text, naming columns by position with the declared ``schema``.
 
-    ``header=True`` skips the first line of every file; with
-    ``check_header_names`` Spark also verifies, file by file, that the header
-    names the schema's fields in order (letter case ignored).  Empty fields are
-    null.  Lines with too few or too many fields, or with an unparseable value,
-    go to ``rejects`` (columns ``file_name``, ``line``).  ``rows`` carries the
-    schema's columns plus ``file_name``.
+    ``header`` lists the column names of a header line (letter case ignored);
+    lines equal to it are skipped.  ``rows`` carries the schema's columns plus
+    ``file_name``, ``file_path`` and ``block_start`` (byte offset of the file
+    split the line came from).  ``rejects`` has ``file_name`` and ``line``.
     """
-    raw = (spark.read
-           .schema(_with_corrupt(schema))
-           .option("sep", sep)
-           .option("header", header)
-           .option("enforceSchema", not check_header_names)
-           .option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT)
-           .csv(paths)
-           .withColumn("file_name", F.col("_metadata.file_name")))
-    rows = raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames(), "file_name")
-    rejects = raw.where(F.col(CORRUPT).isNotNull()).select("file_name", F.col(CORRUPT).alias("line"))
+    raw = spark.read.text(paths).select(
+        strip_line_end(F.col("value")).alias("_line"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"))
+    is_header = F.lit(False)
+    if header:
+        is_header = F.lower(F.regexp_replace("_line", r"\s", "")) == \
+            sep.join(h.lower() for h in header)
+    fields = F.split(F.col("_line"), re.escape(sep), -1)
+    parsed, failed = [], []
+    for i, field in enumerate(schema.fields):
+        text = _unquote(F.get(fields, i))
+        value = F.when(text != "", _typed(text, field.dataType))
+        parsed.append(value.alias(field.name))
+        failed.append((text != "") & value.isNull())
+    good = (F.size(fields) == len(schema.fields)) & ~F.greatest(*failed, F.lit(False))
+    checked = raw.where(~is_header).withColumn("_good", good)
+    rows = checked.where("_good").select(*parsed, "file_name", "file_path", "block_start")
+    rejects = checked.where(~F.col("_good")).select("file_name", F.col("_line").alias("line"))
     return LoadResult(rows, rejects)
 
 
 def read_transfers_csv(spark: SparkSession, paths: str | list[str]) -> LoadResult:
     """Load the ledger's CSV export (a header line in the export's names) into the transfers schema.
 
-    The header of every file must list the export's columns in order, in any
-    letter case; the columns are then renamed to the table's names.
+    Header lines (the export's column names in order, any letter case) are
+    skipped; a header in another order fails to parse and lands in rejects.
     """
-    export_schema = T.StructType([
-        T.StructField(src, MONEY_TRANSFERS[dst].dataType)
-        for src, dst in TRANSFER_EXPORT_COLUMNS])
-    loaded = read_delimited(spark, paths, export_schema, header=True, check_header_names=True)
-    rows = loaded.rows.select(*[F.col(src).alias(dst) for src, dst in TRANSFER_EXPORT_COLUMNS])
-    return LoadResult(rows, loaded.rejects)
+    loaded = read_delimited(spark, paths, MONEY_TRANSFERS,
+                            header=[src for src, _ in TRANSFER_EXPORT_COLUMNS])
+    return LoadResult(loaded.rows.select(*MONEY_TRANSFERS.fieldNames()), loaded.rejects)
 
 
 RATING_LINE = T.StructType([
@@ -106,7 +125,7 @@ def read_ratings_positional(spark: SparkSession, paths: str | list[str],
     return read_delimited(spark, paths, schema, sep=sep)
 
 
-PART_FILE = re.compile(r"data_part_(\d+)\.txt$")
+PART_FILE = re.compile(r"data_part_(\d+)\.txt(?:/|$)")
 
 
 def read_part_files(spark: SparkSession, folder: str, stop_at_gap: bool = True,
@@ -114,26 +133,31 @@ def read_part_files(spark: SparkSession, folder: str, stop_at_gap: bool = True,
     """Read ``data_part_0.txt``, ``data_part_1.txt``, ... in number order.
 
     Parts after the first missing number are ignored (``stop_at_gap``); a missing
-    part 0 is an error.  The listing comes from Spark's file index (no data is
-    read for it), and the chosen files are then read in one scan, each row
-    taking its part number from its file name.
+    part 0 is an error.  A part may be one file or a folder of files written by
+    a cluster.  The listing comes from Spark's file index (no data is read for
+    it), and the chosen files are then read in one scan, each row taking its
+    part number from its path.  Rows also carry ``file_path`` and
+    ``block_start`` for ordering.
     """
-    listing = spark.read.text(f"{folder.rstrip('/')}/data_part_*.txt").inputFiles()
-    parts: dict[int, str] = {}
+    try:
+        listing = spark.read.text(f"{folder.rstrip('/')}/data_part_*.txt").inputFiles()
+    except Exception as err:
+        raise FileNotFoundError(f"no data_part_N.txt files in {folder}") from err
+    parts: dict[int, list[str]] = {}
     for path in listing:
         m = PART_FILE.search(path)
         if m:
-            parts[int(m.group(1))] = path
+            parts.setdefault(int(m.group(1)), []).append(path)
     if 0 not in parts:
         raise FileNotFoundError(f"no data_part_0.txt in {folder}")
     if stop_at_gap:
         chosen, n = [], 0
         while n in parts:
-            chosen.append(parts[n])
+            chosen.extend(parts[n])
             n += 1
     else:
-        chosen = [parts[k] for k in sorted(parts)]
+        chosen = [p for k in sorted(parts) for p in parts[k]]
     loaded = read_delimited(spark, chosen, schema)
-    part = F.regexp_extract("file_name", r"data_part_(\d+)\.txt", 1).cast("int")
-    rows = loaded.rows.select(part.alias("part"), *schema.fieldNames())
+    part = F.regexp_extract("file_path", r"data_part_(\d+)\.txt", 1).cast("int")
+    rows = loaded.rows.select(part.alias("part"), *schema.fieldNames(), "file_path", "block_start")
     return LoadResult(rows, loaded.rejects)
