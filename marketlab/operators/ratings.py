@@ -22,10 +22,11 @@ def ratings_by_marker(scanned: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE
 
     Columns: file_name, line_no, customer_id, rating, movie_id, marker_line_no.
     """
-    lines = scanned.where(F.col("kind").isin("marker", "rating"))
+    # Kinds are filtered after the fill: a filter below it would be pushed into
+    # the scan and evaluate the line classification a second time.
     marker = F.when(F.col("kind") == "marker",
                     F.struct(F.col("line_no").alias("at"), F.col("movie_id").alias("id")))
-    filled = fill_forward(lines, "file_name", "line_no", marker, "_block", bucket_size)
+    filled = fill_forward(scanned, "file_name", "line_no", marker, "_block", bucket_size)
     return (filled.where(F.col("kind") == "rating")
             .select("file_name", "line_no", "customer_id", "rating",
                     F.col("_block.id").alias("movie_id"),
@@ -38,8 +39,7 @@ def ratings_by_ordinal(scanned: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZ
     Files are concatenated in file-name order, so the first marker opens item 1
     whatever its text says.
     """
-    lines = scanned.where(F.col("kind").isin("marker", "rating"))
-    counted = running_count(lines, "file_name", "line_no", F.col("kind") == "marker",
+    counted = running_count(scanned, "file_name", "line_no", F.col("kind") == "marker",
                             "ordinal", bucket_size)
     return (counted.where(F.col("kind") == "rating")
             .select("file_name", "line_no", "customer_id", "rating", "ordinal"))
@@ -139,22 +139,45 @@ def approx_activity_thresholds(ratings: DataFrame, q: float = TRIM_QUANTILE,
         lambda n: F.percentile_approx(n, q, accuracy).cast("bigint"))
 
 
+def activity_counts_both(ratings: DataFrame, movie: str = "movie_id",
+                         customer: str = "customer_id") -> DataFrame:
+    """Per-movie and per-customer rating counts from one pass over the ratings.
+
+    A grouping-sets aggregate counts both keys at once; ``_of`` tells the rows
+    apart ("movie" or "customer") and ``key`` holds the id.
+    """
+    grouped = ratings.groupingSets([[movie], [customer]], movie, customer) \
+        .agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"))
+    return grouped.select(
+        F.when(F.col("_gid") == 1, "movie").otherwise("customer").alias("_of"),
+        F.coalesce(F.col(movie), F.col(customer)).alias("key"), "n")
+
+
 def trim_sparse(ratings: DataFrame, q: float = TRIM_QUANTILE, movie: str = "movie_id",
                 customer: str = "customer_id") -> DataFrame:
     """Keep ratings whose movie and customer counts both reach their thresholds.
 
-    Both thresholds and all counts come from the untrimmed ratings, in one pass.
-    The kept keys are joined back with semi joins: the movie side is small and
-    is broadcast by adaptive execution, and a hot key on the customer side is
-    split by the skew-join handling.
+    Both thresholds and all counts come from the untrimmed ratings.  The counts
+    of both keys are taken in one grouping-sets pass and checkpointed (they
+    have one row per movie or customer), the two thresholds are read from that
+    table, and the ratings are then filtered with two semi joins against the
+    kept keys: the movie side is small and is broadcast by adaptive execution,
+    and a hot key on the customer side is split by the skew-join handling.
+    The ratings are therefore read twice, not once per count.
     """
-    movie_counts = activity_counts(ratings, movie)
-    customer_counts = activity_counts(ratings, customer)
-    th = activity_thresholds(ratings, q, movie, customer).first()
-    if th is None or th.movie_threshold is None:
+    counts = activity_counts_both(ratings.where(F.col(movie).isNotNull()
+                                                & F.col(customer).isNotNull()),
+                                  movie, customer).checkpoint()
+    th = (counts.groupBy("_of").agg(F.bround(F.percentile("n", F.lit(q)), 0).cast("bigint")
+                                   .alias("t")).collect())
+    limits = {r._of: r.t for r in th}
+    if "movie" not in limits or "customer" not in limits:
         return ratings.limit(0)
-    keep_movies = movie_counts.where(F.col("n") >= th.movie_threshold).select(movie)
-    keep_customers = customer_counts.where(F.col("n") >= th.customer_threshold).select(customer)
+    keep_movies = counts.where((F.col("_of") == "movie") & (F.col("n") >= limits["movie"])) \
+        .select(F.col("key").alias(movie))
+    keep_customers = counts.where((F.col("_of") == "customer")
+                                  & (F.col("n") >= limits["customer"])) \
+        .select(F.col("key").alias(customer))
     return (ratings.join(keep_movies, movie, "left_semi")
             .join(keep_customers, customer, "left_semi")
             .select(*ratings.columns))

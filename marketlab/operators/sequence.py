@@ -4,11 +4,20 @@ Rows are ordered by a group column (a file name, a topic partition) and a
 position inside the group (a line number, an offset).  A single window over the
 whole order would run in one task, and a window per group would put a whole
 file in one task.  Instead every row is assigned to a *bucket*: a fixed range of
-``bucket_size`` positions within its group.  Windows run per (group, bucket),
-so no task holds more than one bucket's rows, and a small table with one row per
-bucket carries whatever must cross bucket boundaries (the last value seen, the
-number of rows before).  That table has ``rows / bucket_size`` rows, so it stays
-small at any scale, and adaptive execution broadcasts it when it fits.
+``bucket_size`` positions within its group.
+
+1. One shuffle by (group, bucket) and a window per bucket compute the local
+   result (row number, last value, running sum); no task sees more than the
+   buckets hashed to it, so a huge file spreads over many tasks.
+2. The last local result of every bucket is aggregated from that same window
+   output (the shuffle is reused, the input is not scanned again) into a table
+   with one row per bucket, and a window over it carries values across bucket
+   boundaries.  For global positions the carry is two-level: within each
+   group, then over the (few) groups.
+3. The bucket table is joined back on (group, bucket).  It has
+   ``rows / bucket_size`` rows; adaptive execution broadcasts it when it is
+   small and otherwise shuffles only it, since the big side is already
+   partitioned by the join keys.
 
 All results depend only on the data, never on how the input was split into
 partitions or files.
@@ -19,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SIZE = 1 << 20
+DEFAULT_BUCKET_SIZE = 1 << 16
 BUCKET = "_bucket"
 
 
@@ -28,17 +37,26 @@ def with_bucket(df: DataFrame, pos: str, bucket_size: int) -> DataFrame:
     return df.withColumn(BUCKET, F.floor(F.col(pos) / F.lit(bucket_size)).cast("bigint"))
 
 
-def _order(pos: str, then: list[str] | None) -> list[str]:
-    return [pos] + list(then or [])
+def _in_bucket(group: str, order: list[str]):
+    return Window.partitionBy(group, BUCKET).orderBy(*order)
 
 
-def _exclusive_prefix(small: DataFrame, group: str, weight: str, out: str,
-                      per_group: bool) -> DataFrame:
-    """Running total of ``weight`` over earlier buckets (in group, bucket order)."""
-    order = Window.orderBy(group, BUCKET) if not per_group else \
-        Window.partitionBy(group).orderBy(BUCKET)
-    frame = order.rowsBetween(Window.unboundedPreceding, -1)
-    return small.withColumn(out, F.coalesce(F.sum(weight).over(frame), F.lit(0)).cast("bigint"))
+def _starts(totals: DataFrame, group: str, weight: str) -> DataFrame:
+    """Exclusive running total of ``weight`` over (group, bucket) order, two-level.
+
+    Within a group the sum runs over that group's buckets; the groups' own
+    totals (one row per group) are then summed in group order.
+    """
+    earlier = Window.partitionBy(group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    within = totals.withColumn("_within", F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
+    per_group = totals.groupBy(group).agg(F.sum(weight).alias("_group_total"))
+    # One row per group: a single ordered window over it is cheap at any scale.
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_group.withColumn(
+        "_group_start", F.coalesce(F.sum("_group_total").over(before), F.lit(0)))
+    return (within.join(offsets.select(group, "_group_start"), group)
+            .select(group, BUCKET,
+                    (F.col("_group_start") + F.col("_within")).cast("bigint").alias("_start")))
 
 
 def dense_index(df: DataFrame, group: str, pos: str, out: str = "row_idx",
@@ -47,17 +65,11 @@ def dense_index(df: DataFrame, group: str, pos: str, out: str = "row_idx",
 
     ``pos`` is numeric and decides the bucket; ``then`` breaks ties within a
     position (for example a row's order inside a file split).
-
-    The per-bucket row counts are summed in a window over the bucket table,
-    which is the only step that sees the global order; it has one row per
-    bucket, not per input row.
     """
-    b = with_bucket(df, pos, bucket_size)
-    sizes = b.groupBy(group, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    starts = _exclusive_prefix(sizes, group, "_n", "_start", per_group=False).drop("_n")
-    local = F.row_number().over(Window.partitionBy(group, BUCKET).orderBy(*_order(pos, then))) - 1
-    return (b.withColumn("_local", local)
-            .join(starts, [group, BUCKET])
+    local = (with_bucket(df, pos, bucket_size)
+             .withColumn("_local", F.row_number().over(_in_bucket(group, [pos] + (then or []))) - 1))
+    sizes = local.groupBy(group, BUCKET).agg((F.max("_local") + 1).alias("_n"))
+    return (local.join(_starts(sizes, group, "_n"), [group, BUCKET])
             .withColumn(out, (F.col("_start") + F.col("_local")).cast("bigint"))
             .drop(BUCKET, "_start", "_local"))
 
@@ -70,17 +82,15 @@ def fill_forward(df: DataFrame, group: str, pos: str, value: Column | str, out:
     non-null value of their group get null.
     """
     v = F.col(value) if isinstance(value, str) else value
-    b = with_bucket(df, pos, bucket_size).withColumn("_v", v)
-    last_in_bucket = b.groupBy(group, BUCKET).agg(
-        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col(pos))).alias("_last"))
-    carry_frame = Window.partitionBy(group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last_in_bucket.withColumn("_carry", F.last("_last", ignorenulls=True).over(carry_frame))
-    local_frame = Window.partitionBy(group, BUCKET).orderBy(pos).rowsBetween(
-        Window.unboundedPreceding, 0)
-    return (b.withColumn("_local", F.last("_v", ignorenulls=True).over(local_frame))
-            .join(carry.select(group, BUCKET, "_carry"), [group, BUCKET])
+    frame = _in_bucket(group, [pos]).rowsBetween(Window.unboundedPreceding, 0)
+    local = (with_bucket(df, pos, bucket_size).withColumn("_v", v)
+             .withColumn("_local", F.last("_v", ignorenulls=True).over(frame)).drop("_v"))
+    ends = local.groupBy(group, BUCKET).agg(F.max_by("_local", F.col(pos)).alias("_end"))
+    earlier = Window.partitionBy(group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select(group, BUCKET, F.last("_end", ignorenulls=True).over(earlier).alias("_carry"))
+    return (local.join(carry, [group, BUCKET])
             .withColumn(out, F.coalesce("_local", "_carry"))
-            .drop(BUCKET, "_v", "_local", "_carry"))
+            .drop(BUCKET, "_local", "_carry"))
 
 
 def running_count(df: DataFrame, group: str, pos: str, flag: Column | str, out: str,
@@ -88,15 +98,14 @@ def running_count(df: DataFrame, group: str, pos: str, flag: Column | str, out:
     """``out`` = number of rows with ``flag`` true at or before each row, over the
     whole (group, pos) order (groups in ascending order)."""
     f = F.col(flag) if isinstance(flag, str) else flag
-    b = with_bucket(df, pos, bucket_size).withColumn("_w", F.when(f, 1).otherwise(0))
-    sizes = b.groupBy(group, BUCKET).agg(F.sum("_w").alias("_n"))
-    starts = _exclusive_prefix(sizes, group, "_n", "_start", per_group=False).drop("_n")
-    local_frame = Window.partitionBy(group, BUCKET).orderBy(pos).rowsBetween(
-        Window.unboundedPreceding, 0)
-    return (b.withColumn("_local", F.sum("_w").over(local_frame))
-            .join(starts, [group, BUCKET])
+    frame = _in_bucket(group, [pos]).rowsBetween(Window.unboundedPreceding, 0)
+    local = (with_bucket(df, pos, bucket_size)
+             .withColumn("_w", F.when(f, 1).otherwise(0))
+             .withColumn("_local", F.sum("_w").over(frame)).drop("_w"))
+    totals = local.groupBy(group, BUCKET).agg(F.max("_local").alias("_n"))
+    return (local.join(_starts(totals, group, "_n"), [group, BUCKET])
             .withColumn(out, (F.col("_start") + F.col("_local")).cast("bigint"))
-            .drop(BUCKET, "_w", "_start", "_local"))
+            .drop(BUCKET, "_start", "_local"))
 
 
 def every_nth(indexed: DataFrame, n: int, idx: str = "row_idx") -> DataFrame:

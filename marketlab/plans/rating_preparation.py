@@ -110,7 +110,9 @@ def movie_rating_preparation(lines: DataFrame, out_dir: str,
     """
     spark = lines.sparkSession
     scanned = scan_block_lines(lines)
-    by_marker = R.ratings_by_marker(scanned, bucket_size)
+    # The block assignment feeds the rejects, the counts and the export: it is
+    # materialised once in the checkpoint folder instead of being recomputed.
+    by_marker = R.ratings_by_marker(scanned, bucket_size).checkpoint()
     bad = scanned.where(F.col("kind") == "bad").select("file_name", "line_no",
                                                         F.lit("bad line").alias("reason"))
     orphan = by_marker.where(F.col("movie_id").isNull()).select(

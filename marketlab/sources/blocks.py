@@ -23,14 +23,19 @@ from marketlab.functions.parsing import parse_int, parse_number
 MARKER_TEXT = r"^[0-9]+:$"
 
 
+# White space removed from both ends of a line: space, tab, newline, form feed, return.
+LINE_SPACE = " \t\n\f\r"
+
+
 def _strip(col):
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(LINE_SPACE))
 
 
 def scan_block_lines(raw: DataFrame, line: str = "line") -> DataFrame:
     """One row per input line: file_name, line_no, kind, movie_id, customer_id, rating."""
     text = _strip(F.col(line))
-    fields = F.split(text, ",")
+    # Only the first two fields are used; the date and anything after stay unsplit.
+    fields = F.split(text, ",", 3)
     marker_id = F.when(text.rlike(MARKER_TEXT), F.regexp_extract(text, r"^([0-9]+):$", 1)
                        .try_cast("int"))
     customer = F.when(F.size(fields) >= 2, parse_int(F.get(fields, 0)))
