@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlab.functions.parsing import parse_int, parse_number
+from marketlab.functions.rows import evaluate_once
 
 MARKER_TEXT = r"^[0-9]+:$"
 
@@ -32,23 +33,28 @@ def _strip(col):
 
 
 def scan_block_lines(raw: DataFrame, line: str = "line") -> DataFrame:
-    """One row per input line: file_name, line_no, kind, movie_id, customer_id, rating."""
-    text = _strip(F.col(line))
-    # Only the first two fields are used; the date and anything after stay unsplit.
-    fields = F.split(text, ",", 3)
-    marker_id = F.when(text.rlike(MARKER_TEXT), F.regexp_extract(text, r"^([0-9]+):$", 1)
-                       .try_cast("int"))
-    customer = F.when(F.size(fields) >= 2, parse_int(F.get(fields, 0)))
-    rating = F.when(F.size(fields) >= 2, parse_number(F.get(fields, 1)))
-    scanned = raw.select("file_name", "line_no",
-                         text.alias("_text"), marker_id.alias("_marker"),
-                         customer.alias("_customer"), rating.alias("_rating"))
+    """One row per input line: file_name, line_no, kind, movie_id, customer_id, rating.
+
+    The trimmed text and its fields are separate projection steps and the
+    classification is evaluated once per line (consumers filter on the kind).
+    """
+    steps = (raw.select("file_name", "line_no", _strip(F.col(line)).alias("_text"))
+             # Only the first two fields are used; the date and anything after stay unsplit.
+             .withColumn("_fields", F.split("_text", ",", 3))
+             .withColumn("_two", F.size("_fields") >= 2))
+    marker_id = F.when(F.col("_text").rlike(MARKER_TEXT),
+                       F.regexp_extract("_text", r"^([0-9]+):$", 1).try_cast("int"))
+    customer = F.when(F.col("_two"), parse_int(F.get("_fields", 0)))
+    rating = F.when(F.col("_two"), parse_number(F.get("_fields", 1)))
+    parsed = evaluate_once(steps, F.col("file_name"), F.col("line_no"), F.col("_text"),
+                           marker_id.alias("_marker"), customer.alias("_customer"),
+                           rating.alias("_rating"))
     kind = (F.when(F.col("_text") == "", "blank")
             .when(F.col("_marker").isNotNull(), "marker")
             .when(F.col("_customer").isNotNull() & F.col("_rating").isNotNull(), "rating")
             .otherwise("bad"))
-    return scanned.select(
-        "file_name", "line_no", kind.alias("kind"),
+    return evaluate_once(
+        parsed, F.col("file_name"), F.col("line_no"), kind.alias("kind"),
         F.col("_marker").alias("movie_id"),
         F.when(kind == "rating", F.col("_customer")).alias("customer_id"),
         F.when(kind == "rating", F.col("_rating")).alias("rating"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlab.functions.parsing import parse_int, parse_long, parse_number, strip_line_end
+from marketlab.functions.rows import evaluate_once
 from marketlab.sources.tables import MONEY_TRANSFERS
 
 # Column names of the ledger's CSV export, in file order, and the table column
@@ -91,8 +92,10 @@ def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
         parsed.append(value.alias(field.name))
         failed.append((text != "") & value.isNull())
     good = (F.size(fields) == len(schema.fields)) & ~F.greatest(*failed, F.lit(False))
-    checked = raw.where(~is_header).withColumn("_good", good)
-    rows = checked.where("_good").select(*parsed, "file_name", "file_path", "block_start")
+    meta = [F.col(c) for c in ("_line", "file_name", "file_path", "block_start")]
+    checked = evaluate_once(raw.where(~is_header), *meta, *parsed, good.alias("_good"))
+    rows = checked.where("_good").select(*schema.fieldNames(), "file_name", "file_path",
+                                         "block_start")
     rejects = checked.where(~F.col("_good")).select("file_name", F.col("_line").alias("line"))
     return LoadResult(rows, rejects)
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.functions.parsing import parse_int, parse_number, strip_line_end
+from marketlab.functions.rows import evaluate_once
 from marketlab.sources.tables import RATING_MESSAGES, table_path
 
 RATING_FIELDS = ["user_id", "rating", "movie_id"]
@@ -28,16 +29,24 @@ class Decoded:
 
 
 def with_decoded(messages: DataFrame) -> DataFrame:
-    """Add ``_rating``: a struct of the three fields, or null for a reject."""
-    content = strip_line_end(F.get_json_object(F.col("value").cast("string"), "$"))
-    fields = F.split(content, ",")
-    user = parse_int(F.get(fields, 0))
-    rating = parse_number(F.get(fields, 1))
-    movie = parse_int(F.get(fields, 2))
-    ok = (F.size(fields) == 3) & user.isNotNull() & rating.isNotNull() & movie.isNotNull()
-    return messages.withColumn(
-        "_rating", F.when(ok, F.struct(user.alias("user_id"), rating.alias("rating"),
-                                       movie.alias("movie_id"))))
+    """Add ``_rating``: a struct of the three fields, or null for a reject.
+
+    The JSON decoding and the split are separate projection steps, and the
+    result goes through :func:`evaluate_once`, so each message is decoded once
+    however many fields and filters refer to it.
+    """
+    steps = (messages
+             .withColumn("_content", strip_line_end(
+                 F.get_json_object(F.col("value").cast("string"), "$")))
+             .withColumn("_fields", F.split("_content", ","))
+             .withColumn("_user", parse_int(F.get("_fields", 0)))
+             .withColumn("_value", parse_number(F.get("_fields", 1)))
+             .withColumn("_movie", parse_int(F.get("_fields", 2))))
+    ok = ((F.size("_fields") == 3) & F.col("_user").isNotNull() & F.col("_value").isNotNull()
+          & F.col("_movie").isNotNull())
+    decoded = F.when(ok, F.struct(F.col("_user").alias("user_id"), F.col("_value").alias("rating"),
+                                  F.col("_movie").alias("movie_id")))
+    return evaluate_once(steps, *[F.col(c) for c in messages.columns], decoded.alias("_rating"))
 
 
 def decode_messages(messages: DataFrame) -> Decoded:
