@@ -113,28 +113,28 @@ def top_unrated(model: ALSModel, ratings: DataFrame, users: DataFrame, cols: Col
 
     Exact without scoring every pair: a user with h rated items needs at most
     the top k + h items.  Users are grouped by ceil(log2(h)), so each group asks
-    ALS for k + 2^g items and a heavy rater does not raise the cost for everyone.
-    Rated items are then removed with an anti join and the lists re-ranked.
+    ALS for k + 2^g items and a heavy rater does not raise the cost for everyone;
+    no group asks for more items than the model has, and groups that would
+    are served together.  Rated items are then removed with an anti join and
+    the lists re-ranked.  Only the group numbers (at most a few dozen) reach
+    the driver.
     """
+    n_items = model.itemFactors.count()
     wanted = users.select(cols.user).distinct()
     rated = (ratings.join(wanted, cols.user, "left_semi")
              .select(cols.user, cols.item).distinct())
     history = rated.groupBy(cols.user).agg(F.count(F.lit(1)).alias("_h"))
-    grouped = (wanted.join(history, cols.user, "left")
-               .withColumn("_g", F.ceil(F.log2(F.greatest(F.coalesce("_h", F.lit(1)), F.lit(1))))
-                           .cast("int")))
-    groups = [r._g for r in grouped.select("_g").distinct().collect()]
-    parts = []
-    for g in sorted(groups):
-        fetch = k + (1 << g)
-        members = grouped.where(F.col("_g") == g).select(cols.user)
-        recs = _flatten(model.recommendForUserSubset(members, fetch), cols.user, cols.item, fetch)
-        parts.append(recs)
-    if not parts:
+    log_h = F.ceil(F.log2(F.greatest(F.coalesce("_h", F.lit(1)), F.lit(1)))).cast("int")
+    fetch = F.least(F.lit(k) + F.pow(F.lit(2), log_h).cast("int"), F.lit(max(n_items, 1)))
+    grouped = wanted.join(history, cols.user, "left").withColumn("_fetch", fetch)
+    fetches = sorted(r._fetch for r in grouped.select("_fetch").distinct().collect())
+    candidates = None
+    for n in fetches:
+        members = grouped.where(F.col("_fetch") == n).select(cols.user)
+        recs = _flatten(model.recommendForUserSubset(members, n), cols.user, cols.item, n)
+        candidates = recs if candidates is None else candidates.unionByName(recs)
+    if candidates is None:
         return top_items(model, cols, k, wanted.limit(0))
-    candidates = parts[0]
-    for p in parts[1:]:
-        candidates = candidates.unionByName(p)
     unrated = candidates.join(rated, [cols.user, cols.item], "left_anti")
     rank = F.row_number().over(
         Window.partitionBy(cols.user).orderBy(F.desc("score"), F.asc(cols.item)))
