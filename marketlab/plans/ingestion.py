@@ -80,3 +80,30 @@ def publish_prepared_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     path = new_output_dir(spark, "publish_prepared_ratings")
     S.publish_ratings(kept, path)
     return spark.read.schema("value binary").parquet(path)
+
+
+# The same results in SQL over the message log (decoding as in the movie service oracle).
+_DECODED = "WITH " + M._DECODE
+
+LAND_RATING_BATCHES_SQL = _DECODED + """
+SELECT partition, CAST("offset" // 500000 AS BIGINT) AS batch, "offset", user_id, rating, movie_id
+FROM ok
+"""
+
+BATCH_PROGRESS_COUNTS_SQL = """
+SELECT partition, CAST("offset" // 500000 AS BIGINT) AS batch, count(*) AS messages
+FROM rating_messages GROUP BY 1, 2
+"""
+
+STREAMING_MOVIE_RATING_COUNTS_SQL = _DECODED + """
+SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating FROM ok GROUP BY movie_id
+"""
+
+STREAM_TO_MODEL_FAMILY_SQL = _DECODED + """
+, ix AS (SELECT *, row_number() OVER (ORDER BY partition, "offset") - 1 AS i,
+                count(*) OVER () AS n FROM ok)
+SELECT s AS slice, count(*) AS ratings, count(DISTINCT user_id) AS users,
+       count(DISTINCT movie_id) AS movies
+FROM ix JOIN (VALUES (0), (1), (2)) v(s) ON ix.i < ix.n * (s + 1) // 3
+GROUP BY s
+"""

@@ -174,3 +174,13 @@ COMPLETE_JOKE_RATINGS_SQL = """
 SELECT user_id, joke_id, rating FROM joke_ratings
 WHERE user_id IS NOT NULL AND joke_id IS NOT NULL AND rating IS NOT NULL
 """
+
+JOKE_SERVICE_BOOT_SQL = """
+WITH r AS (SELECT * FROM joke_ratings
+           WHERE user_id IS NOT NULL AND joke_id IS NOT NULL AND rating IS NOT NULL),
+c AS (SELECT * FROM jokes WHERE joke_id IS NOT NULL AND joke_text IS NOT NULL)
+SELECT (SELECT count(*) FROM r) AS ratings, (SELECT count(DISTINCT user_id) FROM r) AS users,
+       (SELECT count(DISTINCT joke_id) FROM r) AS jokes, (SELECT count(*) FROM c) AS catalog_jokes,
+       (SELECT count(DISTINCT joke_id) FROM r WHERE joke_id IN (SELECT joke_id FROM c))
+         AS rated_in_catalog
+"""

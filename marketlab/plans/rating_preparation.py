@@ -247,3 +247,11 @@ WHERE mc.n >= (SELECT mt FROM th) AND cc.n >= (SELECT ct FROM th)
 """
 
 PREPARED_RATINGS_CSV_EXPORT_SQL = MOVIE_RATING_PREPARATION_SQL
+
+PUBLISH_PREPARED_RATINGS_SQL = "WITH " + _SCAN + """
+SELECT encode('"' || p.customer_id || ',' || printf('%.1f', p.rating) || ',' || p.movie_id || '\\n"')
+       AS value
+FROM prep p
+JOIN mc ON mc.movie_id = p.movie_id JOIN cc ON cc.customer_id = p.customer_id
+WHERE mc.n >= (SELECT mt FROM th) AND cc.n >= (SELECT ct FROM th)
+"""

@@ -109,3 +109,13 @@ def test_family_refit_changes_only_one_slice(spark):
     assert new.top_movies(1, spark.createDataFrame([(777,)], "user_id int"), 3).count() == 3
     with pytest.raises(ValueError):
         fam.ratings(3)
+
+
+def test_joke_boot_summary_matches_sql(spark):
+    import os
+    from marketlab.plans import joke_service
+    from tests.conftest import data_root
+    from tests.oracle import assert_same
+    folder = os.path.join(data_root(), "odd")
+    assert_same(joke_service.joke_service_boot_job(spark, folder), folder,
+                joke_service.JOKE_SERVICE_BOOT_SQL)

@@ -1,6 +1,7 @@
 import os
 
 import pandas as pd
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -72,3 +73,14 @@ def test_publish_writes_one_message_per_rating(spark, tmp_path):
     S.publish_ratings(ratings, str(tmp_path / "topic"))
     values = [r.value for r in spark.read.parquet(str(tmp_path / "topic")).collect()]
     assert values == [b'"1,3.0,2\\n"', b'"1,3.0,2\\n"']
+
+
+@pytest.mark.parametrize("name", ["land_rating_batches", "batch_progress_counts",
+                                  "streaming_movie_rating_counts", "stream_to_model_family"])
+def test_ingestion_jobs_match_sql(spark, name):
+    from marketlab.plans import ingestion
+    from tests.conftest import data_root
+    from tests.oracle import assert_same
+    folder = os.path.join(data_root(), "sf0.01")
+    assert_same(getattr(ingestion, f"{name}_job")(spark, folder), folder,
+                getattr(ingestion, f"{name.upper()}_SQL"))
