@@ -107,6 +107,14 @@ def fraud_share_by_type(txn: DataFrame) -> DataFrame:
             .withColumn("fraud_share", F.col("frauds") / F.col("transfers")))
 
 
+def fraud_by_hour_of_cycle(txn: DataFrame) -> DataFrame:
+    """Per ``step % 24 + 1`` bucket: rows, fraud labels and their ratio."""
+    return (txn.groupBy(hour_of_cycle(F.col("step")).alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("transfers"),
+                 F.sum("is_fraud").cast("bigint").alias("frauds"))
+            .withColumn("fraud_share", F.col("frauds") / F.col("transfers")))
+
+
 def transfer_volume_by_day(txn: DataFrame) -> DataFrame:
     """Per calendar day: rows, sum of non-null amounts and fraud labels."""
     return (txn.groupBy(day_of_step(F.col("step")).alias("day"))

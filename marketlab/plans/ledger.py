@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlab.functions.steps import hour_of_cycle
 from marketlab.operators import profiling, transfers
 from marketlab.session import new_output_dir
 from marketlab.sources.delimited import read_transfers_csv
@@ -72,6 +73,11 @@ def fraud_share_by_type_job(spark: SparkSession, folder: str) -> DataFrame:
     return transfers.fraud_share_by_type(ledger(spark, folder))
 
 
+def fraud_by_hour_of_cycle_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fraud labels per position in the 24-step cycle: when in the day fraud happens."""
+    return transfers.fraud_by_hour_of_cycle(ledger(spark, folder))
+
+
 def transfer_volume_by_day_job(spark: SparkSession, folder: str) -> DataFrame:
     return transfers.transfer_volume_by_day(ledger(spark, folder))
 
@@ -89,27 +95,69 @@ def transfer_null_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_report(txn: DataFrame) -> DataFrame:
-    """All ten answers of the ledger notebook as (question, label, value) rows."""
+    """All ten answers of the ledger notebook as (question, label, value) rows.
+
+    One scan answers nine questions: a grouping-sets aggregate groups every row
+    once per question (type; cycle bucket; each flagged set of names; and the
+    grand total for the sums and the count), so the ledger is read and
+    shuffled once, with partial aggregation before the shuffle.  The small
+    aggregate is checkpointed and each answer is read from it.  The rows with
+    the largest amount come from a second scan whose filter, the maximum as a
+    literal, is pushed into the parquet reader.
+    """
+    step, orig, dest = F.col("step"), F.col("name_orig"), F.col("name_dest")
+    flags = {
+        "f6": (step > DAY_SEVEN_AFTER) & (step <= DAY_SEVEN_THROUGH),
+        "f8": (F.col("new_balance_dest") - F.col("old_balance_dest")) < 0,
+        "f9": step.between(DAYS_15_TO_21_FIRST, DAYS_15_TO_21_LAST),
+        "f10": F.col("new_balance_orig") > HIGH_BALANCE_ABOVE,
+    }
+    drop = F.col("old_balance_orig") - F.col("new_balance_orig")
+    base = txn.select(
+        "type", hour_of_cycle(step).alias("bucket"),
+        *[F.coalesce(c, F.lit(False)).alias(k) for k, c in flags.items()],
+        F.when(flags["f6"], orig).alias("n6"), F.when(flags["f8"], dest).alias("d8"),
+        F.when(flags["f9"], orig).alias("n9"), F.when(flags["f10"], orig).alias("n10"),
+        F.when(flags["f10"], F.col("new_balance_orig")).alias("b10"),
+        "is_fraud", "is_flagged_fraud",
+        (F.col("amount").isNotNull() & (drop >= LARGE_OUTFLOW_MIN_DROP)).alias("f5"))
+    sets = [["type"], ["bucket"], ["f6", "n6"], ["f8", "d8"], ["f9", "n9"],
+            ["f10", "n10", "b10"], []]
+    keys = ["type", "bucket", "f6", "n6", "f8", "d8", "f9", "n9", "f10", "n10", "b10"]
+    answers = (base.groupingSets(sets, *keys)
+               .agg(F.count("type").alias("type_count"), F.count(F.lit(1)).alias("rows"),
+                    F.sum("is_fraud").alias("frauds"), F.sum("is_flagged_fraud").alias("flagged"),
+                    F.count_if("f5").alias("outflows"), F.grouping_id().alias("gid"),
+                    *[F.grouping(k).alias(f"g_{k}") for k in ("type", "bucket", "f6", "f8",
+                                                              "f9", "f10")])
+               .checkpoint())
+
     def rows(q: int, df: DataFrame, label=None, value=None) -> DataFrame:
         return df.select(F.lit(q).cast("int").alias("question"),
                          (label if label is not None else F.lit(None)).cast("string").alias("label"),
                          (value if value is not None else F.lit(None)).cast("double").alias("value"))
 
-    totals = transfers.fraud_flag_totals(txn)
+    def of_set(key: str) -> DataFrame:
+        return answers.where(F.col(f"g_{key}") == 0)
+
+    # A global aggregate over the grand-total row always yields one row, so an
+    # empty ledger still reports null sums and a zero count.
+    total = (answers.where(F.col("gid") == (1 << len(keys)) - 1)
+             .agg(F.max("frauds").alias("frauds"), F.max("flagged").alias("flagged"),
+                  F.coalesce(F.max("outflows"), F.lit(0)).alias("outflows")))
+    busiest = (of_set("bucket").orderBy(F.desc("rows"), F.asc("bucket")).limit(1))
+    largest = transfers.largest_transactions(txn)
     parts = [
-        rows(1, transfers.transactions_by_type(txn), F.col("type"), F.col("total")),
-        rows(2, transfers.largest_transactions(txn), F.col("txn_id"), F.col("amount")),
-        rows(3, totals, value=F.col("fraud_total")),
-        rows(4, totals, value=F.col("flagged_total")),
-        rows(5, transfers.large_outflow_count(txn, LARGE_OUTFLOW_MIN_DROP), value=F.col("n")),
-        rows(6, transfers.senders_in_window(txn, DAY_SEVEN_AFTER, DAY_SEVEN_THROUGH),
-             F.col("name_orig")),
-        rows(7, transfers.busiest_hour_of_cycle(txn), F.col("bucket"), F.col("total")),
-        rows(8, transfers.recipients_with_balance_drop(txn), F.col("name_dest")),
-        rows(9, transfers.senders_in_period(txn, DAYS_15_TO_21_FIRST, DAYS_15_TO_21_LAST),
-             F.col("name_orig")),
-        rows(10, transfers.high_balance_senders(txn, HIGH_BALANCE_ABOVE), F.col("name_orig"),
-             F.col("new_balance_orig")),
+        rows(1, of_set("type"), F.col("type"), F.col("type_count")),
+        rows(2, largest, F.col("txn_id"), F.col("amount")),
+        rows(3, total, value=F.col("frauds")),
+        rows(4, total, value=F.col("flagged")),
+        rows(5, total, value=F.col("outflows")),
+        rows(6, of_set("f6").where("f6"), F.col("n6")),
+        rows(7, busiest, F.col("bucket"), F.col("rows")),
+        rows(8, of_set("f8").where("f8"), F.col("d8")),
+        rows(9, of_set("f9").where("f9"), F.col("n9")),
+        rows(10, of_set("f10").where("f10"), F.col("n10"), F.col("b10")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -188,6 +236,12 @@ SELECT type, count(*) AS transfers, CAST(sum(is_fraud) AS BIGINT) AS frauds,
 FROM money_transfers GROUP BY type
 """
 
+FRAUD_BY_HOUR_OF_CYCLE_SQL = """
+SELECT CAST(step % 24 + 1 AS INTEGER) AS bucket, count(*) AS transfers,
+       CAST(sum(is_fraud) AS BIGINT) AS frauds, sum(is_fraud) / count(*) AS fraud_share
+FROM money_transfers GROUP BY 1
+"""
+
 TRANSFER_VOLUME_BY_DAY_SQL = """
 SELECT CAST((step - 1) // 24 + 1 AS INTEGER) AS day, count(*) AS transfers,
        sum(amount) AS amount_total, CAST(sum(is_fraud) AS BIGINT) AS frauds

@@ -16,6 +16,7 @@ from marketlab.operators.sequence import DEFAULT_BUCKET_SIZE, dense_index, every
 from marketlab.operators.sinks import export_prepared_csv
 from marketlab.session import new_output_dir
 from marketlab.sources.blocks import scan_block_lines
+from marketlab.sources.catalog import parse_movie_titles
 from marketlab.sources.tables import read_table
 
 SAMPLE_EVERY = 5_000_000
@@ -98,6 +99,26 @@ def movie_rating_matrix_job(spark: SparkSession, folder: str,
     return R.rating_matrix(ratings, [r.movie_id for r in top])
 
 
+def ratings_by_release_year(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Ratings, mean rating and rated movies per catalog release year.
+
+    Movies missing from the catalog drop out (inner join); a null year is its
+    own group.  The catalog has one row per movie and is broadcast by adaptive
+    execution when small; otherwise the join shuffles by movie and a hot movie
+    is split by the skew-join handling.
+    """
+    return (ratings.join(catalog.select("movie_id", "year"), "movie_id")
+            .groupBy("year")
+            .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"),
+                 F.count_distinct("movie_id").alias("movies")))
+
+
+def movie_ratings_by_release_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the prepared ratings spread over the release years of the catalog."""
+    catalog = parse_movie_titles(read_table(spark, folder, "movie_titles"))
+    return ratings_by_release_year(prepared(spark, folder), catalog)
+
+
 def movie_rating_preparation(lines: DataFrame, out_dir: str,
                              bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """The preparation notebook end to end.
@@ -255,3 +276,19 @@ FROM prep p
 JOIN mc ON mc.movie_id = p.movie_id JOIN cc ON cc.customer_id = p.customer_id
 WHERE mc.n >= (SELECT mt FROM th) AND cc.n >= (SELECT ct FROM th)
 """
+
+MOVIE_RATINGS_BY_RELEASE_YEAR_SQL = r"""
+WITH """ + _SCAN.strip() + r""",
+ct AS (SELECT regexp_replace(line, '[ \t\r\n]+$', '') AS l FROM movie_titles),
+cp AS (SELECT l, strpos(l, ',') AS c1 FROM ct),
+cq AS (SELECT l, c1, CASE WHEN c1 > 0 THEN strpos(substr(l, c1 + 1), ',') END AS c2r FROM cp),
+cf AS (SELECT substr(l, 1, c1 - 1) AS a, substr(l, c1 + 1, c2r - 1) AS b FROM cq
+       WHERE c1 > 0 AND c2r > 0),
+cat AS (SELECT DISTINCT TRY_CAST(trim(a) AS INTEGER) AS movie_id,
+          CASE WHEN regexp_full_match(trim(b), '[+-]?[0-9]+') THEN TRY_CAST(trim(b) AS INTEGER) END
+            AS year
+        FROM cf WHERE regexp_full_match(trim(a), '[+-]?[0-9]+'))
+SELECT cat.year, count(*) AS ratings, avg(p.rating) AS mean_rating,
+       count(DISTINCT p.movie_id) AS movies
+FROM prep p JOIN cat ON cat.movie_id = p.movie_id GROUP BY cat.year
+"""

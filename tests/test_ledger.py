@@ -104,3 +104,8 @@ def test_approx_senders_within_tolerance(spark, sf001):
     assert approx.keys() == exact.keys()
     for d, n in exact.items():
         assert abs(approx[d] - n) <= max(0.05 * n, 2)
+
+
+def test_report_of_empty_ledger(spark):
+    got = sorted((r.question, r.value) for r in ledger.question_report(txn(spark, [])).collect())
+    assert got == [(3, None), (4, None), (5, 0.0)]
