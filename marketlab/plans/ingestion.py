@@ -41,22 +41,23 @@ def decode_rating_messages_job(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "user_id", "rating", "movie_id", F.col("offset").alias("seq"))
 
 
-def _aggregate(spark: SparkSession, aggregated: DataFrame, job: str) -> DataFrame:
+def _aggregate(spark: SparkSession, aggregated: DataFrame, job: str, keys: list[str]) -> DataFrame:
     out = new_output_dir(spark, job)
     q = S.run_aggregate(aggregated, f"{out}/result", f"{out}/checkpoint")
     q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
-    return spark.read.parquet(f"{out}/result")
+    return S.read_latest(spark, f"{out}/result", keys)
 
 
 def batch_progress_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    return _aggregate(spark, S.batch_progress(log_stream(spark, folder)), "batch_progress_counts")
+    return _aggregate(spark, S.batch_progress(log_stream(spark, folder)), "batch_progress_counts",
+                      ["partition", "batch"])
 
 
 def streaming_movie_rating_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return _aggregate(spark, S.movie_rating_counts(log_stream(spark, folder)),
-                      "streaming_movie_rating_counts")
+                      "streaming_movie_rating_counts", ["movie_id"])
 
 
 def stream_to_model_family(spark: SparkSession, folder: str, catalog: DataFrame | None = None

@@ -76,6 +76,22 @@ def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: i
     return reader.parquet(path)
 
 
+def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
+                      **options: str) -> DataFrame:
+    """A Kafka topic as a stream from its earliest offset, with the log's columns.
+
+    Needs Spark's Kafka connector on the classpath; extra ``options`` go to the
+    source (security settings, ``maxOffsetsPerTrigger``, ...).
+    """
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", "earliest"))
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.load().select("partition", "offset", "timestamp", "value")
+
+
 def message_log_glob(folder: str) -> str:
     """Glob matching the log table of ``folder`` (a streaming file source needs a pattern)."""
     return table_path(folder, "rating_messages")[:-1] + "[t]"

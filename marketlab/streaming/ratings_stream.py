@@ -12,7 +12,8 @@ gives the same columns and every transform below applies unchanged.
   exactly-once through their checkpoints, so a stopped job resumes after the
   last landed message without loss or duplicates.
 * Running aggregates (messages per batch, count and mean per movie) keep their
-  state in the checkpoint and publish the complete result table each trigger.
+  state in the checkpoint and write the rows each trigger changed; the current
+  table is the latest row per key.
 """
 
 from __future__ import annotations
@@ -92,26 +93,39 @@ def read_landed_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     return spark.read.schema(REJECT_SCHEMA).parquet(rejects_path)
 
 
-def _publish_complete(result_path: str):
+def _publish_updates(result_path: str):
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        # One folder per trigger; a replayed trigger overwrites its own folder.
+        batch.write.mode("overwrite").parquet(f"{result_path}/epoch={epoch_id}")
     return write
 
 
 def run_aggregate(aggregated: DataFrame, result_path: str, checkpoint_dir: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregate, rewriting the complete result table every trigger.
-
-    Rewriting is idempotent, so a trigger replayed after a failure leaves the
-    same table; the aggregation state itself lives in the checkpoint.
+    """Run a streaming aggregate, writing each trigger's changed rows under ``result_path``.
+
+    The query runs in update mode: a trigger writes only the keys whose value
+    changed, into ``epoch=<trigger id>``, so the cost of a trigger follows the
+    new data, not the size of the state.  Rewriting a trigger's folder is
+    idempotent, so a trigger replayed after a failure leaves the same files;
+    the aggregation state itself lives in the checkpoint.  Read the current
+    table with :func:`read_latest`.
     """
-    w = (aggregated.writeStream.outputMode("complete")
+    w = (aggregated.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(_publish_complete(result_path)))
+         .foreachBatch(_publish_updates(result_path)))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
+def read_latest(spark: SparkSession, result_path: str, keys: list[str]) -> DataFrame:
+    """The current value of every key: its row from the latest trigger that changed it."""
+    updates = spark.read.parquet(result_path)
+    values = [c for c in updates.columns if c not in keys and c != "epoch"]
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
+    return latest.select(*keys, "_v.*")
+
+
 def batch_progress(messages: DataFrame, rows: int = BATCH_ROWS) -> DataFrame:
     """Running number of messages (rejects and header included) per (partition, batch)."""
     return (with_batch(messages, rows).groupBy("partition", "batch")
