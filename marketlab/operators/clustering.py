@@ -22,10 +22,16 @@ from pyspark.sql import functions as F
 MAX_SILHOUETTE_CLUSTERS = 1000
 
 
+def assemble_features(df: DataFrame, cols: tuple[str, ...] = ("amount",),
+                      out: str = "_features") -> DataFrame:
+    """Pack numeric columns, unscaled, into one vector column."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
+
+
 def fit_kmeans(points: DataFrame, feature: str, k: int = 3, seed: int = 1,
                max_iter: int = 20) -> KMeansModel:
     """Euclidean k-means on the unscaled ``feature`` column."""
-    vec = VectorAssembler(inputCols=[feature], outputCol="_features").transform(points)
+    vec = assemble_features(points, (feature,))
     return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="_features",
                   predictionCol="_raw_cluster").fit(vec)
 
@@ -38,7 +44,7 @@ def assign_clusters(model: KMeansModel, points: DataFrame, feature: str) -> Data
     order = sorted(range(len(model.clusterCenters())), key=lambda i: model.clusterCenters()[i][0])
     renumber = F.create_map(*[x for new, old in enumerate(order)
                               for x in (F.lit(old), F.lit(new))])
-    vec = VectorAssembler(inputCols=[feature], outputCol="_features").transform(points)
+    vec = assemble_features(points, (feature,))
     labelled = (model.transform(vec)
                 .withColumn("cluster", renumber[F.col("_raw_cluster")].cast("int"))
                 .drop("_features", "_raw_cluster"))

@@ -23,3 +23,13 @@ def null_counts(df: DataFrame) -> DataFrame:
 def table_shape(df: DataFrame) -> DataFrame:
     """Row count and column count of a table."""
     return df.agg(F.count(F.lit(1)).alias("rows")).withColumn("columns", F.lit(len(df.columns)))
+
+
+def first_distinct_keys(df: DataFrame, key: str, n: int = 3) -> DataFrame:
+    """The n smallest distinct values of ``key`` (a repeatable pick of a few ids)."""
+    return df.select(key).distinct().orderBy(key).limit(n)
+
+
+def first_rows(df: DataFrame, order: list[str], n: int = 10) -> DataFrame:
+    """The first n rows in ``order``: a top-n, not a full sort."""
+    return df.orderBy(*order).limit(n)

@@ -15,7 +15,7 @@ column expressions only (no Python per row):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.functions.parsing import parse_int, parse_number
@@ -58,3 +58,28 @@ def scan_block_lines(raw: DataFrame, line: str = "line") -> DataFrame:
         F.col("_marker").alias("movie_id"),
         F.when(kind == "rating", F.col("_customer")).alias("customer_id"),
         F.when(kind == "rating", F.col("_rating")).alias("rating"))
+
+
+def read_block_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Raw export files as (file_name, line_no, line), line numbers from 0 per file.
+
+    Spark's text reader keeps lines in file order within each split; a split's
+    byte offset and the row's place in the split give the order, and the
+    bucketed dense index of :mod:`marketlab.operators.sequence` turns it into
+    line numbers per file.  The read is checkpointed first so the numbering
+    is computed from one materialised copy.
+    """
+    from marketlab.operators.sequence import dense_index
+
+    lines = (spark.read.text(paths)
+             .select(F.col("_metadata.file_name").alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("_split"),
+                     F.monotonically_increasing_id().alias("_row"),
+                     F.regexp_replace("value", "\r$", "").alias("line"))
+             .checkpoint())
+    # One bucket per split: its size is bounded by the reader's split size.
+    numbered = dense_index(lines, "file_name", "_split", "line_no", bucket_size=1,
+                           then=["_row"])
+    offsets = numbered.groupBy("file_name").agg(F.min("line_no").alias("_first"))
+    return (numbered.join(offsets, "file_name")
+            .select("file_name", (F.col("line_no") - F.col("_first")).alias("line_no"), "line"))

@@ -100,6 +100,24 @@ def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
     return LoadResult(rows, rejects)
 
 
+def read_csv_with_header(spark: SparkSession, paths: str | list[str],
+                         schema: T.StructType | None = None, sep: str = ",") -> LoadResult:
+    """CSV files whose first line names the columns.
+
+    With a ``schema`` the fields are typed and validated as in
+    :func:`read_delimited` (header lines naming the schema's fields are
+    skipped).  Without one, Spark reads the header and infers the types, an
+    extra pass over the data that suits exploration, not production loads;
+    nothing is rejected in that mode.
+    """
+    if schema is not None:
+        return read_delimited(spark, paths, schema, sep=sep, header=schema.fieldNames())
+    rows = spark.read.option("header", True).option("inferSchema", True).option("sep", sep) \
+        .csv(paths)
+    empty = spark.createDataFrame([], "file_name string, line string")
+    return LoadResult(rows, empty)
+
+
 def read_transfers_csv(spark: SparkSession, paths: str | list[str]) -> LoadResult:
     """Load the ledger's CSV export (a header line in the export's names) into the transfers schema.
 

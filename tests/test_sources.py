@@ -89,3 +89,33 @@ def test_json_lines_round_trip_keeps_unicode_and_nulls(spark, tmp_path):
                                "user_id int, movie_id int, rating double, year int, title string")
     back = export_json_lines(spark, df, str(tmp_path / "json"))
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_block_files_from_disk_get_line_numbers(spark, tmp_path):
+    from marketlab.sources.blocks import read_block_files
+    # Made-up export files; the second has a carriage return and a blank line.
+    write(str(tmp_path / "a.txt"), "1:\n10,3,2005-09-06\n11,5,2005-05-13\n")
+    write(str(tmp_path / "b.txt"), "2:\r\n\n7,4,2005-10-19\n")
+    got = sorted(tuple(r) for r in read_block_files(spark, str(tmp_path)).collect())
+    assert got == [("a.txt", 0, "1:"), ("a.txt", 1, "10,3,2005-09-06"), ("a.txt", 2, "11,5,2005-05-13"),
+                   ("b.txt", 0, "2:"), ("b.txt", 1, ""), ("b.txt", 2, "7,4,2005-10-19")]
+
+
+def test_header_csv_with_and_without_schema(spark, tmp_path):
+    from pyspark.sql import types as T
+    from marketlab.sources.delimited import read_csv_with_header
+    write(str(tmp_path / "r.csv"), "user_id,rating\n1,2.5\n2,x\n")
+    schema = T.StructType([T.StructField("user_id", T.IntegerType()),
+                           T.StructField("rating", T.DoubleType())])
+    typed = read_csv_with_header(spark, str(tmp_path), schema)
+    assert [tuple(r)[:2] for r in typed.rows.collect()] == [(1, 2.5)]
+    assert typed.rejects.count() == 1
+    inferred = read_csv_with_header(spark, str(tmp_path)).rows
+    assert inferred.columns == ["user_id", "rating"] and inferred.count() == 2
+
+
+def test_first_keys_and_rows(spark):
+    from marketlab.operators.profiling import first_distinct_keys, first_rows
+    df = spark.createDataFrame([(3, "c"), (1, "a"), (1, "b"), (2, "d")], "k int, v string")
+    assert [r.k for r in first_distinct_keys(df, "k", 2).collect()] == [1, 2]
+    assert [r.v for r in first_rows(df, ["k", "v"], 3).collect()] == ["a", "b", "d"]
