@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlab.operators import ratings as R
 from marketlab.plans import movie_service as M
-from marketlab.plans.rating_preparation import prepared
+from marketlab.plans.rating_preparation import SCAN_CTES, prepared
 from marketlab.session import new_output_dir
 from marketlab.sources.messages import message_log_glob, read_message_stream
 from marketlab.streaming import ratings_stream as S
@@ -84,7 +84,7 @@ def publish_prepared_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # The same results in SQL over the message log (decoding as in the movie service oracle).
-_DECODED = "WITH " + M._DECODE
+_DECODED = "WITH " + M.DECODE_CTES
 
 LAND_RATING_BATCHES_SQL = _DECODED + """
 SELECT partition, CAST("offset" // 500000 AS BIGINT) AS batch, "offset", user_id, rating, movie_id
@@ -108,3 +108,11 @@ SELECT s AS slice, count(*) AS ratings, count(DISTINCT user_id) AS users,
 FROM ix JOIN (VALUES (0), (1), (2)) v(s) ON ix.i < ix.n * (s + 1) // 3
 GROUP BY s
 """
+
+PUBLISH_PREPARED_RATINGS_SQL = "WITH " + SCAN_CTES + """
+SELECT encode('"' || p.customer_id || ',' || printf('%.1f', p.rating) || ',' || p.movie_id || '\\n"')
+       AS value
+FROM prep p
+JOIN mc ON mc.movie_id = p.movie_id JOIN cc ON cc.customer_id = p.customer_id
+WHERE mc.n >= (SELECT mt FROM th) AND cc.n >= (SELECT ct FROM th)
+"""

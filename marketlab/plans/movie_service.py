@@ -202,7 +202,7 @@ WHERE regexp_full_match(trim(a), '[+-]?[0-9]+') AND TRY_CAST(trim(a) AS INTEGER)
 """
 
 # Decoding of the message log in SQL, shared by the oracles below.
-_DECODE = r"""
+DECODE_CTES = r"""
 m AS (SELECT partition, "offset",
         regexp_replace(json_extract_string(TRY_CAST(decode(value) AS JSON), '$'), '[\r\n]+$', '')
           AS c
@@ -221,7 +221,7 @@ ok AS (SELECT partition, "offset", user_id, rating, movie_id FROM d
        WHERE nf = 3 AND user_id IS NOT NULL AND rating IS NOT NULL AND movie_id IS NOT NULL)
 """
 
-MOVIE_PREFIX_SLICES_SQL = "WITH " + _DECODE + """
+MOVIE_PREFIX_SLICES_SQL = "WITH " + DECODE_CTES + """
 , ix AS (SELECT *, row_number() OVER (ORDER BY partition, "offset") - 1 AS i,
                 count(*) OVER () AS n FROM ok)
 SELECT partition, "offset", user_id, rating, movie_id,
@@ -230,6 +230,6 @@ SELECT partition, "offset", user_id, rating, movie_id,
 FROM ix
 """
 
-DECODED_RATINGS_SQL = "WITH " + _DECODE + """
+DECODED_RATINGS_SQL = "WITH " + DECODE_CTES + """
 SELECT partition, "offset", user_id, rating, movie_id, "offset" AS seq FROM ok
 """

@@ -161,7 +161,7 @@ def prepared_ratings_csv_export_job(spark: SparkSession, folder: str) -> DataFra
 
 
 # Line classification in SQL, shared by the oracles below.
-_SCAN = r"""
+SCAN_CTES = r"""
 s0 AS (SELECT file_name, line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t
        FROM rating_block_lines),
 s1 AS (SELECT *, string_split(t, ',') AS f FROM s0),
@@ -196,14 +196,14 @@ th AS (SELECT (SELECT CAST(round_even(quantile_cont(n, 0.8), 0) AS BIGINT) FROM
               (SELECT CAST(round_even(quantile_cont(n, 0.8), 0) AS BIGINT) FROM cc) AS ct)
 """
 
-BLOCK_LINE_SCAN_SQL = "WITH " + _SCAN + "SELECT * FROM scan"
+BLOCK_LINE_SCAN_SQL = "WITH " + SCAN_CTES + "SELECT * FROM scan"
 
-BLOCK_RATINGS_BY_MARKER_SQL = "WITH " + _SCAN + """
+BLOCK_RATINGS_BY_MARKER_SQL = "WITH " + SCAN_CTES + """
 SELECT file_name, line_no, customer_id, rating, block_movie AS movie_id
 FROM filled WHERE kind = 'rating'
 """
 
-BLOCK_RATINGS_BY_ORDINAL_SQL = "WITH " + _SCAN + """
+BLOCK_RATINGS_BY_ORDINAL_SQL = "WITH " + SCAN_CTES + """
 , o AS (SELECT *, sum(CASE WHEN kind = 'marker' THEN 1 ELSE 0 END) OVER
           (ORDER BY file_name, line_no ROWS UNBOUNDED PRECEDING) AS ordinal
         FROM scan WHERE kind IN ('marker', 'rating'))
@@ -211,14 +211,14 @@ SELECT file_name, line_no, customer_id, rating, CAST(ordinal AS BIGINT) AS ordin
 FROM o WHERE kind = 'rating'
 """
 
-BLOCK_SIZES_SQL = "WITH " + _SCAN + """
+BLOCK_SIZES_SQL = "WITH " + SCAN_CTES + """
 SELECT m.file_name, m.line_no, m.movie_id,
   (SELECT count(*) FROM filled r WHERE r.kind = 'rating' AND r.file_name = m.file_name
      AND r.block_line = m.line_no) AS ratings
 FROM scan m WHERE m.kind = 'marker'
 """
 
-RATING_POOL_SUMMARY_SQL = "WITH " + _SCAN + """
+RATING_POOL_SUMMARY_SQL = "WITH " + SCAN_CTES + """
 SELECT count(*) FILTER (WHERE kind = 'marker') AS markers,
        count(DISTINCT movie_id) FILTER (WHERE kind = 'marker') AS movies,
        count(DISTINCT customer_id) FILTER (WHERE kind = 'rating') AS customers,
@@ -226,25 +226,25 @@ SELECT count(*) FILTER (WHERE kind = 'marker') AS markers,
 FROM scan
 """
 
-RATING_DISTRIBUTION_SQL = "WITH " + _SCAN + """
+RATING_DISTRIBUTION_SQL = "WITH " + SCAN_CTES + """
 SELECT rating, count(*) AS ratings,
        100.0 * count(*) / (SELECT count(*) FROM scan WHERE kind = 'rating') AS share_pct
 FROM scan WHERE kind = 'rating' GROUP BY rating
 """
 
-MOVIE_RATING_STATS_SQL = "WITH " + _SCAN + """
+MOVIE_RATING_STATS_SQL = "WITH " + SCAN_CTES + """
 SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating FROM prep GROUP BY movie_id
 """
 
-CUSTOMER_RATING_STATS_SQL = "WITH " + _SCAN + """
+CUSTOMER_RATING_STATS_SQL = "WITH " + SCAN_CTES + """
 SELECT customer_id, count(*) AS ratings, avg(rating) AS mean_rating FROM prep GROUP BY customer_id
 """
 
-ACTIVITY_THRESHOLDS_SQL = "WITH " + _SCAN + """
+ACTIVITY_THRESHOLDS_SQL = "WITH " + SCAN_CTES + """
 SELECT mt AS movie_threshold, ct AS customer_threshold FROM th
 """
 
-TRIM_SPARSE_RATINGS_SQL = "WITH " + _SCAN + """
+TRIM_SPARSE_RATINGS_SQL = "WITH " + SCAN_CTES + """
 SELECT p.customer_id, p.rating, p.movie_id FROM prep p
 JOIN mc ON mc.movie_id = p.movie_id JOIN cc ON cc.customer_id = p.customer_id
 WHERE mc.n >= (SELECT mt FROM th) AND cc.n >= (SELECT ct FROM th)
@@ -261,7 +261,7 @@ SELECT * FROM (
   FROM rating_block_lines) WHERE row_idx % 5000000 = 0
 """
 
-MOVIE_RATING_PREPARATION_SQL = "WITH " + _SCAN + """
+MOVIE_RATING_PREPARATION_SQL = "WITH " + SCAN_CTES + """
 SELECT p.customer_id AS user_id, p.rating, p.movie_id FROM prep p
 JOIN mc ON mc.movie_id = p.movie_id JOIN cc ON cc.customer_id = p.customer_id
 WHERE mc.n >= (SELECT mt FROM th) AND cc.n >= (SELECT ct FROM th)
@@ -269,16 +269,9 @@ WHERE mc.n >= (SELECT mt FROM th) AND cc.n >= (SELECT ct FROM th)
 
 PREPARED_RATINGS_CSV_EXPORT_SQL = MOVIE_RATING_PREPARATION_SQL
 
-PUBLISH_PREPARED_RATINGS_SQL = "WITH " + _SCAN + """
-SELECT encode('"' || p.customer_id || ',' || printf('%.1f', p.rating) || ',' || p.movie_id || '\\n"')
-       AS value
-FROM prep p
-JOIN mc ON mc.movie_id = p.movie_id JOIN cc ON cc.customer_id = p.customer_id
-WHERE mc.n >= (SELECT mt FROM th) AND cc.n >= (SELECT ct FROM th)
-"""
 
 MOVIE_RATINGS_BY_RELEASE_YEAR_SQL = r"""
-WITH """ + _SCAN.strip() + r""",
+WITH """ + SCAN_CTES.strip() + r""",
 ct AS (SELECT regexp_replace(line, '[ \t\r\n]+$', '') AS l FROM movie_titles),
 cp AS (SELECT l, strpos(l, ',') AS c1 FROM ct),
 cq AS (SELECT l, c1, CASE WHEN c1 > 0 THEN strpos(substr(l, c1 + 1), ',') END AS c2r FROM cp),

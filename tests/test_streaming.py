@@ -78,7 +78,8 @@ def test_publish_writes_one_message_per_rating(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["land_rating_batches", "batch_progress_counts",
-                                  "streaming_movie_rating_counts", "stream_to_model_family"])
+                                  "streaming_movie_rating_counts", "stream_to_model_family",
+                                  "publish_prepared_ratings"])
 def test_ingestion_jobs_match_sql(spark, name):
     from marketlab.plans import ingestion
     from tests.conftest import data_root
