@@ -2,7 +2,6 @@ import os
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from marketlab.operators import ratings as R
 from marketlab.operators.sequence import dense_index, fill_forward, running_count
