@@ -5,8 +5,8 @@ read as text and split with column expressions, and every field is validated
 against its declared type, so a line with the wrong number of fields or a value
 that does not parse goes to a rejects DataFrame instead of silently becoming
 nulls, whichever columns a later query keeps.  Empty fields are nulls.  Fields
-are not quoted (the exports this reads never quote); a field wrapped in double
-quotes has them removed.  Files are split and read in parallel.
+are taken as written: the exports this reads never quote.  Files are split and
+read in parallel.
 """
 
 from __future__ import annotations
@@ -60,12 +60,6 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def _unquote(field: Column) -> Column:
-    return F.when(field.rlike(r'^".*"$'),
-                  F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
-                  ).otherwise(field)
-
-
 def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.StructType,
                    sep: str = ",", header: list[str] | None = None) -> LoadResult:
     """Read delimited text, naming columns by position with the declared ``schema``.
@@ -80,20 +74,20 @@ def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"))
-    is_header = F.lit(False)
     if header:
-        is_header = F.lower(F.regexp_replace("_line", r"\s", "")) == \
-            sep.join(h.lower() for h in header)
-    fields = F.split(F.col("_line"), re.escape(sep), -1)
+        names = sep.join(h.lower() for h in header)
+        raw = raw.where(F.lower(F.regexp_replace("_line", r"\s", "")) != names)
+    # The split is its own step, so each field expression refers to it by name.
+    split = raw.withColumn("_fields", F.split(F.col("_line"), re.escape(sep), -1))
     parsed, failed = [], []
     for i, field in enumerate(schema.fields):
-        text = _unquote(F.get(fields, i))
+        text = F.get(F.col("_fields"), i)
         value = F.when(text != "", _typed(text, field.dataType))
         parsed.append(value.alias(field.name))
         failed.append((text != "") & value.isNull())
-    good = (F.size(fields) == len(schema.fields)) & ~F.greatest(*failed, F.lit(False))
+    good = (F.size("_fields") == len(schema.fields)) & ~F.greatest(*failed, F.lit(False))
     meta = [F.col(c) for c in ("_line", "file_name", "file_path", "block_start")]
-    checked = evaluate_once(raw.where(~is_header), *meta, *parsed, good.alias("_good"))
+    checked = evaluate_once(split, *meta, *parsed, good.alias("_good"))
     rows = checked.where("_good").select(*schema.fieldNames(), "file_name", "file_path",
                                          "block_start")
     rejects = checked.where(~F.col("_good")).select("file_name", F.col("_line").alias("line"))
