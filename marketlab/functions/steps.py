@@ -14,7 +14,7 @@ def day_of_step(step: Column) -> Column:
 
 
 def hour_of_cycle(step: Column) -> Column:
-    """Position in the 24-step cycle as the ledger notebook computes it."""
+    """Position in the 24-step cycle: ``step % 24 + 1``."""
     return (step % STEPS_PER_DAY + 1).cast("int")
 
 

@@ -50,7 +50,7 @@ def senders_in_window(txn: DataFrame, after: int = 145, through: int = 168,
                       day: int | None = None) -> DataFrame:
     """Distinct senders with ``after < step <= through``.
 
-    The defaults are the ledger notebook's literal "day 7" window.  Passing
+    The defaults are the report's literal "day 7" window.  Passing
     ``day`` selects the calendar day instead (steps 24(d-1)+1 .. 24d).
     """
     if day is not None:
@@ -62,7 +62,7 @@ def senders_in_window(txn: DataFrame, after: int = 145, through: int = 168,
 
 def senders_in_period(txn: DataFrame, first: int = 360, last: int = 504,
                       days: tuple[int, int] | None = None) -> DataFrame:
-    """Distinct senders with ``first <= step <= last`` (the notebook's days 15 to 21).
+    """Distinct senders with ``first <= step <= last`` (the report's days 15 to 21).
 
     ``days=(d1, d2)`` selects whole calendar days instead of literal steps.
     """

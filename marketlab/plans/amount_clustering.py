@@ -1,4 +1,4 @@
-"""The clustering notebook: k-means on the amounts of distinct transfer profiles.
+"""Amount clustering: k-means on the amounts of distinct transfer profiles.
 
 Points are the distinct (type, amount, is_fraud) combinations with a non-null
 amount, so a repeated transfer carries no extra weight.  The only feature is

@@ -1,7 +1,7 @@
-"""Basket jobs: the frequent-itemset notebook over the invoice lines.
+"""Basket jobs: frequent itemsets and association rules over the invoice lines.
 
 Baskets are the distinct stock codes of each invoice (cancellations included,
-codes compared exactly).  The notebook's three (support, confidence) settings
+codes compared exactly).  The three standard (support, confidence) settings
 are mined with a single FP-growth run at the loosest support; stricter
 settings are filters on the same itemset counts.
 """
@@ -17,7 +17,7 @@ from marketlab.operators import baskets as B
 from marketlab.session import new_output_dir
 from marketlab.sources.tables import read_table
 
-# (support, confidence) settings of the notebook, numbered 1 to 3.
+# The standard (support, confidence) settings, numbered 1 to 3.
 SETTINGS = {1: (0.05, 0.08), 2: (0.04, 0.06), 3: (0.02, 0.03)}
 DEFAULT_SUPPORT, DEFAULT_CONFIDENCE = SETTINGS[3]
 
@@ -83,7 +83,7 @@ def approx_popular_stock_codes_job(spark: SparkSession, folder: str) -> DataFram
 
 
 def basket_mining_report(lines: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
-    """The notebook end to end.
+    """The basket analysis end to end.
 
     Writes the itemsets of every setting to ``out_dir/itemsets`` (partitioned by
     setting) and the completed request baskets, with descriptions, to

@@ -1,4 +1,4 @@
-"""The joke recommender: evaluation notebook and the one-model service.
+"""The joke recommender: offline evaluation and the one-model service.
 
 ``JokeService`` holds the cleaned ratings, the cleaned catalog and one fitted
 model; each route takes a DataFrame of requests (many users or jokes at once)
@@ -134,7 +134,7 @@ def joke_holdout_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def joke_recommender_evaluation(rows: DataFrame, out_dir: str) -> DataFrame:
-    """The evaluation notebook end to end.
+    """The offline evaluation end to end.
 
     Writes the top 10 jokes of every user and the top 10 users of every joke
     (from the train model) under ``out_dir``; returns one row of split sizes,

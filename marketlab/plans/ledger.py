@@ -1,4 +1,4 @@
-"""Ledger jobs: the ten questions of the ledger notebook and its profiles.
+"""Ledger jobs: the ten standard ledger questions and the ledger profiles.
 
 Every ``*_job(spark, folder)`` reads the ``money_transfers`` table of
 ``folder`` and returns the answer as a DataFrame.  The ``*_SQL`` constants state
@@ -17,7 +17,7 @@ from marketlab.session import new_output_dir
 from marketlab.sources.delimited import read_transfers_csv
 from marketlab.sources.tables import read_table
 
-# Constants of the ledger notebook's questions.
+# Parameters of the ten standard ledger questions.
 LARGE_OUTFLOW_MIN_DROP = 50000
 DAY_SEVEN_AFTER, DAY_SEVEN_THROUGH = 145, 168
 DAYS_15_TO_21_FIRST, DAYS_15_TO_21_LAST = 360, 504
@@ -95,7 +95,7 @@ def transfer_null_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_report(txn: DataFrame) -> DataFrame:
-    """All ten answers of the ledger notebook as (question, label, value) rows.
+    """All ten answers of the ledger report as (question, label, value) rows.
 
     One scan answers nine questions: a grouping-sets aggregate groups every row
     once per question (type; cycle bucket; each flagged set of names; and the
@@ -178,7 +178,7 @@ def transfer_question_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def transfer_question_report_from_csv(spark: SparkSession, paths: str | list[str],
                                       report_path: str, rejects_path: str) -> DataFrame:
-    """The notebook end to end from a CSV export: load, answer, write report and rejects."""
+    """The report end to end from a CSV export: load, answer, write report and rejects."""
     loaded = read_transfers_csv(spark, paths)
     loaded.rejects.write.mode("overwrite").parquet(rejects_path)
     question_report(loaded.rows).write.mode("overwrite").parquet(report_path)

@@ -121,7 +121,7 @@ def movie_ratings_by_release_year_job(spark: SparkSession, folder: str) -> DataF
 
 def movie_rating_preparation(lines: DataFrame, out_dir: str,
                              bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
-    """The preparation notebook end to end.
+    """The rating preparation end to end.
 
     Writes ``out_dir/rejects`` (bad lines and ratings outside any block, with
     file and line number), ``out_dir/profile/distribution`` and

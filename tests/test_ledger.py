@@ -8,7 +8,7 @@ from tests.oracle import assert_same
 
 
 def txn(spark, rows):
-    """Small ledgers: each dict fills some columns, the rest are null."""
+    """Small made-up ledgers: each dict fills some columns, the rest are null."""
     names = MONEY_TRANSFERS.fieldNames()
     data = [tuple(r.get(n) for n in names) for r in rows]
     return spark.createDataFrame(data, MONEY_TRANSFERS)

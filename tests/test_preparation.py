@@ -18,6 +18,7 @@ def block_file(spark, lines, name="f1", parts=1):
         .repartition(parts)
 
 
+# Made-up block file lines: a marker, two ratings, an empty block, a marker and a rating.
 EXAMPLE = ["1:", "10,3,2005-09-06", "11,5,2005-05-13", "2:", "7:", "10,4,2005-10-19"]
 
 
