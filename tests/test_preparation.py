@@ -141,3 +141,27 @@ def test_approx_thresholds_close_to_exact(spark):
         at_or_below = sum(c <= value for c in counts) / len(counts)
         assert below - 0.01 <= 0.8 <= at_or_below + 0.01
     assert exact.movie_threshold is not None
+
+
+def test_results_do_not_depend_on_file_splits(spark, tmp_path):
+    import pyarrow.parquet as pq
+    src = os.path.join(data_root(), "odd", "rating_block_lines.parquet")
+    table = pq.read_table(src)
+    many = str(tmp_path / "rating_block_lines.parquet")
+    pq.write_table(table, many, row_group_size=500)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = spark.read.parquet(many)
+        assert lines.rdd.getNumPartitions() > 4
+        split = R.ratings_by_marker(scan_block_lines(lines), bucket_size=64)
+        index = dense_index(lines.select("file_name", "line_no"), "file_name", "line_no",
+                            bucket_size=64)
+        split_rows, index_rows = split.collect(), index.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    whole = R.ratings_by_marker(P.scanned_lines(spark, os.path.join(data_root(), "odd")))
+    assert sorted(map(tuple, split_rows)) == sorted(map(tuple, whole.collect()))
+    ordered = sorted((r.file_name, r.line_no) for r in index_rows)
+    assert {(f, n): i for i, (f, n) in enumerate(ordered)} == \
+        {(r.file_name, r.line_no): r.row_idx for r in index_rows}
