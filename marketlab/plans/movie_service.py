@@ -31,15 +31,24 @@ SLICES = (0, 1, 2)
 TOP_K = 10
 
 
+def bucket_size_for(rows: int, parallelism: int) -> int:
+    """Positions per bucket: about four buckets per core, within [1024, 2^20]."""
+    return max(1024, min(DEFAULT_BUCKET_SIZE << 4, -(-rows // max(4 * parallelism, 1))))
+
+
 def with_first_slice(ratings: DataFrame, group: str, pos: str, parts: int = len(SLICES),
-                     bucket_size: int = DEFAULT_BUCKET_SIZE, then: list[str] | None = None
+                     bucket_size: int | None = None, then: list[str] | None = None
                      ) -> DataFrame:
     """Add ``first_slice``: the smallest prefix slice holding each row.
 
     Rows are numbered densely in (group, pos, *then) order with the bucketed
-    index, so the slices do not depend on partitioning.
+    index, so the slices do not depend on partitioning.  The row count, needed
+    for the slice bounds, also sizes the buckets when ``bucket_size`` is not
+    given, so the numbering spreads over the cluster's cores.
     """
     n = ratings.count()
+    if bucket_size is None:
+        bucket_size = bucket_size_for(n, ratings.sparkSession.sparkContext.defaultParallelism)
     bounds = [n * (s + 1) // parts for s in range(parts)]
     indexed = dense_index(ratings, group, pos, "_idx", bucket_size, then)
     first = F.lit(parts - 1)
