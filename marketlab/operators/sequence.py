@@ -32,6 +32,13 @@ DEFAULT_BUCKET_SIZE = 1 << 16
 BUCKET = "_bucket"
 
 
+def bucket_size_for(rows: int, parallelism: int) -> int:
+    """Positions per bucket for ``rows`` rows: about four buckets per core, so the
+    windows spread over the cluster, kept within [1024, 2^20] so the one-row-per-
+    bucket table stays small."""
+    return max(1024, min(1 << 20, -(-rows // max(4 * parallelism, 1))))
+
+
 def with_bucket(df: DataFrame, pos: str, bucket_size: int) -> DataFrame:
     """Add the bucket of each row: ``floor(pos / bucket_size)`` within its group."""
     return df.withColumn(BUCKET, F.floor(F.col(pos) / F.lit(bucket_size)).cast("bigint"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.operators import recommend as rec
-from marketlab.operators.sequence import DEFAULT_BUCKET_SIZE, dense_index
+from marketlab.operators.sequence import bucket_size_for, dense_index
 from marketlab.operators.sinks import export_json_lines
 from marketlab.session import new_output_dir
 from marketlab.sources.catalog import parse_movie_titles
@@ -31,11 +31,6 @@ SLICES = (0, 1, 2)
 TOP_K = 10
 
 
-def bucket_size_for(rows: int, parallelism: int) -> int:
-    """Positions per bucket: about four buckets per core, within [1024, 2^20]."""
-    return max(1024, min(DEFAULT_BUCKET_SIZE << 4, -(-rows // max(4 * parallelism, 1))))
-
-
 def with_first_slice(ratings: DataFrame, group: str, pos: str, parts: int = len(SLICES),
                      bucket_size: int | None = None, then: list[str] | None = None
                      ) -> DataFrame:

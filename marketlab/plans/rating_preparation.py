@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.operators import ratings as R
-from marketlab.operators.sequence import DEFAULT_BUCKET_SIZE, dense_index, every_nth
+from marketlab.operators.sequence import bucket_size_for, dense_index, every_nth
 from marketlab.operators.sinks import export_prepared_csv
 from marketlab.session import new_output_dir
 from marketlab.sources.blocks import scan_block_lines
@@ -31,8 +31,15 @@ def scanned_lines(spark: SparkSession, folder: str) -> DataFrame:
     return scan_block_lines(block_lines(spark, folder))
 
 
-def prepared(spark: SparkSession, folder: str, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
-    return R.prepared_ratings(scanned_lines(spark, folder), bucket_size)
+def bucket_size(lines: DataFrame) -> int:
+    """Bucket size for the line-order windows, from the number of lines (a cheap
+    count: no column of the table is read)."""
+    return bucket_size_for(lines.count(), lines.sparkSession.sparkContext.defaultParallelism)
+
+
+def prepared(spark: SparkSession, folder: str, size: int | None = None) -> DataFrame:
+    lines = block_lines(spark, folder)
+    return R.prepared_ratings(scan_block_lines(lines), size or bucket_size(lines))
 
 
 def block_line_scan_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,15 +47,19 @@ def block_line_scan_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def block_ratings_by_marker_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.ratings_by_marker(scanned_lines(spark, folder)).drop("marker_line_no")
+    lines = block_lines(spark, folder)
+    return (R.ratings_by_marker(scan_block_lines(lines), bucket_size(lines))
+            .drop("marker_line_no"))
 
 
 def block_ratings_by_ordinal_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.ratings_by_ordinal(scanned_lines(spark, folder))
+    lines = block_lines(spark, folder)
+    return R.ratings_by_ordinal(scan_block_lines(lines), bucket_size(lines))
 
 
 def block_sizes_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.block_sizes(scanned_lines(spark, folder))
+    lines = block_lines(spark, folder)
+    return R.block_sizes(scan_block_lines(lines), bucket_size(lines))
 
 
 def rating_pool_summary_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,12 +92,14 @@ def trim_sparse_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def global_line_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    return dense_index(block_lines(spark, folder).select("file_name", "line_no"),
-                       "file_name", "line_no")
+    lines = block_lines(spark, folder)
+    return dense_index(lines.select("file_name", "line_no"), "file_name", "line_no",
+                       bucket_size=bucket_size(lines))
 
 
 def every_nth_block_line_job(spark: SparkSession, folder: str, n: int = SAMPLE_EVERY) -> DataFrame:
-    indexed = dense_index(block_lines(spark, folder), "file_name", "line_no")
+    lines = block_lines(spark, folder)
+    indexed = dense_index(lines, "file_name", "line_no", bucket_size=bucket_size(lines))
     return every_nth(indexed, n).select("row_idx", "file_name", "line_no", "line")
 
 
@@ -120,7 +133,7 @@ def movie_ratings_by_release_year_job(spark: SparkSession, folder: str) -> DataF
 
 
 def movie_rating_preparation(lines: DataFrame, out_dir: str,
-                             bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
+                             size: int | None = None) -> DataFrame:
     """The rating preparation end to end.
 
     Writes ``out_dir/rejects`` (bad lines and ratings outside any block, with
@@ -133,7 +146,7 @@ def movie_rating_preparation(lines: DataFrame, out_dir: str,
     scanned = scan_block_lines(lines)
     # The block assignment feeds the rejects, the counts and the export: it is
     # materialised once in the checkpoint folder instead of being recomputed.
-    by_marker = R.ratings_by_marker(scanned, bucket_size).checkpoint()
+    by_marker = R.ratings_by_marker(scanned, size or bucket_size(lines)).checkpoint()
     bad = scanned.where(F.col("kind") == "bad").select("file_name", "line_no",
                                                         F.lit("bad line").alias("reason"))
     orphan = by_marker.where(F.col("movie_id").isNull()).select(
