@@ -65,22 +65,29 @@ class MovieFamily:
     catalog: DataFrame    # movie_id, year, title
 
     @classmethod
-    def build(cls, sliced: DataFrame, catalog: DataFrame) -> "MovieFamily":
-        """Fit one model per slice before any request is served.
+    def build(cls, sliced: DataFrame, catalog: DataFrame,
+              fit_now: tuple[int, ...] = SLICES) -> "MovieFamily":
+        """Materialise the slices and fit their models.
 
         ``sliced`` carries ``first_slice``; it is checkpointed once so that the
-        three fits and every later route read the same materialised rows.
+        fits and every later route read the same materialised rows.  A service
+        fits all three models before it serves (the default); a one-off job
+        can name the slices it needs in ``fit_now``, and any other slice's
+        model is fitted, once, when first used.
         """
         stored = sliced.select("user_id", "rating", "movie_id", "first_slice").checkpoint()
         slices = {s: stored.where(F.col("first_slice") <= s).drop("first_slice") for s in SLICES}
-        models = {s: rec.fit(slices[s], MOVIES, SETTINGS) for s in SLICES}
+        models = {s: rec.fit(slices[s], MOVIES, SETTINGS) for s in fit_now}
         return cls(slices, models, catalog)
 
     def ratings(self, slice_id: int) -> DataFrame:
         return self.slices[check_slice(slice_id)]
 
     def model(self, slice_id: int) -> ALSModel:
-        return self.models[check_slice(slice_id)]
+        s = check_slice(slice_id)
+        if s not in self.models:
+            self.models[s] = rec.fit(self.slices[s], MOVIES, SETTINGS)
+        return self.models[s]
 
     def summary(self) -> DataFrame:
         """Per slice: ratings, distinct users and movies, distinct movies in the catalog."""
@@ -143,8 +150,10 @@ def sliced_messages(spark: SparkSession, folder: str) -> DataFrame:
     return with_first_slice(message_ratings(spark, folder), "partition", "offset")
 
 
-def build_family(spark: SparkSession, folder: str) -> MovieFamily:
-    return MovieFamily.build(sliced_messages(spark, folder), catalog(spark, folder).checkpoint())
+def build_family(spark: SparkSession, folder: str,
+                 fit_now: tuple[int, ...] = SLICES) -> MovieFamily:
+    return MovieFamily.build(sliced_messages(spark, folder), catalog(spark, folder).checkpoint(),
+                             fit_now)
 
 
 def family_from_part_files(spark: SparkSession, parts_folder: str, titles: DataFrame) -> MovieFamily:
@@ -183,7 +192,7 @@ def movie_prefix_models_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommendation_json_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """History of every user of slice 2 exported as JSON Lines, then read back."""
-    family = build_family(spark, folder)
+    family = build_family(spark, folder, fit_now=())
     everyone = family.ratings(2).select("user_id")
     return export_json_lines(spark, family.history(2, everyone),
                              new_output_dir(spark, "recommendation_json_export"))

@@ -119,3 +119,16 @@ def test_joke_boot_summary_matches_sql(spark):
     folder = os.path.join(data_root(), "odd")
     assert_same(joke_service.joke_service_boot_job(spark, folder), folder,
                 joke_service.JOKE_SERVICE_BOOT_SQL)
+
+
+def test_family_fits_unfitted_slices_on_first_use(spark):
+    from marketlab.plans.movie_service import with_first_slice
+    rows = [(0, i, u, float(1 + (u + m) % 5), m) for i, (u, m) in
+            enumerate((u, m) for u in range(12) for m in range(8))]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, user_id int, rating double, movie_id int")
+    catalog = spark.createDataFrame([(m, 1990, f"M{m}") for m in range(8)],
+                                    "movie_id int, year int, title string")
+    fam = MovieFamily.build(with_first_slice(df, "partition", "offset"), catalog, fit_now=())
+    assert fam.models == {}
+    assert fam.predict(2, df.select("user_id", "movie_id")).count() == 96
+    assert set(fam.models) == {2}
