@@ -87,3 +87,29 @@ def test_ingestion_jobs_match_sql(spark, name):
     folder = os.path.join(data_root(), "sf0.01")
     assert_same(getattr(ingestion, f"{name}_job")(spark, folder), folder,
                 getattr(ingestion, f"{name.upper()}_SQL"))
+
+
+def test_batches_and_slices_follow_each_partition(spark, tmp_path):
+    from marketlab.plans.movie_service import with_first_slice
+    src, out, ck = str(tmp_path / "log"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # Made-up log with two partitions of different lengths.
+    for part, count in ((0, 23), (1, 12)):
+        table = pa.table({
+            "partition": pa.array([part] * count, pa.int32()),
+            "offset": pa.array(list(range(count)), pa.int64()),
+            "timestamp": pa.array([pd.Timestamp("2024-03-01")] * count, pa.timestamp("us")),
+            "value": pa.array([f'"{part * 100 + o},3.0,{o % 4}\\n"'.encode() for o in range(count)],
+                              pa.binary())})
+        os.makedirs(src, exist_ok=True)
+        pq.write_table(table, os.path.join(src, f"p{part}.parquet"))
+    S.land_batches(read_message_stream(spark, src), out, ck, rows=10).await_done()
+    landed = S.read_landed(spark, f"{out}/rows")
+    sizes = sorted((r.partition, r.batch, r["count"])
+                   for r in landed.groupBy("partition", "batch").count().collect())
+    assert sizes == [(0, 0, 10), (0, 1, 10), (0, 2, 3), (1, 0, 10), (1, 1, 2)]
+    sliced = with_first_slice(landed, "partition", "offset", bucket_size=4)
+    got = {(r.partition, r.offset): r.first_slice for r in sliced.collect()}
+    order = sorted(got)
+    n = len(order)
+    want = {key: (0 if i < n // 3 else 1 if i < 2 * n // 3 else 2) for i, key in enumerate(order)}
+    assert got == want
