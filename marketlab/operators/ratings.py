@@ -98,6 +98,16 @@ def activity_counts(ratings: DataFrame, key: str) -> DataFrame:
     return ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
+def activity_histogram(ratings: DataFrame, key: str = "customer_id") -> DataFrame:
+    """How many keys have each rating count: (ratings, keys) rows.
+
+    Two aggregations, both partial before their shuffles; the result has one
+    row per distinct count value.
+    """
+    return (activity_counts(ratings, key).groupBy(F.col("n").alias("ratings"))
+            .agg(F.count(F.lit(1)).alias("keys")))
+
+
 def _two_thresholds(ratings: DataFrame, movie: str, customer: str, quantile) -> DataFrame:
     """Apply ``quantile`` to the per-movie and per-customer counts; one row, two columns.
 

@@ -79,6 +79,12 @@ def customer_rating_stats_job(spark: SparkSession, folder: str) -> DataFrame:
     return R.rating_stats(prepared(spark, folder), "customer_id")
 
 
+def customer_activity_histogram_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of customers per rating count: the distribution the trimming threshold cuts."""
+    return (R.activity_histogram(prepared(spark, folder), "customer_id")
+            .withColumnRenamed("keys", "customers"))
+
+
 def activity_thresholds_job(spark: SparkSession, folder: str) -> DataFrame:
     return R.activity_thresholds(prepared(spark, folder))
 
@@ -298,3 +304,7 @@ SELECT cat.year, count(*) AS ratings, avg(p.rating) AS mean_rating,
        count(DISTINCT p.movie_id) AS movies
 FROM prep p JOIN cat ON cat.movie_id = p.movie_id GROUP BY cat.year
 """
+
+CUSTOMER_ACTIVITY_HISTOGRAM_SQL = "WITH " + SCAN_CTES + """
+SELECT n AS ratings, count(*) AS customers FROM cc GROUP BY n
+"""
