@@ -119,3 +119,13 @@ def test_first_keys_and_rows(spark):
     df = spark.createDataFrame([(3, "c"), (1, "a"), (1, "b"), (2, "d")], "k int, v string")
     assert [r.k for r in first_distinct_keys(df, "k", 2).collect()] == [1, 2]
     assert [r.v for r in first_rows(df, ["k", "v"], 3).collect()] == ["a", "b", "d"]
+
+
+def test_every_table_reads_with_its_declared_schema(spark):
+    from marketlab.sources.tables import SCHEMAS, read_table
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), "sf0.001")
+    for name, schema in SCHEMAS.items():
+        df = read_table(spark, folder, name)
+        assert df.schema == schema and df.count() > 0
+        assert df.limit(5).collect()
