@@ -308,3 +308,21 @@ FROM prep p JOIN cat ON cat.movie_id = p.movie_id GROUP BY cat.year
 CUSTOMER_ACTIVITY_HISTOGRAM_SQL = "WITH " + SCAN_CTES + """
 SELECT n AS ratings, count(*) AS customers FROM cc GROUP BY n
 """
+
+# Columns in the matrix's order: the ten most-rated movies, ties to the lower id.
+MOVIE_RATING_MATRIX_SQL = "WITH " + SCAN_CTES + """
+, t AS (SELECT movie_id, row_number() OVER (ORDER BY n DESC, movie_id) AS r FROM mc)
+SELECT p.customer_id,
+       avg(CASE WHEN t.r = 1 THEN p.rating END),
+       avg(CASE WHEN t.r = 2 THEN p.rating END),
+       avg(CASE WHEN t.r = 3 THEN p.rating END),
+       avg(CASE WHEN t.r = 4 THEN p.rating END),
+       avg(CASE WHEN t.r = 5 THEN p.rating END),
+       avg(CASE WHEN t.r = 6 THEN p.rating END),
+       avg(CASE WHEN t.r = 7 THEN p.rating END),
+       avg(CASE WHEN t.r = 8 THEN p.rating END),
+       avg(CASE WHEN t.r = 9 THEN p.rating END),
+       avg(CASE WHEN t.r = 10 THEN p.rating END)
+FROM prep p JOIN t ON t.movie_id = p.movie_id AND t.r <= 10
+GROUP BY p.customer_id
+"""
