@@ -29,14 +29,16 @@ from marketlab.llm.words import document_groups, mix
 from marketlab.session import new_output_dir
 
 ORDERS = 21
-SECOND_ORDERS = 7
+SECOND_ORDERS = 14
 # Hashes that neighbours must share, and those that an order sorts by.
 LEAST_PREFIX, PREFIX = 3, 6
 NEIGHBOURS = 3
 # Two sets this far apart must share one hash more, and one more again at four times that.
 DEEPER_AFTER = 4096
-# Estimates from 64 hashes are within 0.055 of the similarity two times out of three.
-FIRST_ESTIMATE, SECOND_ESTIMATE = 0.55, 0.65
+# Hashes that similarity is estimated from, and the least estimate of a candidate.  Two
+# times out of three an estimate is within 0.055 of a similarity of 0.75 with 64 hashes,
+# and within 0.04 with 128.
+FIRST_ESTIMATE, SECOND_ESTIMATE = (64, 0.55), (128, 0.66)
 # Ids up to this number are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -58,25 +60,27 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
 
-def _order_batches(batches: Iterator[pa.RecordBatch], orders: int) -> Iterator[pa.RecordBatch]:
+def _order_batches(batches: Iterator[pa.RecordBatch], orders: int,
+                   hashes: int) -> Iterator[pa.RecordBatch]:
     """One row for each set and order, with the hashes to sort by as big-endian bytes."""
     for batch in batches:
         n = len(batch)
         table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(n, HASHES)
-        short = [r.tobytes() for r in table.astype(np.uint8)]
+        short = [r.tobytes() for r in table[:, :hashes].astype(np.uint8)]
         for order in range(orders):
             columns = [(LEAST_PREFIX * order + k) % HASHES for k in range(PREFIX)]
             keys = [r.tobytes() for r in table[:, columns].astype(">u4")]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, order, np.int32)), pa.array(keys, pa.binary()), batch.column("id"),
-                 batch.column("component"), pa.array(short, pa.binary())],
-                ["order", "key", "id", "component", "short"])
+                 batch.column("component"), batch.column("n_shingles"), pa.array(short, pa.binary())],
+                ["order", "key", "id", "component", "n_shingles", "short"])
 
 
 def _neighbour_batches(batches: Iterator[pa.RecordBatch], nearest: int, furthest: int | None,
-                       estimate: float) -> Iterator[pa.RecordBatch]:
+                       estimate: float, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of rows of a sorted order that share a prefix and look similar.
 
+    Sets whose sizes alone rule out a link are not paired.
     With no ``furthest`` distance, a region is compared as a whole.  A pair of a row
     with itself says that its region reaches further than ``furthest``.
     """
@@ -91,7 +95,8 @@ def _neighbour_batches(batches: Iterator[pa.RecordBatch], nearest: int, furthest
         keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), ">u4").reshape(n, PREFIX)
         order = rows.column("order").to_numpy()
         ids, component = rows.column("id").to_numpy(), rows.column("component").to_numpy()
-        short = np.frombuffer(b"".join(rows.column("short").to_pylist()), np.uint8).reshape(n, HASHES)
+        size = rows.column("n_shingles").to_numpy()
+        short = np.frombuffer(b"".join(rows.column("short").to_pylist()), np.uint8).reshape(n, -1)
         same = np.concatenate(([False], order[1:] == order[:-1]))
         regions = []                                    # region numbers by length of prefix
         for length in range(1, PREFIX + 1):
@@ -112,7 +117,9 @@ def _neighbour_batches(batches: Iterator[pa.RecordBatch], nearest: int, furthest
                 pairs.append((ids[right], ids[right]))
                 pairs.append((ids[right - distance], ids[right - distance]))
                 break
-            right = right[component[right] != component[right - distance]]
+            left = right - distance
+            right = right[(component[right] != component[left]) & (
+                100 * np.minimum(size[right], size[left]) >= percent * np.maximum(size[right], size[left]))]
             alike = (short[right] == short[right - distance]).mean(axis=1) >= estimate
             pairs.append((ids[right[alike]], ids[right[alike] - distance]))
             distance += 1
@@ -127,15 +134,16 @@ def _neighbour_batches(batches: Iterator[pa.RecordBatch], nearest: int, furthest
 
 
 def _candidates(sets: DataFrame, orders: int, nearest: int, furthest: int | None,
-                estimate: float) -> DataFrame:
-    """Distinct pairs of neighbours; ``sets`` has ``id``, ``component`` and ``signature``."""
-    placed = sets.mapInArrow(partial(_order_batches, orders=orders),
-                             "order int, key binary, id long, component long, short binary")
+                estimate: tuple[int, float], percent: int) -> DataFrame:
+    """Distinct pairs of neighbours among ``id``, ``component``, ``n_shingles``, ``signature``."""
+    placed = sets.mapInArrow(
+        partial(_order_batches, orders=orders, hashes=estimate[0]),
+        "order int, key binary, id long, component long, n_shingles long, short binary")
     # Ranges cut through large regions, so none of them fills a task.
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return placed.repartitionByRange(parts, "order", "key").sortWithinPartitions("order", "key") \
-        .mapInArrow(partial(_neighbour_batches, nearest=nearest, furthest=furthest, estimate=estimate),
-                    "a long, b long").distinct()
+        .mapInArrow(partial(_neighbour_batches, nearest=nearest, furthest=furthest,
+                            estimate=estimate[1], percent=percent), "a long, b long").distinct()
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,8 +198,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
         .write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    _candidates(classes.select("id", F.col("id").alias("component"), "signature"), ORDERS, 1, NEIGHBOURS,
-                FIRST_ESTIMATE).write.parquet(f"{folder}/first")
+    _candidates(classes.select("id", F.col("id").alias("component"), "n_shingles", "signature"), ORDERS, 1,
+                NEIGHBOURS, FIRST_ESTIMATE, percent).write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
     wanted = first.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if wanted.count() <= BROADCAST_IDS:
@@ -206,8 +214,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     crowded = first.where("a = b").select(F.col("a").alias("id"))
     if not crowded.isEmpty():
         regions = classes.join(crowded, "id").join(found.withColumnRenamed("node", "id"), "id", "left") \
-            .select("id", F.coalesce("component", "id").alias("component"), "signature")
-        _candidates(regions, SECOND_ORDERS, NEIGHBOURS + 1, None, SECOND_ESTIMATE) \
+            .select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "signature")
+        _candidates(regions, SECOND_ORDERS, NEIGHBOURS + 1, None, SECOND_ESTIMATE, percent) \
             .write.parquet(f"{folder}/second")
         more = _confirmed(spark.read.parquet(f"{folder}/second"), sets, percent)
         found = connected_components(more.union(found.select("node", "component")))

@@ -7,7 +7,7 @@ import numpy as np
 from marketlab.llm.words import Words, mix
 
 SHINGLE = 5
-HASHES = 64
+HASHES = 128
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(1, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
@@ -44,7 +44,7 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each set the smallest value of its shingles under each of 64 hash functions."""
+    """For each set the smallest value of its shingles under each of 128 hash functions."""
     out = np.full((len(first) - 1, HASHES), 0xFFFFFFFF, np.uint32)
     full = np.flatnonzero(np.diff(first))
     if len(full):
