@@ -132,7 +132,7 @@ def suggest(baskets: DataFrame, rules: DataFrame, key: str, items_col: str = "it
     if antecedent_items.count() <= RULE_BROADCAST_LIMIT:
         antecedent_items = F.broadcast(antecedent_items)
     basket_items = (baskets.select(key, F.explode(F.array_distinct(items_col)).alias("item"))
-                    .where(F.col("item").isNotNull()))
+                    .where(F.col("item").isNotNull()).distinct())
     matched = (basket_items.join(antecedent_items, "item")
                .groupBy(key, "antecedent", "consequent", "needed")
                .agg(F.count(F.lit(1)).alias("hits"))

@@ -17,11 +17,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Most clusters a silhouette is computed for; the per-cluster statistics are
-# inlined into the scoring expression, so their number must stay bounded.
-MAX_SILHOUETTE_CLUSTERS = 1000
-
-
 def assemble_features(df: DataFrame, cols: tuple[str, ...] = ("amount",),
                       out: str = "_features") -> DataFrame:
     """Pack numeric columns, unscaled, into one vector column."""
@@ -74,25 +69,19 @@ def silhouette(points: DataFrame, value: str, label: str) -> DataFrame:
         return points.sparkSession.createDataFrame([(None,)], "silhouette double")
     centred = pts.withColumn("_x", F.col("_x") - F.lit(mu))
     stats = centred.groupBy("_c").agg(F.count(F.lit(1)).alias("n"), F.avg("_x").alias("m"),
-                                      F.avg(F.col("_x") * F.col("_x")).alias("q")).collect()
-    if len(stats) > MAX_SILHOUETTE_CLUSTERS:
-        raise ValueError(f"{len(stats)} clusters; at most {MAX_SILHOUETTE_CLUSTERS} supported")
-    if len(stats) < 2:
-        return points.sparkSession.createDataFrame([(None,)], "silhouette double")
+                                      F.avg(F.col("_x") * F.col("_x")).alias("q"))
+    # One array with an entry per cluster, computed once and held by every row.
+    clusters = stats.agg(F.collect_list(F.struct("_c", "n", "m", "q"))).scalar()
     x = F.col("_x")
 
-    def mean_sq(r) -> Column:
-        return x * x - 2 * x * F.lit(r.m) + F.lit(r.q)
-
-    own_n = F.lit(None).cast("bigint")
-    a = F.lit(None).cast("double")
-    for r in stats:
-        is_own = F.col("_c") == F.lit(r._c)
-        own_n = F.when(is_own, F.lit(r.n)).otherwise(own_n)
-        a = F.when(is_own, F.lit(r.n) * mean_sq(r) / F.lit(max(r.n - 1, 1))).otherwise(a)
-    b = F.least(*[F.when(F.col("_c") != F.lit(r._c), mean_sq(r)) for r in stats])
-    # Rounding can push a mean squared distance a hair below zero.
-    a, b = F.greatest(a, F.lit(0.0)), F.greatest(b, F.lit(0.0))
+    def mean_sq(cluster: Column) -> Column:
+        # Rounding can push a mean squared distance a hair below zero.
+        return F.greatest(x * x - 2 * x * cluster["m"] + cluster["q"], F.lit(0.0))
+
+    seen = centred.withColumn("_all", clusters)
+    own = F.filter("_all", lambda c: c["_c"] == F.col("_c"))[0]
+    a = own["n"] * mean_sq(own) / F.greatest(own["n"] - 1, F.lit(1))
+    b = F.array_min(F.transform(F.filter("_all", lambda c: c["_c"] != F.col("_c")), mean_sq))
     top = F.greatest(a, b)
-    s = F.when((own_n <= 1) | (top == 0), F.lit(0.0)).otherwise((b - a) / top)
-    return centred.agg(F.avg(s).alias("silhouette"))
+    s = F.when((own["n"] <= 1) | (top == 0), F.lit(0.0)).otherwise((b - a) / top)
+    return seen.agg(F.avg(F.when(F.size("_all") > 1, s)).alias("silhouette"))

@@ -27,25 +27,15 @@ class AlsSettings:
     """Explicit-feedback factorisation settings (rank 10, 5 rounds, regularisation 0.01).
 
     ``blocks`` is the number of user and of item blocks ALS splits the factors
-    into; by default it follows the cluster's parallelism (at least Spark's
-    default of 10, at most 1000), so a large cluster solves many blocks at once.
+    into.  The start values depend on it, so it is a setting and does not follow the
+    cluster: raise it for ratings that need more than ten tasks.
     """
 
     rank: int = 10
     max_iter: int = 5
     reg: float = 0.01
     seed: int = 1
-    blocks: int | None = None
-
-
-MIN_BLOCKS, MAX_BLOCKS = 10, 1000
-
-
-def als_blocks(ratings: DataFrame, settings: AlsSettings) -> int:
-    if settings.blocks:
-        return settings.blocks
-    parallelism = ratings.sparkSession.sparkContext.defaultParallelism
-    return max(MIN_BLOCKS, min(parallelism, MAX_BLOCKS))
+    blocks: int = 10
 
 
 def complete_rows(df: DataFrame, cols: Columns) -> DataFrame:
@@ -67,11 +57,10 @@ def split_train_test(df: DataFrame, cols: Columns, train: float = 0.8, seed: int
 
 def fit(ratings: DataFrame, cols: Columns, settings: AlsSettings = AlsSettings()) -> ALSModel:
     """Fit explicit ALS; unknown users or items are dropped at scoring time."""
-    blocks = als_blocks(ratings, settings)
     als = ALS(userCol=cols.user, itemCol=cols.item, ratingCol=cols.rating,
               rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg,
               seed=settings.seed, coldStartStrategy="drop", implicitPrefs=False,
-              numUserBlocks=blocks, numItemBlocks=blocks)
+              numUserBlocks=settings.blocks, numItemBlocks=settings.blocks)
     return als.fit(ratings.select(cols.user, cols.item, cols.rating))
 
 

@@ -9,10 +9,9 @@ file in one task.  Instead every row is assigned to a *bucket*: a fixed range of
 1. One shuffle by (group, bucket) and a window per bucket compute the local
    result (row number, last value, running sum); no task sees more than the
    buckets hashed to it, so a huge file spreads over many tasks.
-2. The last local result of every bucket is aggregated from that same window
-   output (the shuffle is reused, the input is not scanned again) into a table
-   with one row per bucket, and a window over it carries values across bucket
-   boundaries.  For global positions the carry is two-level: within each
+2. A plain aggregate of the input gives one row per bucket with its count, sum or
+   last value.  It shrinks before it is shuffled, so the rows themselves are
+   shuffled only once.  A window over it carries values across bucket boundaries.  For global positions the carry is two-level: within each
    group, then over the (few) groups.
 3. The bucket table is joined back on (group, bucket).  It has
    ``rows / bucket_size`` rows; adaptive execution broadcasts it when it is
@@ -73,9 +72,10 @@ def dense_index(df: DataFrame, group: str, pos: str, out: str = "row_idx",
     ``pos`` is numeric and decides the bucket; ``then`` breaks ties within a
     position (for example a row's order inside a file split).
     """
-    local = (with_bucket(df, pos, bucket_size)
-             .withColumn("_local", F.row_number().over(_in_bucket(group, [pos] + (then or []))) - 1))
-    sizes = local.groupBy(group, BUCKET).agg((F.max("_local") + 1).alias("_n"))
+    rows = with_bucket(df, pos, bucket_size)
+    local = rows.withColumn(
+        "_local", F.row_number().over(_in_bucket(group, [pos] + (then or []))) - 1)
+    sizes = rows.groupBy(group, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     return (local.join(_starts(sizes, group, "_n"), [group, BUCKET])
             .withColumn(out, (F.col("_start") + F.col("_local")).cast("bigint"))
             .drop(BUCKET, "_start", "_local"))
@@ -90,9 +90,10 @@ def fill_forward(df: DataFrame, group: str, pos: str, value: Column | str, out:
     """
     v = F.col(value) if isinstance(value, str) else value
     frame = _in_bucket(group, [pos]).rowsBetween(Window.unboundedPreceding, 0)
-    local = (with_bucket(df, pos, bucket_size).withColumn("_v", v)
-             .withColumn("_local", F.last("_v", ignorenulls=True).over(frame)).drop("_v"))
-    ends = local.groupBy(group, BUCKET).agg(F.max_by("_local", F.col(pos)).alias("_end"))
+    rows = with_bucket(df, pos, bucket_size).withColumn("_v", v)
+    local = rows.withColumn("_local", F.last("_v", ignorenulls=True).over(frame)).drop("_v")
+    ends = rows.groupBy(group, BUCKET).agg(
+        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.col(pos))).alias("_end"))
     earlier = Window.partitionBy(group).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry = ends.select(group, BUCKET, F.last("_end", ignorenulls=True).over(earlier).alias("_carry"))
     return (local.join(carry, [group, BUCKET])
@@ -106,10 +107,9 @@ def running_count(df: DataFrame, group: str, pos: str, flag: Column | str, out:
     whole (group, pos) order (groups in ascending order)."""
     f = F.col(flag) if isinstance(flag, str) else flag
     frame = _in_bucket(group, [pos]).rowsBetween(Window.unboundedPreceding, 0)
-    local = (with_bucket(df, pos, bucket_size)
-             .withColumn("_w", F.when(f, 1).otherwise(0))
-             .withColumn("_local", F.sum("_w").over(frame)).drop("_w"))
-    totals = local.groupBy(group, BUCKET).agg(F.max("_local").alias("_n"))
+    rows = with_bucket(df, pos, bucket_size).withColumn("_w", F.when(f, 1).otherwise(0))
+    local = rows.withColumn("_local", F.sum("_w").over(frame)).drop("_w")
+    totals = rows.groupBy(group, BUCKET).agg(F.sum("_w").alias("_n"))
     return (local.join(_starts(totals, group, "_n"), [group, BUCKET])
             .withColumn(out, (F.col("_start") + F.col("_local")).cast("bigint"))
             .drop(BUCKET, "_start", "_local"))

@@ -166,8 +166,8 @@ def family_from_part_files(spark: SparkSession, parts_folder: str, titles: DataF
             .withColumn("_unit", F.struct("part", "file_path"))
             .withColumn("_row", F.monotonically_increasing_id())
             .checkpoint())
-    # A file of a part is bounded by the landing batch size, so one bucket per file.
-    sliced = with_first_slice(rows, "_unit", "block_start", bucket_size=1 << 62, then=["_row"])
+    # Every file split is a bucket of its own, so a large part spreads over many tasks.
+    sliced = with_first_slice(rows, "_unit", "block_start", bucket_size=1, then=["_row"])
     return MovieFamily.build(sliced, parse_movie_titles(titles).checkpoint())
 
 

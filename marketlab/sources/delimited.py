@@ -4,9 +4,8 @@ No reader infers types: the caller's schema is applied by position.  Lines are
 read as text and split with column expressions, and every field is validated
 against its declared type, so a line with the wrong number of fields or a value
 that does not parse goes to a rejects DataFrame instead of silently becoming
-nulls, whichever columns a later query keeps.  Empty fields are nulls.  Fields
-are taken as written: the exports this reads never quote.  Files are split and
-read in parallel.
+nulls, whichever columns a later query keeps.  Empty fields are nulls.  A field may be
+quoted, but not run over several lines.  Files are split and read in parallel.
 """
 
 from __future__ import annotations
@@ -14,12 +13,14 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlab.functions.parsing import parse_int, parse_long, parse_number, strip_line_end
 from marketlab.functions.rows import evaluate_once
+from marketlab.operators.sequence import dense_index
 from marketlab.sources.tables import MONEY_TRANSFERS
 
 # Column names of the ledger's CSV export, in file order, and the table column
@@ -60,12 +61,25 @@ def _typed(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
+def _fields(line: Column, sep: str, width: int) -> Column:
+    """The fields of a line; only lines with a quote mark need a CSV parser.
+
+    A quoted line with another number of fields than ``width`` gives null.
+    """
+    names = [f"f{i}" for i in range(width)]
+    parsed = F.from_csv(line, ", ".join(f"{n} string" for n in names) + ", bad string",
+                        {"sep": sep, "columnNameOfCorruptRecord": "bad", "escape": '"'})
+    quoted = F.when(parsed["bad"].isNull(), F.array(*[F.coalesce(parsed[n], F.lit("")) for n in names]))
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, re.escape(sep), -1))
+
+
 def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.StructType,
                    sep: str = ",", header: list[str] | None = None) -> LoadResult:
     """Read delimited text, naming columns by position with the declared ``schema``.
 
     ``header`` lists the column names of a header line (letter case ignored);
-    lines equal to it are skipped.  ``rows`` carries the schema's columns plus
+    lines equal to it are skipped, and a line with the same names in another order
+    stops the load.  ``rows`` carries the schema's columns plus
     ``file_name``, ``file_path`` and ``block_start`` (byte offset of the file
     split the line came from).  ``rejects`` has ``file_name`` and ``line``.
     """
@@ -75,17 +89,23 @@ def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"))
     if header:
-        names = sep.join(h.lower() for h in header)
-        raw = raw.where(F.lower(F.regexp_replace("_line", r"\s", "")) != names)
+        names = [h.lower() for h in header]
+        found = F.split(F.lower(F.regexp_replace("_line", r'[\s"]', "")), re.escape(sep))
+        starts_with_name = F.get(found, 0).isin(names)
+        raw = raw.where(~(starts_with_name & (found == F.array(*map(F.lit, names)))))
+        mixed = starts_with_name & (F.array_sort(found) == F.array(*map(F.lit, sorted(names))))
+        raw = raw.withColumn("_line", F.when(mixed, F.raise_error(F.lit(
+            "the files' headers name the columns in different orders"))).otherwise(F.col("_line")))
     # The split is its own step, so each field expression refers to it by name.
-    split = raw.withColumn("_fields", F.split(F.col("_line"), re.escape(sep), -1))
+    split = raw.withColumn("_fields", _fields(F.col("_line"), sep, len(schema.fields)))
     parsed, failed = [], []
     for i, field in enumerate(schema.fields):
         text = F.get(F.col("_fields"), i)
         value = F.when(text != "", _typed(text, field.dataType))
         parsed.append(value.alias(field.name))
         failed.append((text != "") & value.isNull())
-    good = (F.size("_fields") == len(schema.fields)) & ~F.greatest(*failed, F.lit(False))
+    good = F.coalesce(F.size("_fields") == len(schema.fields), F.lit(False)) \
+        & ~F.greatest(*failed, F.lit(False))
     meta = [F.col(c) for c in ("_line", "file_name", "file_path", "block_start")]
     checked = evaluate_once(split, *meta, *parsed, good.alias("_good"))
     rows = checked.where("_good").select(*schema.fieldNames(), "file_name", "file_path",
@@ -113,13 +133,17 @@ def read_csv_with_header(spark: SparkSession, paths: str | list[str],
 
 
 def read_transfers_csv(spark: SparkSession, paths: str | list[str]) -> LoadResult:
-    """Load the ledger's CSV export (a header line in the export's names) into the transfers schema.
+    """Load the ledger's CSV export into the transfers schema, columns found by name.
 
-    Header lines (the export's column names in order, any letter case) are
-    skipped; a header in another order fails to parse and lands in rejects.
+    The first file's header line gives the order of columns, in any letter case; all
+    files must have the same order.
     """
-    loaded = read_delimited(spark, paths, MONEY_TRANSFERS,
-                            header=[src for src, _ in TRANSFER_EXPORT_COLUMNS])
+    table_names = {source.lower(): name for source, name in TRANSFER_EXPORT_COLUMNS}
+    header = [c.strip().lower() for c in spark.read.option("header", True).csv(paths).columns]
+    if sorted(header) != sorted(table_names):
+        raise ValueError(f"the header has other columns than the ledger export: {header}")
+    ordered = T.StructType([MONEY_TRANSFERS[table_names[c]] for c in header])
+    loaded = read_delimited(spark, paths, ordered, header=header)
     return LoadResult(loaded.rows.select(*MONEY_TRANSFERS.fieldNames()), loaded.rejects)
 
 
@@ -155,8 +179,10 @@ def read_part_files(spark: SparkSession, folder: str, stop_at_gap: bool = True,
     ``block_start`` for ordering.
     """
     try:
-        listing = spark.read.text(f"{folder.rstrip('/')}/data_part_*.txt").inputFiles()
-    except Exception as err:
+        listing = spark.read.text(f"{folder.rstrip('/')}/*data_part_*.txt").inputFiles()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise FileNotFoundError(f"no data_part_N.txt files in {folder}") from err
     parts: dict[int, list[str]] = {}
     for path in listing:
@@ -176,3 +202,20 @@ def read_part_files(spark: SparkSession, folder: str, stop_at_gap: bool = True,
     part = F.regexp_extract("file_path", r"data_part_(\d+)\.txt", 1).cast("int")
     rows = loaded.rows.select(part.alias("part"), *schema.fieldNames(), "file_path", "block_start")
     return LoadResult(rows, loaded.rejects)
+
+
+def write_part_files(rows: DataFrame, folder: str, order: tuple[str, str],
+                     columns: tuple[str, ...] = ("user_id", "rating", "movie_id"),
+                     rows_per_part: int = 500_000) -> None:
+    """Write rows as ``data_part_0.txt``, ``data_part_1.txt``, ... of equal row counts.
+
+    ``order`` names a group column and a number that together order the rows.  Every
+    part but the last has ``rows_per_part`` lines; all are written in one job, each as
+    a folder that :func:`read_part_files` reads.
+    """
+    numbered = dense_index(rows, *order, out="_row")
+    part = F.expr(f"_row div {rows_per_part}")
+    numbered.select(F.concat(F.lit("data_part_"), part, F.lit(".txt")).alias("file"), "_row",
+                    F.concat_ws(",", *columns).alias("line")) \
+        .repartitionByRange("file", "_row").sortWithinPartitions("file", "_row") \
+        .select("file", "line").write.partitionBy("file").text(folder)

@@ -35,9 +35,12 @@ def with_decoded(messages: DataFrame) -> DataFrame:
     result goes through :func:`evaluate_once`, so each message is decoded once
     however many fields and filters refer to it.
     """
+    # Read as the only element of a list, a value with anything beside its string fails.
+    listed = F.from_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")),
+                         "array<string>", {"allowSingleQuotes": "false"})
     steps = (messages
-             .withColumn("_content", strip_line_end(
-                 F.get_json_object(F.col("value").cast("string"), "$")))
+             .withColumn("_list", listed)
+             .withColumn("_content", F.when(F.size("_list") == 1, strip_line_end(F.get("_list", 0))))
              .withColumn("_fields", F.split("_content", ","))
              .withColumn("_user", parse_int(F.get("_fields", 0)))
              .withColumn("_value", parse_number(F.get("_fields", 1)))
