@@ -64,8 +64,12 @@ def _margins(n: int, rows: np.ndarray, columns: np.ndarray, bias: float, w: np.n
 
 
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 120, rate: float = 0.1,
-          l2: float = 3e-4, min_texts: int = 5, min_ratio: float = 5.0) -> bytes:
-    """Choose the terms, then fit bias, weights and vectors by adaptive gradient steps."""
+          l2: float = 3e-4, min_excess: float = 3.5) -> bytes:
+    """Choose the terms, then fit bias, weights and vectors by adaptive gradient steps.
+
+    A term is chosen if it is in more texts of label 1 than chance explains: by two
+    texts and ``min_excess`` standard deviations.
+    """
     seen = np.zeros((2, 1 << BITS))
     for start, group in document_groups(texts):
         found, owner = terms(group)
@@ -73,9 +77,8 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 120, rate: float =
         label = labels[start + (pairs >> BITS)]
         for k in (0, 1):
             seen[k] += np.bincount(pairs[label == k] & (1 << BITS) - 1, minlength=1 << BITS)
-    n1 = int((labels == 1).sum())
-    rates = (seen + 0.5) / (np.array([len(labels) - n1, n1])[:, None] + 1)
-    chosen = np.flatnonzero((seen.sum(axis=0) >= min_texts) & (rates[1] > min_ratio * rates[0]))
+    expected = seen.sum(axis=0) * (labels == 1).mean() if len(labels) else seen[1]
+    chosen = np.flatnonzero(seen[1] > expected + min_excess * np.sqrt(expected) + 2)
     number = np.full(1 << BITS, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
     rows, columns = _active(texts, number)
