@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from marketlab.llm import fingerprints, licenses, near_duplicates, packing, piece_codec, \
     quality_classifier, quality_rules, token_counts, toxicity, training_order
-from marketlab.llm.labelled import labelled_sample
+from marketlab.llm.labelled import MAX_SAMPLE, labelled_sample
 from marketlab.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_MODEL = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
+# Labelled texts that the quality models are fitted on, at most; more add nothing measurable.
+QUALITY_SAMPLE = 6_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -35,19 +37,20 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string")) % folds
 
 
-def _sample(spark: SparkSession, folder: str, label: str, held_out: Column) -> DataFrame:
+def _sample(spark: SparkSession, folder: str, label: str, held_out: Column,
+            limit: int = MAX_SAMPLE) -> DataFrame:
     labels = spark.read.parquet(table_path(folder, "labels")).where(~held_out)
-    return labelled_sample(documents(spark, folder), labels, label)
+    return labelled_sample(documents(spark, folder), labels, label, limit)
 
 
 def quality_model(spark: SparkSession, folder: str) -> bytes:
     """Fitted on four fifths of the labelled documents; the rest measures it."""
-    return quality_classifier.fit(_sample(spark, folder, "quality", fold(F.col("doc_id"), 5) == 0))
+    return quality_classifier.fit(_sample(spark, folder, "quality", fold(F.col("doc_id"), 5) == 0, QUALITY_SAMPLE))
 
 
 def rules_model(spark: SparkSession, folder: str) -> bytes:
     """Fitted on four fifths of the labelled documents; the rest measures it."""
-    return quality_rules.fit(_sample(spark, folder, "quality", fold(F.col("doc_id"), 5) == 0))
+    return quality_rules.fit(_sample(spark, folder, "quality", fold(F.col("doc_id"), 5) == 0, QUALITY_SAMPLE))
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,6 +46,9 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], byt
         if found:
             table = pa.Table.from_batches(found).sort_by([("labelled_id", "ascending"), ("text", "ascending")])
             model = fit(table.column("text").combine_chunks(), table.column("label").to_numpy())
+            # The worker goes on with other tasks, so it gives back what the sample took.
+            del table, found
+            pa.default_memory_pool().release_unused()
             yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
 
     rows = sample.select(F.col("labelled_id").cast("long"), "text", F.col("label").cast("int"))

@@ -58,7 +58,7 @@ class PieceEncoder:
         known = self.compatible.get(key)
         if known is None:
             known = merge_symbols(left + right, self.ranks) == [left, right]
-            if len(self.compatible) >= 500_000:
+            if len(self.compatible) >= 200_000:
                 self.compatible.clear()
             self.compatible[key] = known
         return known
@@ -152,7 +152,7 @@ def _encoder(model: bytes) -> tuple[PieceEncoder, list[bytes], Memo]:
     encoder = PieceEncoder(model)
     return encoder, token_bytes(encoder.model), Memo(
         lambda words: [as_little_endian(encoder.encode_word(marked_word(w))) for w in words],
-        limit=250_000)
+        limit=120_000)
 
 
 def encode_texts(texts: pa.Array, model: bytes) -> Iterator[np.ndarray]:

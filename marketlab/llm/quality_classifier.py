@@ -56,7 +56,8 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 3, alpha: float = 0
         found, first = terms(group)
         for a, b in zip(first[:-1], first[1:], strict=True):
             buckets, counts = np.unique(found[a:b], return_counts=True)
-            rows.append((np.append(buckets, 1 << BITS), np.append(counts / max(1, b - a), 0.3)))
+            rows.append((np.append(buckets, 1 << BITS).astype(np.int32),
+                         np.append(counts / max(1, b - a), 0.3).astype(np.float32)))
     z, squares = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
 
     def weights(z: np.ndarray, squares: np.ndarray) -> np.ndarray:

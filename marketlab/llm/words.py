@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 HASH_BLOCK = 1 << 20
 
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
@@ -131,7 +131,7 @@ class Memo:
     older half is dropped; a result in use moves back to the younger half.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list], limit: int = 300_000):
+    def __init__(self, compute: Callable[[list[bytes]], list], limit: int = 150_000):
         self.compute, self.limit = compute, limit
         self.young: dict[bytes, object] = {}
         self.old: dict[bytes, object] = {}
