@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlab.llm.words import limit_batches
+
 MAX_SAMPLE = 16_000
 
 
@@ -51,6 +53,7 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], byt
             pa.default_memory_pool().release_unused()
             yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
 
+    limit_batches(sample.sparkSession)
     rows = sample.select(F.col("labelled_id").cast("long"), "text", F.col("label").cast("int"))
     fitted = rows.coalesce(1).mapInArrow(run, "model binary").first()
     return bytes(fitted["model"]) if fitted else fit(pa.array([], pa.string()), np.zeros(0, np.int32))

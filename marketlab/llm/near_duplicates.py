@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlab.llm.components import connected_components
 from marketlab.llm.shingles import HASHES, shingle_sets, signatures
-from marketlab.llm.words import document_groups, mix
+from marketlab.llm.words import document_groups, limit_batches, mix
 from marketlab.session import new_output_dir
 
 ORDERS = 21
@@ -187,6 +187,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     if percent < 75:
         raise ValueError("candidates are complete for a similarity of 75 percent or more")
     spark = docs.sparkSession
+    limit_batches(spark)
     folder = new_output_dir(spark, "near-duplicates")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     texts.mapInArrow(_signature_batches, "doc_id long, n_shingles long, set_a long, set_b long, "

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlab.llm.words import IS_SPACE, Memo, Words, document_groups, gather
+from marketlab.llm.words import IS_SPACE, Memo, Words, document_groups, gather, limit_batches
 from marketlab.session import new_output_dir
 
 # The pre-tokenizer for which words can be cut at ASCII character classes.
@@ -120,6 +120,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, length: int = 2048, en
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
+    limit_batches(docs.sparkSession)
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column)) \
         .mapInArrow(partial(_piece_batches, definition=definition, length=length, end_id=end_id),
                     PIECE_FIELDS)

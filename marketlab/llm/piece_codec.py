@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlab.llm.piece_model import MARK, PieceModel, as_little_endian, as_marked, marked_word
-from marketlab.llm.words import Memo, Words, document_groups, gather
+from marketlab.llm.words import Memo, Words, document_groups, gather, limit_batches
 
 
 def merge_symbols(symbols: list[str], ranks: dict[str, int]) -> list[str]:
@@ -207,6 +207,7 @@ def _model_bytes(model_file: str) -> bytes:
 
 
 def _documents(docs: DataFrame, id_column: str, value_column: str) -> DataFrame:
+    limit_batches(docs.sparkSession)
     return docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(value_column))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlab.llm.piece_model import PieceModel, as_marked, marked_word
-from marketlab.llm.words import Memo, Words, document_groups
+from marketlab.llm.words import Memo, Words, document_groups, limit_batches
 
 
 def merged_count(word: str, ranks: dict[str, int]) -> int:
@@ -97,6 +97,7 @@ def token_counts(docs: DataFrame, model_file: str, limit: int = 4096, id_column:
     """
     with open(model_file, "rb") as f:
         model = f.read()
+    limit_batches(docs.sparkSession)
     text = F.col(text_column)
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"),
                        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlab.llm.piece_codec import encode_texts
-from marketlab.llm.words import mix
+from marketlab.llm.words import limit_batches, mix
 from marketlab.session import new_output_dir
 
 ROUNDS = 6
@@ -141,6 +141,7 @@ def write_training_order(docs: DataFrame, model_file: str, key: int = 1, length:
     shard, ``n_tokens`` without padding, and ``doc_ids``.  An empty table has no shards.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     with open(model_file, "rb") as f:
         model = f.read()
     work = new_output_dir(spark, "training-order")

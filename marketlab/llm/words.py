@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 GROUP_BYTES = 2 << 20
 HASH_BLOCK = 1 << 20
@@ -153,6 +154,14 @@ class Memo:
         return found
 
 
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` rows to Python at once, for the rest of the session.
+
+    Spark's own limit is 10,000 rows, which can be gigabytes of long documents.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def document_groups(texts: pa.Array, limit: int = GROUP_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Runs of documents of about ``limit`` bytes, each with the row it starts at.
 
