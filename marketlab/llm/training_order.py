@@ -16,11 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlab.llm.piece_codec import encode_texts
 from marketlab.llm.words import limit_batches, mix
 from marketlab.session import new_output_dir
 
@@ -57,6 +57,7 @@ def permute(numbers: np.ndarray, size: int, key: int, backwards: bool = False) -
 def _sequence_batches(batches: Iterator[pa.RecordBatch], model: bytes,
                       length: int) -> Iterator[pa.RecordBatch]:
     """Join a task's documents and cut them into sequences; the last one is padded."""
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
     part, count = TaskContext.get().partitionId(), 0
     rows: list[tuple] = []
     held: list[np.ndarray] = []
@@ -80,8 +81,9 @@ def _sequence_batches(batches: Iterator[pa.RecordBatch], model: bytes,
         return batch
 
     for batch in batches:
-        for doc_id, ids in zip(batch.column(0).to_pylist(), encode_texts(batch.column(1), model),
-                               strict=True):
+        encoded = library.encode([text or "" for text in batch.column(1).to_pylist()], add_bos=True,
+                                 add_eos=True, num_threads=1)
+        for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
             at = 0
             while at < len(ids):
                 taken = ids[at:at + length - size]
