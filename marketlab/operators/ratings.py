@@ -111,13 +111,9 @@ def activity_histogram(ratings: DataFrame, key: str = "customer_id") -> DataFram
 def _two_thresholds(ratings: DataFrame, movie: str, customer: str, quantile) -> DataFrame:
     """Apply ``quantile`` to the per-movie and per-customer counts; one row, two columns.
 
-    Both count tables are tagged and unioned so that a single grouped
-    aggregate computes both quantiles.
+    Both counts come from one pass over the ratings.
     """
-    counts = (activity_counts(ratings, movie).select(F.lit("movie").alias("_of"), "n")
-              .unionByName(activity_counts(ratings, customer)
-                           .select(F.lit("customer").alias("_of"), "n")))
-    per = counts.groupBy("_of").agg(quantile(F.col("n")).alias("_q"))
+    per = activity_counts_both(ratings, movie, customer).groupBy("_of").agg(quantile(F.col("n")).alias("_q"))
     return per.agg(
         F.max(F.when(F.col("_of") == "movie", F.col("_q"))).alias("movie_threshold"),
         F.max(F.when(F.col("_of") == "customer", F.col("_q"))).alias("customer_threshold"))

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlab.operators import ratings as R
 from marketlab.plans import movie_service as M
-from marketlab.plans.rating_preparation import SCAN_CTES, prepared
+from marketlab.plans.rating_preparation import SCAN_CTES, trimmed
 from marketlab.session import new_output_dir
 from marketlab.sources.messages import message_log_glob, read_message_stream
 from marketlab.streaming import ratings_stream as S
@@ -32,12 +31,12 @@ def land(spark: SparkSession, folder: str, job: str, rows: int = S.BATCH_ROWS) -
 
 def land_rating_batches_job(spark: SparkSession, folder: str) -> DataFrame:
     landing = land(spark, folder, "land_rating_batches")
-    return S.read_landed(spark, landing.rows_path)
+    return S.read_landed(spark, landing.path)
 
 
 def decode_rating_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     landing = land(spark, folder, "decode_rating_messages")
-    return S.read_landed(spark, landing.rows_path).select(
+    return S.read_landed(spark, landing.path).select(
         "partition", "offset", "user_id", "rating", "movie_id", F.col("offset").alias("seq"))
 
 
@@ -64,7 +63,7 @@ def stream_to_model_family(spark: SparkSession, folder: str, catalog: DataFrame
                            ) -> M.MovieFamily:
     """Land what the stream holds, then fit the three prefix models on the landed rows."""
     landing = land(spark, folder, "stream_to_model_family")
-    landed = S.read_landed(spark, landing.rows_path)
+    landed = S.read_landed(spark, landing.path)
     sliced = M.with_first_slice(landed, "partition", "offset")
     if catalog is None:
         catalog = spark.createDataFrame([], "movie_id int, year int, title string")
@@ -77,7 +76,7 @@ def stream_to_model_family_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_prepared_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the trimmed prepared ratings as messages to a file sink; read them back."""
-    kept = R.trim_sparse(prepared(spark, folder)).withColumnRenamed("customer_id", "user_id")
+    kept = trimmed(spark, folder).withColumnRenamed("customer_id", "user_id")
     path = new_output_dir(spark, "publish_prepared_ratings")
     S.publish_ratings(kept, path)
     return spark.read.schema("value binary").parquet(path)

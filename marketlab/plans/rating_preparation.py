@@ -93,8 +93,16 @@ def approx_activity_thresholds_job(spark: SparkSession, folder: str) -> DataFram
     return R.approx_activity_thresholds(prepared(spark, folder))
 
 
+def trimmed(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of busy movies by busy customers.
+
+    Trimming reads the ratings twice, so their block assignment is materialised first.
+    """
+    return R.trim_sparse(prepared(spark, folder).checkpoint())
+
+
 def trim_sparse_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
-    return R.trim_sparse(prepared(spark, folder))
+    return trimmed(spark, folder)
 
 
 def global_line_index_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +157,8 @@ def movie_rating_preparation(lines: DataFrame, out_dir: str,
     exported ratings as read back (user_id, rating, movie_id).
     """
     spark = lines.sparkSession
-    scanned = scan_block_lines(lines)
+    # The classified lines feed the assignment, the rejects and the profiles.
+    scanned = scan_block_lines(lines).checkpoint()
     # The block assignment feeds the rejects, the counts and the export: it is
     # materialised once in the checkpoint folder instead of being recomputed.
     by_marker = R.ratings_by_marker(scanned, size or bucket_size(lines)).checkpoint()
@@ -175,7 +184,7 @@ def movie_rating_preparation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepared_ratings_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trimmed prepared ratings written as CSV by the executors, then read back."""
-    kept = R.trim_sparse(prepared(spark, folder)).withColumnRenamed("customer_id", "user_id")
+    kept = trimmed(spark, folder).withColumnRenamed("customer_id", "user_id")
     return export_prepared_csv(spark, kept, new_output_dir(spark, "prepared_ratings_csv"))
 
 

@@ -7,9 +7,9 @@ gives the same columns and every transform below applies unchanged.
 
 * Landing: messages are numbered into batches of ``rows`` by
   ``offset div rows`` within each partition, which needs no state and does not
-  depend on micro-batch boundaries.  Rows go to a parquet file sink
-  partitioned by (partition, batch), rejects to a second sink; both are
-  exactly-once through their checkpoints, so a stopped job resumes after the
+  depend on micro-batch boundaries.  One query decodes each message once and
+  writes rows and rejects to separate partitions of one parquet file sink.  It is
+  exactly-once through its checkpoint, so a stopped job resumes after the
   last landed message without loss or duplicates.
 * Running aggregates (messages per batch, count and mean per movie) keep their
   state in the checkpoint and write the rows each trigger changed; the current
@@ -28,9 +28,8 @@ from marketlab.sources.messages import encode_rating_message, with_decoded
 
 BATCH_ROWS = 500_000
 
-LANDED_SCHEMA = ("partition int, batch bigint, offset bigint, user_id int, rating double, "
-                 "movie_id int")
-REJECT_SCHEMA = "partition int, batch bigint, offset bigint, value binary"
+LANDED_SCHEMA = ("rejected boolean, partition int, batch bigint, offset bigint, user_id int, "
+                 "rating double, movie_id int, value binary")
 
 
 def with_batch(messages: DataFrame, rows: int = BATCH_ROWS) -> DataFrame:
@@ -44,53 +43,45 @@ def decoded_stream(messages: DataFrame, rows: int = BATCH_ROWS) -> DataFrame:
 
 @dataclass
 class Landing:
-    rows_query: StreamingQuery
-    rejects_query: StreamingQuery
-    rows_path: str
-    rejects_path: str
+    query: StreamingQuery
+    path: str
 
     def await_done(self) -> None:
-        self.rows_query.awaitTermination()
-        self.rejects_query.awaitTermination()
-        for q in (self.rows_query, self.rejects_query):
-            if q.exception() is not None:
-                raise RuntimeError(str(q.exception()))
+        self.query.awaitTermination()
+        if self.query.exception() is not None:
+            raise RuntimeError(str(self.query.exception()))
 
 
 def land_batches(messages: DataFrame, out_dir: str, checkpoint_dir: str,
                  rows: int = BATCH_ROWS, available_now: bool = True,
                  processing_time: str | None = None) -> Landing:
-    """Start the landing queries; rows under ``out_dir/rows``, rejects under ``out_dir/rejects``.
+    """Start the landing query, which writes rows and rejects to ``out_dir``.
 
     ``available_now`` processes everything present and stops; otherwise the
-    queries run continuously with ``processing_time`` triggers.
+    query runs continuously with ``processing_time`` triggers.
     """
-    decoded = decoded_stream(messages, rows)
-    good = decoded.where(F.col("_rating").isNotNull()).select(
-        "partition", "batch", "offset", "_rating.*")
-    bad = decoded.where(F.col("_rating").isNull()).select("partition", "batch", "offset", "value")
-
-    def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
-        w = (df.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-             .partitionBy("partition", "batch"))
-        w = w.trigger(availableNow=True) if available_now else \
-            w.trigger(processingTime=processing_time or "10 seconds")
-        return w.start(path)
-
-    rows_path, rejects_path = f"{out_dir}/rows", f"{out_dir}/rejects"
-    return Landing(start(good, rows_path, "rows"), start(bad, rejects_path, "rejects"),
-                   rows_path, rejects_path)
+    is_reject = F.col("_rating").isNull()
+    landed = decoded_stream(messages, rows).select(
+        is_reject.alias("rejected"), "partition", "batch", "offset", "_rating.*",
+        F.when(is_reject, F.col("value")).alias("value"))
+    w = (landed.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", checkpoint_dir)
+         .partitionBy("rejected", "partition", "batch"))
+    w = w.trigger(availableNow=True) if available_now else \
+        w.trigger(processingTime=processing_time or "10 seconds")
+    return Landing(w.start(out_dir), out_dir)
 
 
-def read_landed(spark: SparkSession, rows_path: str) -> DataFrame:
+def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Landed ratings as a batch table (the file sink's log lists only committed files)."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(rows_path).select(
+    return spark.read.schema(LANDED_SCHEMA).parquet(path).where("not rejected").select(
         "partition", "batch", "offset", "user_id", "rating", "movie_id")
 
 
-def read_landed_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(rejects_path)
+def read_landed_rejects(spark: SparkSession, path: str) -> DataFrame:
+    """Messages that could not be decoded, with their place in the log."""
+    return spark.read.schema(LANDED_SCHEMA).parquet(path).where("rejected").select(
+        "partition", "batch", "offset", "value")
 
 
 def _publish_updates(result_path: str):

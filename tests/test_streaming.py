@@ -33,8 +33,8 @@ def test_landing_is_exact_across_restarts(spark, tmp_path):
     write_messages(src, "b.parquet", list(range(25, 32)))
     S.land_batches(read_message_stream(spark, src), out, ck, rows=10).await_done()
     S.land_batches(read_message_stream(spark, src), out, ck, rows=10).await_done()
-    landed = S.read_landed(spark, f"{out}/rows")
-    rejects = S.read_landed_rejects(spark, f"{out}/rejects")
+    landed = S.read_landed(spark, out)
+    rejects = S.read_landed_rejects(spark, out)
     assert landed.count() == 30 and landed.select("offset").distinct().count() == 30
     assert sorted(r.offset for r in rejects.collect()) == [0, 13]
     per_batch = (landed.select("batch").unionByName(rejects.select("batch"))
@@ -103,7 +103,7 @@ def test_batches_and_slices_follow_each_partition(spark, tmp_path):
         os.makedirs(src, exist_ok=True)
         pq.write_table(table, os.path.join(src, f"p{part}.parquet"))
     S.land_batches(read_message_stream(spark, src), out, ck, rows=10).await_done()
-    landed = S.read_landed(spark, f"{out}/rows")
+    landed = S.read_landed(spark, out)
     sizes = sorted((r.partition, r.batch, r["count"])
                    for r in landed.groupBy("partition", "batch").count().collect())
     assert sizes == [(0, 0, 10), (0, 1, 10), (0, 2, 3), (1, 0, 10), (1, 1, 2)]
