@@ -9,14 +9,17 @@ shingle sets.
 Where many similar sets stand together, near neighbours are not all there is.  A second
 search goes through these regions and compares sets that the first links have not yet
 connected, whatever their distance, and asks for a longer common prefix the further they
-are apart.  So a large group costs little once it is connected, and no pairs within a
-group are ever listed.
+are apart.  It first finds the sets that look like one they are not connected with, and
+then sends only these through the orders again, together with their shingles.  So links
+are confirmed where they are found, and only those that connect something leave a task:
+fewer than it has rows, however many sets of a group are almost similar enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +31,29 @@ from marketlab.llm.shingles import HASHES, shingle_sets, signatures
 from marketlab.llm.words import document_groups, limit_batches, mix
 from marketlab.session import new_output_dir
 
-ORDERS = 21
-SECOND_ORDERS = 14
 # Hashes that neighbours must share, and those that an order sorts by.
 LEAST_PREFIX, PREFIX = 3, 6
-NEIGHBOURS = 3
 # Two sets this far apart must share one hash more, and one more again at four times that.
 DEEPER_AFTER = 4096
-# Hashes that similarity is estimated from, and the least estimate of a candidate.  Two
-# times out of three an estimate is within 0.055 of a similarity of 0.75 with 64 hashes,
-# and within 0.04 with 128.
-FIRST_ESTIMATE, SECOND_ESTIMATE = (64, 0.55), (128, 0.66)
+
+
+class Search(NamedTuple):
+    """How candidates are found.
+
+    ``orders`` is how often the sets are sorted, and ``furthest`` how far apart two are
+    compared; with None a region is compared as a whole.  Similarity is estimated from
+    ``hashes`` hashes, and a candidate has an estimate of ``least`` or more.  Two times
+    out of three an estimate is within 0.055 of a similarity of 0.75 with 64 hashes, and
+    within 0.04 with 128.
+    """
+    orders: int
+    furthest: int | None
+    hashes: int
+    least: float
+
+
+NEAR = Search(orders=21, furthest=3, hashes=64, least=0.55)
+CROWDED = Search(orders=14, furthest=None, hashes=128, least=0.66)
 # Ids up to this number are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -60,31 +75,32 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
 
-def _order_batches(batches: Iterator[pa.RecordBatch], orders: int,
-                   hashes: int) -> Iterator[pa.RecordBatch]:
+def _order_batches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
     """One row for each set and order, with the hashes to sort by as big-endian bytes."""
     for batch in batches:
         n = len(batch)
         table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(n, HASHES)
-        short = [r.tobytes() for r in table[:, :hashes].astype(np.uint8)]
-        for order in range(orders):
+        short = pa.array([r.tobytes() for r in table[:, :search.hashes].astype(np.uint8)], pa.binary())
+        others = [c for c in batch.schema.names if c != "signature"]
+        for order in range(search.orders):
             columns = [(LEAST_PREFIX * order + k) % HASHES for k in range(PREFIX)]
             keys = [r.tobytes() for r in table[:, columns].astype(">u4")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, order, np.int32)), pa.array(keys, pa.binary()), batch.column("id"),
-                 batch.column("component"), batch.column("n_shingles"), pa.array(short, pa.binary())],
-                ["order", "key", "id", "component", "n_shingles", "short"])
+                [pa.array(np.full(n, order, np.int32)), pa.array(keys, pa.binary()), short,
+                 *(batch.column(c) for c in others)], ["order", "key", "short", *others])
 
 
-def _neighbour_batches(batches: Iterator[pa.RecordBatch], nearest: int, furthest: int | None,
-                       estimate: float, percent: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows of a sorted order that share a prefix and look similar.
+def _look_alikes(batches: Iterator[pa.RecordBatch], search: Search, percent: int
+                 ) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of a sorted order that share a prefix, look similar and are not yet connected.
 
-    Sets whose sizes alone rule out a link are not paired.
-    With no ``furthest`` distance, a region is compared as a whole.  A pair of a row
-    with itself says that its region reaches further than ``furthest``.
+    Yields a table, the component of each of its rows, and the two row numbers of each
+    pair.  A caller can connect components by changing them.  Sets whose sizes alone
+    rule out a link are not paired.  A pair of a row with itself says that its region
+    reaches further than ``search.furthest``.
     """
     held: pa.Table | None = None
+    component = np.empty(0, np.int64)
     done = 0                                            # rows of ``held`` that were compared
     for batch in batches:
         rows = pa.Table.from_batches([batch])
@@ -92,58 +108,80 @@ def _neighbour_batches(batches: Iterator[pa.RecordBatch], nearest: int, furthest
         n = len(rows)
         if not n:
             continue
+        component = np.concatenate((component, batch.column("component").to_numpy()))
         keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), ">u4").reshape(n, PREFIX)
-        order = rows.column("order").to_numpy()
-        ids, component = rows.column("id").to_numpy(), rows.column("component").to_numpy()
-        size = rows.column("n_shingles").to_numpy()
+        order, size = rows.column("order").to_numpy(), rows.column("n_shingles").to_numpy()
         short = np.frombuffer(b"".join(rows.column("short").to_pylist()), np.uint8).reshape(n, -1)
         same = np.concatenate(([False], order[1:] == order[:-1]))
         regions = []                                    # region numbers by length of prefix
         for length in range(1, PREFIX + 1):
             same[1:] &= keys[1:, length - 1] == keys[:-1, length - 1]
             regions.append(np.cumsum(~same))
-        pairs = []
-        distance = nearest
-        while distance < n and (furthest is None or distance <= furthest + 1):
+        distance = 1
+        while distance < n:
             depth, reach = LEAST_PREFIX, DEEPER_AFTER
             while distance > reach and depth < PREFIX:
                 depth, reach = depth + 1, reach * 4
             region = regions[depth - 1]
             right = np.arange(max(distance, done), n)
             right = right[region[right] == region[right - distance]]
-            if not len(right) and depth == PREFIX or not len(right) and distance < DEEPER_AFTER:
+            if not len(right) and (depth == PREFIX or distance < DEEPER_AFTER):
                 break
-            if furthest is not None and distance > furthest:
-                pairs.append((ids[right], ids[right]))
-                pairs.append((ids[right - distance], ids[right - distance]))
+            if search.furthest is not None and distance > search.furthest:
+                both = np.union1d(right, right - distance)
+                yield rows, component, both, both
                 break
             left = right - distance
-            right = right[(component[right] != component[left]) & (
-                100 * np.minimum(size[right], size[left]) >= percent * np.maximum(size[right], size[left]))]
-            alike = (short[right] == short[right - distance]).mean(axis=1) >= estimate
-            pairs.append((ids[right[alike]], ids[right[alike] - distance]))
+            possible = (component[right] != component[left]) & (
+                100 * np.minimum(size[right], size[left]) >= percent * np.maximum(size[right], size[left]))
+            left, right = left[possible], right[possible]
+            alike = (short[right] == short[left]).mean(axis=1) >= search.least
+            yield rows, component, left[alike], right[alike]
             distance += 1
-        if pairs:
-            a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
-            found = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)), axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
         # Keep what later rows can still be compared with.
-        region_start = int(np.searchsorted(regions[LEAST_PREFIX - 1], regions[LEAST_PREFIX - 1][-1]))
-        start = region_start if furthest is None else max(region_start, n - furthest - 1)
-        held, done = rows.slice(start), n - start
-
-
-def _candidates(sets: DataFrame, orders: int, nearest: int, furthest: int | None,
-                estimate: tuple[int, float], percent: int) -> DataFrame:
-    """Distinct pairs of neighbours among ``id``, ``component``, ``n_shingles``, ``signature``."""
-    placed = sets.mapInArrow(
-        partial(_order_batches, orders=orders, hashes=estimate[0]),
-        "order int, key binary, id long, component long, n_shingles long, short binary")
+        start = int(np.searchsorted(regions[LEAST_PREFIX - 1], regions[LEAST_PREFIX - 1][-1]))
+        if search.furthest is not None:
+            start = max(start, n - search.furthest - 1)
+        held, component, done = rows.slice(start), component[start:], n - start
+
+
+def _pair_batches(batches: Iterator[pa.RecordBatch], search: Search, percent: int) -> Iterator[pa.RecordBatch]:
+    for rows, _, left, right in _look_alikes(batches, search, percent):
+        ids = rows.column("id").to_numpy()
+        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(ids[left], ids[right])),
+                                          pa.array(np.maximum(ids[left], ids[right]))], ["a", "b"])
+
+
+def _open_batches(batches: Iterator[pa.RecordBatch], search: Search, percent: int) -> Iterator[pa.RecordBatch]:
+    """Each set of a task that looks like one it is not connected with."""
+    found: set[int] = set()
+    for rows, _, left, right in _look_alikes(batches, search, percent):
+        found.update(rows.column("id").to_numpy()[np.union1d(left, right)].tolist())
+    yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64())], ["id"])
+
+
+def _link_batches(batches: Iterator[pa.RecordBatch], search: Search, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links on full sets that connect two components of a task's rows."""
+    for rows, component, left, right in _look_alikes(batches, search, percent):
+        ids, sets = rows.column("id"), rows.column("shingles")
+        links = []
+        for i, j in zip(left.tolist(), right.tolist(), strict=True):
+            if component[i] != component[j] and _linked(sets[i].as_buffer(), sets[j].as_buffer(), percent):
+                component[component == component[j]] = component[i]
+                links.append((ids[i].as_py(), ids[j].as_py()))
+        if links:
+            a, b = zip(*links, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _searched(sets: DataFrame, search: Search, percent: int, task: Callable, schema: str) -> DataFrame:
+    """What ``task`` finds in the orders of ``id``, ``component``, ``n_shingles``, ``signature``."""
+    others = ", ".join(f"{name} {kind}" for name, kind in sets.drop("signature").dtypes)
+    placed = sets.mapInArrow(partial(_order_batches, search=search), f"order int, key binary, short binary, {others}")
     # Ranges cut through large regions, so none of them fills a task.
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return placed.repartitionByRange(parts, "order", "key").sortWithinPartitions("order", "key") \
-        .mapInArrow(partial(_neighbour_batches, nearest=nearest, furthest=furthest,
-                            estimate=estimate[1], percent=percent), "a long, b long").distinct()
+        .mapInArrow(partial(task, search=search, percent=percent), schema).distinct()
 
 
 def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,13 +193,16 @@ def _set_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [batch.column(0).slice(start, len(group)), pa.array(sets, pa.binary())], ["id", "shingles"])
 
 
+def _linked(left: bytes | pa.Buffer, right: bytes | pa.Buffer, percent: int) -> bool:
+    x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    both = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _confirm_batches(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * both >= percent * (len(x) + len(y) - both))
+        keep = [_linked(x, y, percent) for x, y in zip(
+            batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True)]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
@@ -199,8 +240,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
         .write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
 
-    _candidates(classes.select("id", F.col("id").alias("component"), "n_shingles", "signature"), ORDERS, 1,
-                NEIGHBOURS, FIRST_ESTIMATE, percent).write.parquet(f"{folder}/first")
+    _searched(classes.select("id", F.col("id").alias("component"), "n_shingles", "signature"), NEAR, percent,
+              _pair_batches, "a long, b long").write.parquet(f"{folder}/first")
     first = spark.read.parquet(f"{folder}/first")
     wanted = first.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     if wanted.count() <= BROADCAST_IDS:
@@ -216,9 +257,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
     if not crowded.isEmpty():
         regions = classes.join(crowded, "id").join(found.withColumnRenamed("node", "id"), "id", "left") \
             .select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "signature")
-        _candidates(regions, SECOND_ORDERS, NEIGHBOURS + 1, None, SECOND_ESTIMATE, percent) \
-            .write.parquet(f"{folder}/second")
-        more = _confirmed(spark.read.parquet(f"{folder}/second"), sets, percent)
+        _searched(regions, CROWDED, percent, _open_batches, "id long").write.parquet(f"{folder}/open")
+        unsettled = regions.join(spark.read.parquet(f"{folder}/open"), "id").join(sets, "id")
+        more = _searched(unsettled, CROWDED, percent, _link_batches, "a long, b long")
         found = connected_components(more.union(found.select("node", "component")))
 
     groups = classes.select(*same_set, "id").join(found.withColumnRenamed("node", "id"), "id", "left") \
