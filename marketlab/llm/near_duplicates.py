@@ -178,9 +178,9 @@ def _searched(sets: DataFrame, search: Search, percent: int, task: Callable, sch
     """What ``task`` finds in the orders of ``id``, ``component``, ``n_shingles``, ``signature``."""
     others = ", ".join(f"{name} {kind}" for name, kind in sets.drop("signature").dtypes)
     placed = sets.mapInArrow(partial(_order_batches, search=search), f"order int, key binary, short binary, {others}")
-    # Ranges cut through large regions, so none of them fills a task.
+    # Ranges also cut through rows with equal hashes, so no group fills a task.
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartitionByRange(parts, "order", "key").sortWithinPartitions("order", "key") \
+    return placed.repartitionByRange(parts, "order", "key", "id").sortWithinPartitions("order", "key", "id") \
         .mapInArrow(partial(task, search=search, percent=percent), schema).distinct()
 
 
