@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from marketlab.llm.piece_model import MARK, PieceModel, as_little_endian, as_marked, marked_word
 from marketlab.llm.words import Memo, Words, document_groups, gather, limit_batches
@@ -155,9 +156,28 @@ def _encoder(model: bytes) -> tuple[PieceEncoder, list[bytes], Memo]:
         limit=120_000)
 
 
-def encode_texts(texts: pa.Array, model: bytes) -> Iterator[np.ndarray]:
-    """The ids of each text, with the begin and end ids."""
-    encoder, _, memo = _encoder(model)
+@lru_cache(maxsize=2)
+def library_words(model: bytes) -> Memo:
+    """Ids of distinct words by the SentencePiece library, for when only its speed matters.
+
+    The library puts a space before what it encodes, so words that do not begin with
+    just one are encoded by backtracking.
+    """
+    library, encoder = SentencePieceProcessor(model_proto=model), _encoder(model)[0]
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        plain = [len(w) > 1 and w[:1] == b" " != w[1:2] for w in words]
+        known = iter(library.encode([w[1:].decode() for w, p in zip(words, plain, strict=True) if p], num_threads=1))
+        return [as_little_endian(next(known) if p else encoder.encode_word(marked_word(w)))
+                for w, p in zip(words, plain, strict=True)]
+
+    return Memo(encode, limit=120_000)
+
+
+def encode_texts(texts: pa.Array, model: bytes, memo: Memo | None = None) -> Iterator[np.ndarray]:
+    """The ids of each text, with the begin and end ids; ``memo`` encodes words."""
+    encoder, _, own = _encoder(model)
+    memo = memo or own
     begin, end = [encoder.model.begin], [encoder.model.end]
     for _, group in document_groups(texts):
         words = Words([as_marked(t) for t in group], encoder.model.joins)

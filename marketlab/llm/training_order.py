@@ -16,15 +16,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlab.llm.piece_codec import encode_texts, library_words
 from marketlab.llm.words import limit_batches, mix
 from marketlab.session import new_output_dir
 
 ROUNDS = 6
+# Level at which sequences are compressed until they are in their shard.
+COMPRESSION = 6
 # Records end in a line feed, because Spark's text writer puts one after each.
 RECORD_END = b"\n"
 
@@ -57,7 +59,7 @@ def permute(numbers: np.ndarray, size: int, key: int, backwards: bool = False) -
 def _sequence_batches(batches: Iterator[pa.RecordBatch], model: bytes,
                       length: int) -> Iterator[pa.RecordBatch]:
     """Join a task's documents and cut them into sequences; the last one is padded."""
-    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    codec = pa.Codec("zstd", compression_level=COMPRESSION)
     part, count = TaskContext.get().partitionId(), 0
     rows: list[tuple] = []
     held: list[np.ndarray] = []
@@ -69,7 +71,7 @@ def _sequence_batches(batches: Iterator[pa.RecordBatch], model: bytes,
         padded = np.zeros(length, "<u2")
         padded[:len(tokens)] = tokens
         rows.append((part, count, len(tokens), list(dict.fromkeys(owners)),
-                     pa.compress(padded.tobytes(), "zstd", asbytes=True)))
+                     codec.compress(padded.tobytes(), asbytes=True)))
         count += 1
 
     def flush() -> pa.RecordBatch:
@@ -81,8 +83,7 @@ def _sequence_batches(batches: Iterator[pa.RecordBatch], model: bytes,
         return batch
 
     for batch in batches:
-        encoded = library.encode([text or "" for text in batch.column(1).to_pylist()], add_bos=True,
-                                 add_eos=True, num_threads=1)
+        encoded = encode_texts(batch.column(1), model, library_words(model))
         for doc_id, ids in zip(batch.column(0).to_pylist(), encoded, strict=True):
             at = 0
             while at < len(ids):
