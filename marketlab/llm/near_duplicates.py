@@ -7,12 +7,16 @@ neighbours that share the first hashes of an order; a link is confirmed on the f
 shingle sets.
 
 Where many similar sets stand together, near neighbours are not all there is.  A second
-search goes through these regions and compares sets that the first links have not yet
-connected, whatever their distance, and asks for a longer common prefix the further they
-are apart.  It first finds the sets that look like one they are not connected with, and
-then sends only these through the orders again, together with their shingles.  So links
-are confirmed where they are found, and only those that connect something leave a task:
-fewer than it has rows, however many sets of a group are almost similar enough.
+search goes through these regions and compares all sets that the first links have not yet
+connected, whatever their distance.  It first finds the sets that look like one they are
+not connected with, and then sends only these through the orders again, together with
+their shingles.  So links are confirmed where they are found, and only those that connect
+something leave a task: fewer than it has rows, however many sets of a group are almost
+similar enough.
+
+A region is the sets that share the first hashes of an order.  A small one goes to one
+task as a whole.  A large one is dealt into blocks, and each pair of blocks has a cell of
+its own, so any two sets of a region meet in exactly one cell, however many tasks there are.
 """
 
 from __future__ import annotations
@@ -31,10 +35,10 @@ from marketlab.llm.shingles import HASHES, shingle_sets, signatures
 from marketlab.llm.words import document_groups, limit_batches, mix
 from marketlab.session import new_output_dir
 
-# Hashes that neighbours must share, and those that an order sorts by.
-LEAST_PREFIX, PREFIX = 3, 6
-# Two sets this far apart must share one hash more, and one more again at four times that.
-DEEPER_AFTER = 4096
+# Hashes that the sets of a region share, and those that an order sorts by.
+SHARED, PREFIX = 3, 6
+# Regions of more sets than this are dealt into blocks, which grow with the region.
+WHOLE = 512
 
 
 class Search(NamedTuple):
@@ -53,7 +57,8 @@ class Search(NamedTuple):
 
 
 NEAR = Search(orders=21, furthest=3, hashes=64, least=0.55)
-CROWDED = Search(orders=14, furthest=None, hashes=128, least=0.66)
+# As many orders as before, so that every region found crowded is gone through.
+CROWDED = Search(orders=NEAR.orders, furthest=None, hashes=128, least=0.66)
 # Ids up to this number are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -76,28 +81,31 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _order_batches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """One row for each set and order, with the hashes to sort by as big-endian bytes."""
+    """One row for each set and order, with its region and the hashes to sort by as big-endian bytes."""
     for batch in batches:
         n = len(batch)
         table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(n, HASHES)
         short = pa.array([r.tobytes() for r in table[:, :search.hashes].astype(np.uint8)], pa.binary())
         others = [c for c in batch.schema.names if c != "signature"]
         for order in range(search.orders):
-            columns = [(LEAST_PREFIX * order + k) % HASHES for k in range(PREFIX)]
+            columns = [(SHARED * order + k) % HASHES for k in range(PREFIX)]
+            region = np.full(n, order, np.uint64)
+            for k in columns[:SHARED]:
+                region = mix(region + table[:, k])
             keys = [r.tobytes() for r in table[:, columns].astype(">u4")]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, order, np.int32)), pa.array(keys, pa.binary()), short,
-                 *(batch.column(c) for c in others)], ["order", "key", "short", *others])
+                [pa.array(np.full(n, order, np.int32)), pa.array(region.view(np.int64)), pa.array(keys, pa.binary()),
+                 short, *(batch.column(c) for c in others)], ["order", "region", "key", "short", *others])
 
 
 def _look_alikes(batches: Iterator[pa.RecordBatch], search: Search, percent: int
                  ) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows of a sorted order that share a prefix, look similar and are not yet connected.
+    """Rows of a cell that look similar and are not yet connected.
 
     Yields a table, the component of each of its rows, and the two row numbers of each
     pair.  A caller can connect components by changing them.  Sets whose sizes alone
-    rule out a link are not paired.  A pair of a row with itself says that its region
-    reaches further than ``search.furthest``.
+    rule out a link are not paired, nor are rows of one block where two blocks meet.  A
+    pair of a row with itself says that its cell reaches further than ``search.furthest``.
     """
     held: pa.Table | None = None
     component = np.empty(0, np.int64)
@@ -109,37 +117,26 @@ def _look_alikes(batches: Iterator[pa.RecordBatch], search: Search, percent: int
         if not n:
             continue
         component = np.concatenate((component, batch.column("component").to_numpy()))
-        keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), ">u4").reshape(n, PREFIX)
-        order, size = rows.column("order").to_numpy(), rows.column("n_shingles").to_numpy()
+        cell, side, size = (rows.column(c).to_numpy() for c in ("cell", "side", "n_shingles"))
         short = np.frombuffer(b"".join(rows.column("short").to_pylist()), np.uint8).reshape(n, -1)
-        same = np.concatenate(([False], order[1:] == order[:-1]))
-        regions = []                                    # region numbers by length of prefix
-        for length in range(1, PREFIX + 1):
-            same[1:] &= keys[1:, length - 1] == keys[:-1, length - 1]
-            regions.append(np.cumsum(~same))
-        distance = 1
-        while distance < n:
-            depth, reach = LEAST_PREFIX, DEEPER_AFTER
-            while distance > reach and depth < PREFIX:
-                depth, reach = depth + 1, reach * 4
-            region = regions[depth - 1]
+        for distance in range(1, n):
             right = np.arange(max(distance, done), n)
-            right = right[region[right] == region[right - distance]]
-            if not len(right) and (depth == PREFIX or distance < DEEPER_AFTER):
+            right = right[cell[right] == cell[right - distance]]
+            if not len(right):
                 break
             if search.furthest is not None and distance > search.furthest:
                 both = np.union1d(right, right - distance)
                 yield rows, component, both, both
                 break
             left = right - distance
-            possible = (component[right] != component[left]) & (
+            possible = (component[right] != component[left]) & ((side[right] != side[left]) | (side[right] < 0)) & (
                 100 * np.minimum(size[right], size[left]) >= percent * np.maximum(size[right], size[left]))
             left, right = left[possible], right[possible]
             alike = (short[right] == short[left]).mean(axis=1) >= search.least
-            yield rows, component, left[alike], right[alike]
-            distance += 1
+            if alike.any():
+                yield rows, component, left[alike], right[alike]
         # Keep what later rows can still be compared with.
-        start = int(np.searchsorted(regions[LEAST_PREFIX - 1], regions[LEAST_PREFIX - 1][-1]))
+        start = n - int(np.argmin(np.append(cell[::-1] == cell[-1], False)))
         if search.furthest is not None:
             start = max(start, n - search.furthest - 1)
         held, component, done = rows.slice(start), component[start:], n - start
@@ -161,9 +158,17 @@ def _open_batches(batches: Iterator[pa.RecordBatch], search: Search, percent: in
 
 
 def _link_batches(batches: Iterator[pa.RecordBatch], search: Search, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links on full sets that connect two components of a task's rows."""
+    """Links on full sets that connect two components of a task's rows.
+
+    Two sets that share the regions of several orders are compared in the first of them.
+    """
     for rows, component, left, right in _look_alikes(batches, search, percent):
-        ids, sets = rows.column("id"), rows.column("shingles")
+        ids, sets, order = rows.column("id"), rows.column("shingles"), rows.column("order").to_numpy()
+        hashes = rows.column("hashes")
+        x, y = (np.frombuffer(b"".join(hashes.take(pa.array(k)).to_pylist()), np.uint32).reshape(-1, HASHES)
+                [:, :SHARED * search.orders].reshape(len(k), search.orders, SHARED) for k in (left, right))
+        first = (x == y).all(axis=2).argmax(axis=1) == order[left]
+        left, right = left[first], right[first]
         links = []
         for i, j in zip(left.tolist(), right.tolist(), strict=True):
             if component[i] != component[j] and _linked(sets[i].as_buffer(), sets[j].as_buffer(), percent):
@@ -174,13 +179,38 @@ def _link_batches(batches: Iterator[pa.RecordBatch], search: Search, percent: in
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _placed(sets: DataFrame, search: Search) -> DataFrame:
+    others = "".join(f", {name} {kind}" for name, kind in sets.drop("signature").dtypes)
+    return sets.mapInArrow(partial(_order_batches, search=search),
+                           f"order int, region long, key binary, short binary{others}")
+
+
+def _dealt(sets: DataFrame, search: Search) -> DataFrame:
+    """The sets in all orders, each with its ``cell``, and with their block as ``side`` where two blocks meet, else -1.
+
+    Where only near neighbours are compared, each block is a cell and no two of them meet.
+    A block has hundreds of rows, so all of these find their cell crowded.
+    """
+    spark, placed = sets.sparkSession, _placed(sets, search)
+    folder = new_output_dir(spark, "near-duplicates")
+    _placed(sets.select("signature"), search).groupBy("region").count().where(F.col("count") > WHOLE) \
+        .select("region", F.ceil(F.sqrt(F.col("count") / WHOLE)).cast("int").alias("blocks")).write.parquet(folder)
+    large = spark.read.parquet(folder)
+    if large.count() <= BROADCAST_IDS:
+        large = F.broadcast(large)
+    rows = placed.join(large, "region", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    other = F.col("block") if search.furthest is not None else F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return rows.withColumn("other", other).select(
+        F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+        F.when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side"),
+        *(c for c in placed.columns if c != "region"))
+
+
 def _searched(sets: DataFrame, search: Search, percent: int, task: Callable, schema: str) -> DataFrame:
     """What ``task`` finds in the orders of ``id``, ``component``, ``n_shingles``, ``signature``."""
-    others = ", ".join(f"{name} {kind}" for name, kind in sets.drop("signature").dtypes)
-    placed = sets.mapInArrow(partial(_order_batches, search=search), f"order int, key binary, short binary, {others}")
-    # Ranges also cut through rows with equal hashes, so no group fills a task.
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return placed.repartitionByRange(parts, "order", "key", "id").sortWithinPartitions("order", "key", "id") \
+    return _dealt(sets, search).repartition(parts, "cell").sortWithinPartitions("cell", "key", "id") \
         .mapInArrow(partial(task, search=search, percent=percent), schema).distinct()
 
 
@@ -259,7 +289,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
             .select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "signature")
         _searched(regions, CROWDED, percent, _open_batches, "id long").write.parquet(f"{folder}/open")
         unsettled = regions.join(spark.read.parquet(f"{folder}/open"), "id").join(sets, "id")
-        more = _searched(unsettled, CROWDED, percent, _link_batches, "a long, b long")
+        more = _searched(unsettled.withColumn("hashes", F.col("signature")), CROWDED, percent, _link_batches, "a long, b long")
         found = connected_components(more.union(found.select("node", "component")))
 
     groups = classes.select(*same_set, "id").join(found.withColumnRenamed("node", "id"), "id", "left") \

@@ -170,6 +170,31 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, docs, empty):
     assert near_duplicates.one_of_each_group(empty).count() == 0
 
 
+def test_near_duplicates_do_not_depend_on_partitions(spark):
+    base = [f"w{k}" for k in range(80)]
+    texts = [" ".join(base), " ".join([*base[:-1], "changed"]), "something else that stands alone"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in (1, 250):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found = by_id(near_duplicates.near_duplicates(
+                spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+            assert [found[i].component_id for i in range(3)] == [0, 0, 2]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_any_two_sets_of_a_large_region_meet_in_one_cell(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "WHOLE", 4)
+    sets = spark.range(40).select("id", F.lit(bytes(4 * 128)).alias("signature"))
+    rows = near_duplicates._dealt(sets, near_duplicates.CROWDED._replace(orders=1)).collect()
+    cells = {}
+    for r in rows:
+        cells.setdefault(r.cell, []).append((r.id, r.side))
+    met = Counter((a, b) for cell in cells.values() for a, x in cell for b, y in cell if a < b and (x != y or x < 0))
+    assert len(cells) > 1 and met == Counter((a, b) for a in range(40) for b in range(a + 1, 40))
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(chain.union(spark.sql("select 100L, 100L")))
