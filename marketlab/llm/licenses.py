@@ -6,6 +6,11 @@ by how many blocks have them, rarest first, so a block that contains enough of a
 must share one of the notice's first few words.  Only such pairs are joined, and a pair
 is dropped early where the block is too small, or where too few words can still follow
 the first shared one.  Words outside all notices never count and are left out at once.
+
+A notice can also be wrapped over several lines.  So it is found as well if as many
+consecutive words as it has, across line ends, have that share of its distinct words.
+These are looked for only in passages with one of a notice's longest words, of which any
+match must have at least one.
 """
 
 from __future__ import annotations
@@ -44,8 +49,12 @@ NOTICES = [
 ]
 
 
+def _all_words(text: str) -> list[str]:
+    return re.sub(NOT_WORD, " ", text.lower()).split()
+
+
 def _words(text: str) -> list[str]:
-    return list(dict.fromkeys(re.sub(NOT_WORD, " ", text.lower()).split()))
+    return list(dict.fromkeys(_all_words(text)))
 
 
 def _required(size: int, threshold: float) -> int:
@@ -70,9 +79,21 @@ def _phrase_places(flat: Column, n_words: Column, phrase: str) -> Column:
         last.cast("long").alias("last")))
 
 
+def _passages(flat: Column, telling: list[str], longest: int) -> Column:
+    """Passages with a telling word; any ``longest`` consecutive words are in one passage."""
+    tells = F.array(*map(F.lit, telling))
+    # The words are an element of an array, so that they are split once and not for each passage.
+    return F.transform(F.array(F.split(F.trim(flat), " ")), lambda words: F.when(
+        F.arrays_overlap(words, tells), F.filter(F.transform(
+            F.sequence(F.lit(1), F.size(words), F.lit(longest)),
+            lambda start: F.slice(words, start, 2 * longest)),
+            lambda passage: F.arrays_overlap(passage, tells))))[0]
+
+
 def _scan(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str], least: int,
-          id_column: str, text_column: str) -> DataFrame:
-    """One pass over the texts: phrase columns, and each block's words that notices have."""
+          telling: list[str], longest: int, id_column: str, text_column: str) -> DataFrame:
+    """One pass over the texts: phrase columns, each block's words that notices have, and
+    passages of texts with several lines."""
     text = _lowered(F.coalesce(F.col(text_column), F.lit("")))
     read = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"))
     flat = read.select("doc_id", "text", F.regexp_replace(
@@ -83,7 +104,9 @@ def _scan(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str], least
     known = F.array(*map(F.lit, vocabulary))
     blocks = F.filter(F.transform(F.split("text", "\n"), lambda block: F.array_intersect(
         F.split(block, NOT_WORD), known)), lambda words: F.size(words) >= least)
-    return flat.select("doc_id", "n_words", places.alias("places"), blocks.alias("blocks")).select(
+    passages = F.when(F.contains("text", F.lit("\n")), _passages(F.col("flat"), telling, longest))
+    return flat.select("doc_id", "n_words", places.alias("places"), blocks.alias("blocks"),
+                       passages.alias("passages")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_words",
         F.aggregate("places", F.lit(0).cast("long"),
                     lambda n, p: n + F.coalesce(p["n"], F.lit(0))).alias("n_base"),
@@ -91,7 +114,19 @@ def _scan(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str], least
         F.array_max(F.transform("places", lambda p: p["last"])).alias("last_word"),
         F.array_sort(F.array_distinct(F.filter(F.zip_with(
             "places", labels, lambda p, label: F.when(p.isNotNull(), label)),
-            lambda label: label.isNotNull()))).alias("base_labels"), "blocks")
+            lambda label: label.isNotNull()))).alias("base_labels"), "blocks", "passages")
+
+
+def _wrapped(scanned: DataFrame, notices: list[tuple[str, list[str], int, int]]) -> DataFrame:
+    """Notices in as many consecutive words of a passage as they have themselves."""
+    known = scanned.sparkSession.createDataFrame(
+        notices, "label string, notice_words array<string>, length int, needed int")
+    shared = F.array_max(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("passage") - F.col("length") + 1, F.lit(1))),
+        lambda start: F.size(F.array_intersect(F.slice("passage", start, F.col("length")), "notice_words"))))
+    return scanned.select("row", F.explode("passages").alias("passage")) \
+        .join(F.broadcast(known), F.size(F.array_intersect("passage", "notice_words")) >= F.col("needed")) \
+        .select("row", "label", "needed", shared.alias("shared"), F.size("notice_words").alias("size"))
 
 
 def _notice_table(spark: SparkSession, notices: list[tuple[str, list[str]]],
@@ -115,19 +150,24 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     ``n_words``; ``n_base``, the places where the words of one of ``phrases`` stand in
     a row; ``first_word`` and ``last_word``, the smallest and largest word number at
     which these start, from 0, null without any; ``base_labels``, the labels of these
-    phrases.  ``labels`` adds the labels of all ``notices`` of which some line has at
-    least ``threshold`` of the distinct words, and ``score`` is the largest such share,
-    1 with a phrase and 0 with nothing found.  Labels are distinct, sorted and joined by
+    phrases.  ``labels`` adds the labels of all ``notices`` of which some line, or as many
+    consecutive words as the notice has, has at least ``threshold`` of the distinct words,
+    and ``score`` is the largest such share, 1 with a phrase and 0 with nothing found.  Labels are distinct, sorted and joined by
     commas.  A null text counts as an empty one.  Other input columns are not read.
     """
     spark = docs.sparkSession
     phrases = PHRASES if phrases is None else phrases
-    known = [(label, words) for label, text in (NOTICES if notices is None else notices)
-             if (words := _words(text))]
+    notices = [(label, text) for label, text in (NOTICES if notices is None else notices) if _words(text)]
+    known = [(label, _words(text)) for label, text in notices]
+    wrapped = [(label, words := _words(text), len(_all_words(text)), _required(len(words), threshold))
+               for label, text in notices]
+    telling = sorted({w for _, words, _, needed in wrapped
+                      for w in sorted(words, key=lambda w: (-len(w), w))[:len(words) - needed + 1]})
+    longest = max(length for _, _, length, _ in wrapped)
     vocabulary = sorted({w for _, words in known for w in words})
     least = min(_required(len(words), threshold) for _, words in known)
     folder = new_output_dir(spark, "licenses")
-    _scan(docs, phrases, vocabulary, least, id_column, text_column).write.parquet(folder)
+    _scan(docs, phrases, vocabulary, least, telling, longest, id_column, text_column).write.parquet(folder)
     scanned = spark.read.parquet(folder)
     blocks = scanned.select("row", F.posexplode("blocks").alias("block", "words"))
     # One count for each word of the notices.
@@ -146,11 +186,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
         .where(F.col("notice_at") + following >= F.col("needed")) \
         .select("row", "label", "needed", in_notice.alias("shared"),
                 F.size("notice_words").alias("size")) \
-        .where("shared >= needed") \
+        .union(_wrapped(scanned, wrapped)).where("shared >= needed") \
         .groupBy("row").agg(F.collect_set("label").alias("found"),
                             F.max(F.col("shared") / F.col("size")).alias("share"))
     has_phrase = F.size("base_labels") > 0
-    return scanned.drop("blocks").join(matches, "row", "left").select(
+    return scanned.drop("blocks", "passages").join(matches, "row", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.array_join("base_labels", ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base_labels", F.coalesce(

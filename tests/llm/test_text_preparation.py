@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -111,9 +112,21 @@ def test_notice_join_equals_comparing_all_pairs(spark):
     for i, text in enumerate(texts):
         want = {label for label, notice in notices for line in text.split("\n")
                 if len(set(line.split()) & set(notice.split())) >= 0.6 * len(notice.split())}
+        said = text.split()
+        want |= {label for label, notice in notices for k in range(len(said)) if len(
+            set(said[k:k + len(notice.split())]) & set(notice.split())) >= 0.6 * len(notice.split())}
         assert found[i].labels == ",".join(sorted(want))
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    rows = [(i, "Some code.\n" * 30 + "# " + "\n# ".join(textwrap.wrap(notice, width, break_long_words=False)) + "\nmore\n" * 9, label)
+            for i, (width, (label, notice)) in enumerate((w, n) for w in (12, 40, 70) for n in licenses.NOTICES)]
+    rows.append((len(rows), "all of it\nwith some rights\nand a table reserved", ""))
+    found = by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, label string")))
+    for i, _, label in rows:
+        assert label in found[i].labels.split(",") and found[i].score == (1.0 if label else 0.0)
+
+
 def test_fingerprints_recover_all_differing_passages(docs, empty):
     rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     found = by_id(fingerprints.fingerprint_edits(rows, bucket_rows=4))
