@@ -198,3 +198,30 @@ def rating_matrix(ratings: DataFrame, movie_ids: list[int], row_key: str = "cust
     """
     return (ratings.where(F.col(movie).isin(movie_ids))
             .groupBy(row_key).pivot(movie, movie_ids).avg("rating"))
+
+
+def matrix_columns(ratings: DataFrame, movie: str = "movie_id") -> DataFrame:
+    """Every distinct movie with its ``position`` in ascending order, from 0."""
+    return (ratings.select(movie).distinct().agg(F.sort_array(F.collect_list(movie)).alias("ids"))
+            .select(F.posexplode("ids").alias("position", movie)))
+
+
+def full_rating_matrix(ratings: DataFrame, columns: DataFrame, row_key: str = "customer_id",
+                       movie: str = "movie_id") -> DataFrame:
+    """One array of mean ratings per customer, with an element for each row of ``columns``.
+
+    An array is put together from the customer's own ratings and the runs of nulls
+    between them, so the plan does not grow with the number of movies.
+    """
+    def nulls(count):
+        return F.array_repeat(F.lit(None).cast("double"), count.cast("int"))
+
+    width = columns.agg(F.count(F.lit(1)).alias("width"))
+    rated = (ratings.groupBy(row_key, movie).agg(F.avg("rating").alias("mean")).join(columns, movie)
+             .groupBy(row_key).agg(F.sort_array(F.collect_list(F.struct("position", "mean"))).alias("rated")))
+    before = F.concat(F.array(F.lit(-1)), F.col("rated.position"))
+    parts = F.zip_with("rated", F.slice(before, 1, F.size("rated")), lambda r, last: F.concat(
+        nulls(r["position"] - last - 1), F.array(r["mean"])))
+    rest = nulls(F.col("width") - 1 - F.element_at("rated", -1)["position"])
+    return (rated.crossJoin(F.broadcast(width))
+            .select(row_key, F.concat(F.flatten(parts), rest).alias("ratings")))

@@ -20,7 +20,6 @@ from marketlab.sources.catalog import parse_movie_titles
 from marketlab.sources.tables import read_table
 
 SAMPLE_EVERY = 5_000_000
-MATRIX_MOVIES = 10
 
 
 def block_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,13 +116,15 @@ def every_nth_block_line_job(spark: SparkSession, folder: str, n: int = SAMPLE_E
     return every_nth(indexed, n).select("row_idx", "file_name", "line_no", "line")
 
 
-def movie_rating_matrix_job(spark: SparkSession, folder: str,
-                            movies: int = MATRIX_MOVIES) -> DataFrame:
-    """Customer by movie matrix over the most-rated movies (ties to the lower id)."""
-    ratings = prepared(spark, folder)
-    top = (R.activity_counts(ratings, "movie_id")
-           .orderBy(F.desc("n"), "movie_id").limit(movies).collect())
-    return R.rating_matrix(ratings, [r.movie_id for r in top])
+def movie_rating_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer by movie matrix over all trimmed ratings.
+
+    The movie of each array position is written below the checkpoint folder.
+    """
+    ratings = trimmed(spark, folder)
+    movies = f"{new_output_dir(spark, 'movie_rating_matrix')}/movies"
+    R.matrix_columns(ratings).write.parquet(movies)
+    return R.full_rating_matrix(ratings, spark.read.parquet(movies))
 
 
 def ratings_by_release_year(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -318,20 +319,11 @@ CUSTOMER_ACTIVITY_HISTOGRAM_SQL = "WITH " + SCAN_CTES + """
 SELECT n AS ratings, count(*) AS customers FROM cc GROUP BY n
 """
 
-# Columns in the matrix's order: the ten most-rated movies, ties to the lower id.
-MOVIE_RATING_MATRIX_SQL = "WITH " + SCAN_CTES + """
-, t AS (SELECT movie_id, row_number() OVER (ORDER BY n DESC, movie_id) AS r FROM mc)
-SELECT p.customer_id,
-       avg(CASE WHEN t.r = 1 THEN p.rating END),
-       avg(CASE WHEN t.r = 2 THEN p.rating END),
-       avg(CASE WHEN t.r = 3 THEN p.rating END),
-       avg(CASE WHEN t.r = 4 THEN p.rating END),
-       avg(CASE WHEN t.r = 5 THEN p.rating END),
-       avg(CASE WHEN t.r = 6 THEN p.rating END),
-       avg(CASE WHEN t.r = 7 THEN p.rating END),
-       avg(CASE WHEN t.r = 8 THEN p.rating END),
-       avg(CASE WHEN t.r = 9 THEN p.rating END),
-       avg(CASE WHEN t.r = 10 THEN p.rating END)
-FROM prep p JOIN t ON t.movie_id = p.movie_id AND t.r <= 10
-GROUP BY p.customer_id
+# One array element for every movie of the trimmed ratings, in ascending order.
+MOVIE_RATING_MATRIX_SQL = TRIM_SPARSE_RATINGS_SQL.replace("SELECT p.customer_id", ", kept AS (SELECT p.customer_id") + """)
+, means AS (SELECT customer_id, movie_id, avg(rating) AS mean FROM kept GROUP BY customer_id, movie_id)
+SELECT c.customer_id, list(means.mean ORDER BY m.movie_id) AS ratings
+FROM (SELECT DISTINCT customer_id FROM kept) c CROSS JOIN (SELECT DISTINCT movie_id FROM kept) m
+LEFT JOIN means ON means.customer_id = c.customer_id AND means.movie_id = m.movie_id
+GROUP BY c.customer_id
 """

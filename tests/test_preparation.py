@@ -104,6 +104,13 @@ def test_rating_matrix(spark):
     assert got == {1: (3.0, None), 2: (None, 5.0)}
 
 
+def test_full_rating_matrix_has_every_movie(spark):
+    rows = [(1, m, float(m)) for m in range(12, 0, -1)] + [(1, 3, 5.0), (2, 2, 5.0), (2, 11, 1.0)]
+    df = spark.createDataFrame(rows, "customer_id int, movie_id int, rating double")
+    got = {r.customer_id: r.ratings for r in R.full_rating_matrix(df, R.matrix_columns(df)).collect()}
+    assert got == {1: [1.0, 2.0, 4.0, *map(float, range(4, 13))], 2: [None, 5.0, *[None] * 8, 1.0, None]}
+
+
 def test_catalog_keeps_commas_and_null_years(spark):
     lines = spark.createDataFrame([("2,NULL,No Year",), ("3,1999,Red, Green, Blue",),
                                    ("3,1999,Red, Green, Blue \r",), ("x,1,bad",), ("4,2000",)],
