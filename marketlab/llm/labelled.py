@@ -55,7 +55,8 @@ def fit_in_one_task(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], byt
 
     limit_batches(sample.sparkSession)
     rows = sample.select(F.col("labelled_id").cast("long"), "text", F.col("label").cast("int"))
-    fitted = rows.coalesce(1).mapInArrow(run, "model binary").first()
+    # All tasks look for the sample's rows, and only these go to one.
+    fitted = rows.repartition(1).mapInArrow(run, "model binary").first()
     return bytes(fitted["model"]) if fitted else fit(pa.array([], pa.string()), np.zeros(0, np.int32))
 
 

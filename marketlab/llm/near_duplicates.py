@@ -58,7 +58,7 @@ class Search(NamedTuple):
 
 NEAR = Search(orders=21, furthest=3, hashes=64, least=0.55)
 # As many orders as before, so that every region found crowded is gone through.
-CROWDED = Search(orders=NEAR.orders, furthest=None, hashes=128, least=0.66)
+CROWDED = Search(orders=NEAR.orders, furthest=None, hashes=128, least=0.60)
 # Ids up to this number are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -92,7 +92,8 @@ def _order_batches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterato
             region = np.full(n, order, np.uint64)
             for k in columns[:SHARED]:
                 region = mix(region + table[:, k])
-            keys = [r.tobytes() for r in table[:, columns].astype(">u4")]
+            # The sets of a region share the first hashes, so only the others sort them.
+            keys = [r.tobytes() for r in table[:, columns[SHARED:]].astype(">u4")]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(n, order, np.int32)), pa.array(region.view(np.int64)), pa.array(keys, pa.binary()),
                  short, *(batch.column(c) for c in others)], ["order", "region", "key", "short", *others])

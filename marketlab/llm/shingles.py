@@ -24,7 +24,7 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     hashes, first = words.hashes(), words.first
     sizes = np.diff(first)
     found = np.full(len(hashes), 29, np.uint64)
-    for k in range(SHINGLE):
+    for k in range(min(SHINGLE, len(hashes))):
         found[:len(hashes) - k] = mix(found[:len(hashes) - k] + hashes[k:])
     owner = words.document_of_word()
     whole = np.arange(len(hashes)) + SHINGLE <= first[1:][owner]

@@ -11,21 +11,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
 GROUP_BYTES = 2 << 20
-HASH_BLOCK = 1 << 20
+HASH_BLOCK = 1 << 18
 
 # ASCII white space: tab, line feed, vertical tab, form feed, carriage return, space.
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-_BASE = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_powers: dict[str, np.ndarray] = {}
-
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, so that any of them can serve as a hash."""
@@ -36,30 +31,32 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse modulo 2**64, up to ``size``."""
-    if not _powers or len(_powers["up"]) < size:
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
-            table = np.full(max(size, HASH_BLOCK + 1), base, np.uint64)
-            table[0] = 1
-            _powers[name] = np.multiply.accumulate(table)
-    return _powers["up"], _powers["down"]
-
-
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; equal bytes have equal hashes."""
-    out = np.empty(len(starts), np.uint64)
-    first = 0
-    while first < len(starts):
-        origin = starts[first]
-        last = max(first + 1, int(np.searchsorted(ends, origin + HASH_BLOCK, "right")))
-        s, e = starts[first:last] - origin, ends[first:last] - origin
-        block = data[origin:origin + e[-1]]
-        up, down = _power_tables(len(block) + 1)
-        total = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[block] * up[:len(block)], out=total[1:])
-        out[first:last] = (total[e] - total[s]) * down[s] + (e - s).astype(np.uint64)
-        first = last
+    """A 64-bit hash of the bytes of each span; equal bytes have equal hashes.
+
+    Each eight bytes are mixed with their place in the span and then added up, so a
+    span of any length needs memory for a block of it only.
+    """
+    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
+
+    def mixed(at: np.ndarray, left: np.ndarray, place: np.ndarray) -> np.ndarray:
+        unused = np.uint64(8) * (8 - np.minimum(left, 8)).astype(np.uint64)
+        return mix((eights[at] << unused) ^ mix(place.astype(np.uint64) + np.uint64(1)))
+
+    sizes = ends - starts
+    out = sizes.astype(np.uint64)
+    some = np.flatnonzero(sizes > 0)
+    out[some] += mixed(starts[some], sizes[some], np.zeros(1, np.int64))
+    long = np.flatnonzero(sizes > 8)
+    more = (sizes[long] - 1) // 8                       # eights after the first
+    stops = np.cumsum(more)
+    for begin in range(0, int(stops[-1]) if len(long) else 0, HASH_BLOCK):
+        k = np.arange(begin, min(begin + HASH_BLOCK, int(stops[-1])))
+        owner = np.searchsorted(stops, k, "right")
+        place = k - (stops - more)[owner] + 1
+        span = long[owner]
+        first = np.flatnonzero(np.diff(owner, prepend=-1))
+        out[span[first]] += np.add.reduceat(mixed(starts[span] + 8 * place, sizes[span] - 8 * place, place), first)
     return mix(out)
 
 
@@ -105,13 +102,15 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
     def distinct(self) -> tuple[np.ndarray, list[bytes]]:
-        """The number of each word's distinct form, and the distinct forms."""
-        codes, forms = pd.factorize(self.hashes())
-        example = np.empty(len(forms), np.int64)
-        example[codes[::-1]] = np.arange(len(codes))[::-1]
-        text = self._joined
-        return codes, [text[s:e] for s, e in zip(self.starts[example].tolist(),
-                                                 self.ends[example].tolist(), strict=True)]
+        """The number of each word's distinct form, and the distinct forms.
+
+        For words that make up the whole text, found with ``joins``.
+        """
+        offsets = np.append(self.starts, len(self.data)).astype(np.int64)
+        words = pa.Array.from_buffers(pa.large_binary(), len(self.starts),
+                                      [None, pa.py_buffer(offsets), pa.py_buffer(self._joined)])
+        encoded = words.dictionary_encode()
+        return encoded.indices.to_numpy(), encoded.dictionary.to_pylist()
 
 
 def gather(parts: list[bytes], codes: np.ndarray, dtype) -> tuple[np.ndarray, np.ndarray]:
