@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.llm import fingerprints, licenses, near_duplicates, packing, piece_codec, \
-    quality_classifier, quality_rules, token_counts, toxicity, training_order
+    quality_classifier, quality_rules, token_counts, toxicity, training_order, web_archive
 from marketlab.llm.labelled import MAX_SAMPLE, labelled_sample
 from marketlab.sources.tables import table_path
 
@@ -111,3 +111,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version."""
     return fingerprints.fingerprint_edits(documents(spark, folder))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all ``pages`` as web archives and read their records back."""
+    pages = spark.read.parquet(table_path(folder, "pages"))
+    return web_archive.read_archives(web_archive.write_archives(pages)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
