@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.llm import fingerprints, licenses, near_duplicates, packing, piece_codec, \
-    quality_classifier, quality_rules, token_counts, toxicity, training_order, web_archive
+    quality_classifier, quality_rules, token_alignment as alignment, token_counts, toxicity, training_order, web_archive
 from marketlab.llm.labelled import MAX_SAMPLE, labelled_sample
 from marketlab.sources.tables import table_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_MODEL = "word_bpe_49k.json"
+BYTE_MODEL = "byte_bpe_50k.json"
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.7
 # Labelled texts that the quality models are fitted on, at most; more add nothing measurable.
@@ -113,6 +114,11 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return fingerprints.fingerprint_edits(documents(spark, folder))
 
 
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align_tokens(documents(spark, folder), tokenizer_file(BYTE_MODEL), tokenizer_file(PIECE_MODEL))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all ``pages`` as web archives and read their records back."""
     pages = spark.read.parquet(table_path(folder, "pages"))
