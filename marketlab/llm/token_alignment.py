@@ -25,7 +25,8 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heapreplace
-from itertools import groupby
+from itertools import chain, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,10 @@ MARK = "▁"
 # A pair of ids as one number: the first tokenizer's id, then the other's.
 SHIFT = np.uint64(24)
 LOW = np.uint64((1 << 24) - 1)
-# Links that a task collects before it writes runs.
+# Links that a task collects before it writes runs, and the most documents of a run: with
+# the number of its document behind it, a pair still is one number.
 RUN_LINKS = 4_000_000
+PLACE = np.uint64(22)
 
 # Any white space but ASCII's.
 OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
@@ -76,48 +79,95 @@ def _joins(strict: bool) -> np.ndarray:
     return joins
 
 
+class Table(NamedTuple):
+    """Byte strings by id, end to end."""
+    data: np.ndarray
+    begins: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, strings: list[bytes]) -> Table:
+        sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+        return cls(np.frombuffer(b"".join(strings), np.uint8), np.cumsum(sizes) - sizes, sizes)
+
+    def join(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The strings of ``ids`` end to end, and where each one ends."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.data[np.repeat(self.begins[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ids) else 0)], ends
+
+
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids, and how many there are up to the end of each list."""
+    return np.fromiter(chain.from_iterable(ids), np.int64), np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
+
+
+def _slices(data: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    whole, bounds = data.tobytes(), (ends * data.itemsize).tolist()
+    return [whole[a:b] for a, b in zip([0, *bounds], bounds, strict=False)]
+
+
 class Aligner:
     """Groups, links and their text for parts of documents, worked out once per part."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         self.first = Tokenizer.from_str(byte_level)
         self.first.encode_special_tokens = True
-        letters = _byte_letters()
-        self.first_bytes = {i: bytes(letters[c] for c in token) for token, i in self.first.get_vocab(False).items()
-                            if all(c in letters for c in token)}
+        letters, vocabulary = _byte_letters(), self.first.get_vocab(False)
+        first = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            first[i] = bytes(letters[c] for c in token if c in letters)
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(MARK, " ").encode()
-                             for i in range(self.second.get_piece_size()) for p in [self.second.id_to_piece(i)]]
+        second = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(MARK, " ").encode()
+                  for i in range(self.second.get_piece_size()) for p in [self.second.id_to_piece(i)]]
+        if len(first) > 1 << 18 or len(second) > 1 << 24:
+            raise ValueError("the vocabularies are too large for pairs of 42 bits")
+        self.first_bytes, self.second_bytes = Table.of(first), Table.of(second)
+        self.numerals = Table.of([b"%d," % i for i in range(max(len(first), len(second)))])
         self.lone_mark = self.second.piece_to_id(MARK)
         self.memo = Memo(self._align)
         self.plain, self.strict = _joins(False), _joins(True)
 
     def _align(self, parts: list[bytes]) -> list[tuple[bytes, bytes, bytes]]:
         """For each part its links, its numbers of tokens and groups, and its groups as text."""
+        if not parts:
+            return []
         texts = [p.decode() for p in parts]
-        out = []
-        for at in range(0, len(texts), 1000):
-            some = texts[at:at + 1000]
-            first = self.first.encode_batch_fast(some, add_special_tokens=False)
-            # The second tokenizer puts the space before a text itself, but leaves an empty one alone.
-            second = self.second.encode([t[1:] for t in some], num_threads=1)
-            out += [self._groups(part, a.ids, b or [self.lone_mark])
-                    for part, a, b in zip(parts[at:at + 1000], first, second, strict=True)]
-        return out
-
-    def _groups(self, part: bytes, first: list[int], second: list[int]) -> tuple[bytes, bytes, bytes]:
-        a_bytes, b_bytes = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if b"".join(a_bytes) != part or b"".join(b_bytes) != part:
-            return b"", np.array([0, 0, 0, 1], np.int64).tobytes(), b""
-        a_ends, b_ends = (np.cumsum([len(t) for t in side]) for side in (a_bytes, b_bytes))
-        ends = np.intersect1d(a_ends, b_ends)
-        links, text, i, j = [], [], 0, 0
-        for k, m in zip((np.searchsorted(a_ends, ends) + 1).tolist(), (np.searchsorted(b_ends, ends) + 1).tolist(), strict=True):
-            links += [a << 24 | b for a in first[i:k] for b in second[j:m]]
-            text.append(",".join(map(str, first[i:k])) + "|" + ",".join(map(str, second[j:m])) + ";")
-            i, j = k, m
-        numbers = np.array([len(first), len(second), len(ends), 0], np.int64)
-        return np.array(links, np.uint64).tobytes(), numbers.tobytes(), "".join(text).encode()
+        a, a_stops = _flat([e.ids for e in self.first.encode_batch_fast(texts, add_special_tokens=False)])
+        # The second tokenizer puts the space before a text itself, but leaves an empty one alone.
+        b, b_stops = _flat([ids or [self.lone_mark] for ids in self.second.encode([t[1:] for t in texts], num_threads=1)])
+        (a_bytes, a_ends), (b_bytes, b_ends) = self.first_bytes.join(a), self.second_bytes.join(b)
+        whole = b"".join(parts)
+        if a_bytes.tobytes() != whole or b_bytes.tobytes() != whole:
+            same = [x == y == z for x, y, z in zip(_slices(a_bytes, a_ends[a_stops - 1]), _slices(b_bytes, b_ends[b_stops - 1]),
+                                                   parts, strict=True)]
+            others = iter(self._align([p for p, ok in zip(parts, same, strict=True) if ok]))
+            lost = b"", np.array([0, 0, 0, 1], np.int64).tobytes(), b""
+            return [next(others) if ok else lost for ok in same]
+
+        # As tokens of both end with each part, all parts can be treated as one text.
+        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
+        partners = np.bincount(b_group)
+        first_partner = np.cumsum(partners) - partners
+        times = partners[a_group]
+        links = np.cumsum(times)
+        partner = np.repeat(first_partner[a_group] - links + times, times) + np.arange(links[-1])
+        pairs = np.repeat(a, times).astype(np.uint64) << SHIFT | b[partner].astype(np.uint64)
+
+        side = np.concatenate((2 * a_group, 2 * b_group + 1))
+        order = np.argsort(side, kind="stable")
+        side = side[order]
+        text, stops = self.numerals.join(np.concatenate((a, b))[order])
+        last = np.flatnonzero(np.diff(side, append=-1))
+        text[stops[last] - 1] = np.where(side[last] % 2, ord(";"), ord("|"))
+
+        groups = a_group[a_stops - 1] + 1
+        numbers = np.zeros((len(parts), 4), np.int64)
+        for k, total in enumerate((a_stops, b_stops, groups)):
+            numbers[:, k] = np.diff(total, prepend=0)
+        return list(zip(_slices(pairs, links[a_stops - 1]), [n.tobytes() for n in numbers],
+                        _slices(text, stops[a_stops + b_stops - 1]), strict=True))
 
     def __call__(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
         """Links of all texts and the text of each, and each text's four numbers and digest.
@@ -176,11 +226,10 @@ def _runs(run: int, links: np.ndarray, places: np.ndarray, parts: int) -> pa.Rec
     ``pairs`` has each different pair, as its distance from the one before, and the number
     of its documents; ``documents`` has these numbers, the documents, and their links.
     """
-    order = np.lexsort((places, links))
-    links, places = links[order], places[order]
-    new = np.flatnonzero(np.concatenate(([True], (links[1:] != links[:-1]) | (places[1:] != places[:-1]))))
-    times = np.diff(np.append(new, len(links))).astype(np.uint32)
-    links, places = links[new], places[new].astype(np.uint32)
+    both = np.sort(links << PLACE | places.astype(np.uint64))
+    new = np.flatnonzero(np.concatenate(([True], both[1:] != both[:-1])))
+    times = np.diff(np.append(new, len(both))).astype(np.uint32)
+    links, places = both[new] >> PLACE, (both[new] & ((np.uint64(1) << PLACE) - np.uint64(1))).astype(np.uint32)
     begins = np.flatnonzero(np.concatenate(([True], links[1:] != links[:-1])))
     holders = np.diff(np.append(begins, len(links))).astype(np.uint32)
     pairs = links[begins]
@@ -220,8 +269,9 @@ def _align_batches(batches: Iterator[pa.RecordBatch], byte_level: str, pieces: b
                           **{name: pa.array(numbers[:, k]) for k, name in enumerate(("n_a", "n_b", "n_groups", "n_links"))})
             held.append((links, places[owner]))
             place, size = place + n, size + len(links)
-            if size >= run_links:
-                yield _runs(run, *map(np.concatenate, zip(*held, strict=True)), parts)
+            if size >= run_links or place >> 21:
+                if size:
+                    yield _runs(run, *map(np.concatenate, zip(*held, strict=True)), parts)
                 run, place, held, size = run + 1, 0, [], 0
     if size:
         yield _runs(run, *map(np.concatenate, zip(*held, strict=True)), parts)
