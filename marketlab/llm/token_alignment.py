@@ -49,7 +49,7 @@ RUN_LINKS = 4_000_000
 PLACE = np.uint64(22)
 
 # Any white space but ASCII's.
-OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
+OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 STORED = ("run long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
           "part int, pairs binary, documents binary")
