@@ -10,7 +10,7 @@ the shuffle stays proportional to the number of groups.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlab.functions.steps import day_bounds, day_of_step, hour_of_cycle
@@ -136,3 +136,35 @@ def approx_senders_by_day(txn: DataFrame, rsd: float = 0.01) -> DataFrame:
 def distinct_amount_profiles(txn: DataFrame) -> DataFrame:
     """Distinct (type, amount, is_fraud) combinations, nulls included."""
     return txn.select("type", "amount", "is_fraud").distinct()
+
+
+def one_per_transaction(txn: DataFrame) -> DataFrame:
+    """One record of each transaction; re-sent records are whole copies."""
+    return txn.dropDuplicates(["txn_id"])
+
+
+def transfers_cashed_out(txn: DataFrame, window: int = 24) -> DataFrame:
+    """Transfers whose recipient takes cash out within ``window`` steps.
+
+    Cash-outs in the transfer's own step count, as the order within a step is unknown.
+    Both sides are first summed up per account and step, so that a window over an
+    account has a row for each step and not for each transaction, however busy it is.
+    No transfer is paired with single cash-outs.
+    """
+    records = one_per_transaction(txn)
+    sent = records.where((F.col("type") == "TRANSFER") & F.col("name_dest").isNotNull())
+    cash = records.where(F.col("type") == "CASH_OUT").groupBy(F.col("name_orig").alias("account"), "step").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"), F.first("step").alias("cash_step"))
+    asked = sent.groupBy(F.col("name_dest").alias("account"), "step").agg(
+        F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("double").alias("amount"),
+        F.lit(None).cast("int").alias("cash_step"))
+    later = Window.partitionBy("account").orderBy("step").rangeBetween(0, window)
+    # One row per account and step, so that a transfer finds a single one.
+    steps = cash.unionByName(asked).groupBy("account", "step").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.min("cash_step").alias("cash_step"))
+    followed = steps.select(
+        "account", "step", F.sum("n").over(later).alias("cash_outs"), F.sum("amount").over(later).alias("cashed_out"),
+        F.min("cash_step").over(later).alias("first_step")).where("cash_outs > 0")
+    return sent.select("txn_id", F.col("name_dest").alias("account"), "step", F.col("amount").alias("received"), "is_fraud") \
+        .join(followed, ["account", "step"]) \
+        .select("txn_id", "account", "received", "cash_outs", "cashed_out", "first_step", "is_fraud")

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from marketlab.plans import movie_service as M
 from marketlab.plans.rating_preparation import SCAN_CTES, trimmed
 from marketlab.session import new_output_dir
+from marketlab.sources.delimited import export_part_files, numbered_lines
 from marketlab.sources.messages import message_log_glob, read_message_stream
 from marketlab.streaming import ratings_stream as S
 
@@ -40,12 +42,15 @@ def decode_rating_messages_job(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "user_id", "rating", "movie_id", F.col("offset").alias("seq"))
 
 
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
 def _aggregate(spark: SparkSession, aggregated: DataFrame, job: str, keys: list[str]) -> DataFrame:
     out = new_output_dir(spark, job)
-    q = S.run_aggregate(aggregated, f"{out}/result", f"{out}/checkpoint")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    _finish(S.run_aggregate(aggregated, f"{out}/result", f"{out}/checkpoint", keys))
     return S.read_latest(spark, f"{out}/result", keys)
 
 
@@ -59,6 +64,21 @@ def streaming_movie_rating_counts_job(spark: SparkSession, folder: str) -> DataF
                       "streaming_movie_rating_counts", ["movie_id"])
 
 
+def current_movie_ratings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's current rating of every movie, kept up to date from the message log."""
+    out = new_output_dir(spark, "current_movie_ratings")
+    _finish(S.keep_current_ratings(log_stream(spark, folder), f"{out}/table", f"{out}/checkpoint"))
+    return S.current_ratings(spark, f"{out}/table").read() \
+        .select("user_id", "movie_id", "rating", "partition", "offset")
+
+
+def rating_part_files_export_job(spark: SparkSession, folder: str, rows: int = S.BATCH_ROWS) -> DataFrame:
+    """The received ratings as numbered text files, read back line by line."""
+    out = f"{new_output_dir(spark, 'rating_part_files_export')}/parts"
+    export_part_files(M.message_ratings(spark, folder), out, ("partition", "offset"), rows_per_part=rows)
+    return numbered_lines(spark, out)
+
+
 def stream_to_model_family(spark: SparkSession, folder: str, catalog: DataFrame | None = None
                            ) -> M.MovieFamily:
     """Land what the stream holds, then fit the three prefix models on the landed rows."""
@@ -99,6 +119,16 @@ STREAMING_MOVIE_RATING_COUNTS_SQL = _DECODED + """
 SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating FROM ok GROUP BY movie_id
 """
 
+CURRENT_MOVIE_RATINGS_SQL = _DECODED + """
+SELECT user_id, movie_id, rating, partition, "offset" FROM ok
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY partition DESC, "offset" DESC) = 1
+"""
+
+RATING_PART_FILES_EXPORT_SQL = _DECODED + """
+, i AS (SELECT *, row_number() OVER (ORDER BY partition, "offset") - 1 AS i FROM ok)
+SELECT CAST(i // 500000 AS INTEGER) AS part, i % 500000 AS line_no, user_id, rating, movie_id FROM i
+"""
+
 STREAM_TO_MODEL_FAMILY_SQL = _DECODED + """
 , ix AS (SELECT *, row_number() OVER (ORDER BY partition, "offset") - 1 AS i,
                 count(*) OVER () AS n FROM ok)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from marketlab.functions.steps import hour_of_cycle
 from marketlab.operators import profiling, transfers
 from marketlab.session import new_output_dir
-from marketlab.sources.delimited import read_transfers_csv
+from marketlab.sources.csv_records import read_transfer_records
+from marketlab.sources.delimited import keep_rejects
 from marketlab.sources.tables import read_table
 
 # Parameters of the ten standard ledger questions.
@@ -94,6 +95,11 @@ def transfer_null_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.null_counts(ledger(spark, folder))
 
 
+def transfers_cashed_out_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers whose recipient takes cash out within a day."""
+    return transfers.transfers_cashed_out(ledger(spark, folder))
+
+
 def question_report(txn: DataFrame) -> DataFrame:
     """All ten answers of the ledger report as (question, label, value) rows.
 
@@ -178,10 +184,11 @@ def transfer_question_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def transfer_question_report_from_csv(spark: SparkSession, paths: str | list[str],
                                       report_path: str, rejects_path: str) -> DataFrame:
-    """The report end to end from a CSV export: load, answer, write report and rejects."""
-    loaded = read_transfers_csv(spark, paths)
-    loaded.rejects.write.mode("overwrite").parquet(rejects_path)
-    question_report(loaded.rows).write.mode("overwrite").parquet(report_path)
+    """The report end to end from a CSV export: load, answer, write report and rejects.
+
+    The files can order and quote their columns differently; broken records change no answer.
+    """
+    question_report(keep_rejects(read_transfer_records(spark, paths), rejects_path)).write.mode("overwrite").parquet(report_path)
     return spark.read.parquet(report_path)
 
 
@@ -300,3 +307,12 @@ UNION ALL
 SELECT DISTINCT 10, name_orig, new_balance_orig FROM money_transfers
 WHERE new_balance_orig > 100000
 """
+
+TRANSFERS_CASHED_OUT_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) * FROM money_transfers)
+SELECT a.txn_id, a.name_dest AS account, a.amount AS received, count(*) AS cash_outs,
+       sum(b.amount) AS cashed_out, min(b.step) AS first_step, a.is_fraud
+FROM t a JOIN t b ON b.type = 'CASH_OUT' AND b.name_orig = a.name_dest
+                 AND b.step BETWEEN a.step AND a.step + 24
+WHERE a.type = 'TRANSFER' GROUP BY ALL
+"""

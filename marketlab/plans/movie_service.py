@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlab.operators import recommend as rec
 from marketlab.operators.sequence import bucket_size_for, dense_index
+from marketlab.operators.similar_items import similar_items
 from marketlab.operators.sinks import export_json_lines
 from marketlab.session import new_output_dir
 from marketlab.sources.catalog import parse_movie_titles
@@ -198,6 +199,11 @@ def recommendation_json_export_job(spark: SparkSession, folder: str) -> DataFram
                              new_output_dir(spark, "recommendation_json_export"))
 
 
+def similar_movies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies that the same users rate most alike, for every movie."""
+    return similar_items(message_ratings(spark, folder), "user_id", "movie_id", "rating", TOP_K)
+
+
 MOVIE_CATALOG_PARSE_SQL = r"""
 WITH t AS (SELECT regexp_replace(line, '[ \t\r\n]+$', '') AS l FROM movie_titles),
 p AS (SELECT l, strpos(l, ',') AS c1 FROM t),
@@ -246,3 +252,16 @@ FROM ix
 DECODED_RATINGS_SQL = "WITH " + DECODE_CTES + """
 SELECT partition, "offset", user_id, rating, movie_id, "offset" AS seq FROM ok
 """
+
+SIMILAR_MOVIES_SQL = "WITH " + DECODE_CTES + """
+, r AS (SELECT user_id, movie_id, avg(rating) AS v FROM ok GROUP BY ALL),
+q AS (SELECT movie_id, sum(v * v) AS sq FROM r GROUP BY movie_id),
+p AS (SELECT a.movie_id AS a, b.movie_id AS b, sum(a.v * b.v) AS dot, count(*) AS common
+      FROM r a JOIN r b ON a.user_id = b.user_id AND a.movie_id != b.movie_id GROUP BY ALL),
+cosine AS (SELECT a, b, dot / sqrt(x.sq * y.sq) AS similarity, common
+      FROM p JOIN q x ON x.movie_id = a JOIN q y ON y.movie_id = b WHERE x.sq > 0 AND y.sq > 0)
+SELECT a AS movie_id, CAST(row_number() OVER w AS INTEGER) AS rank, b AS similar_id, similarity,
+       common AS common_users
+FROM cosine WINDOW w AS (PARTITION BY a ORDER BY round(similarity, 9) DESC, b)
+QUALIFY row_number() OVER w <= 10
+"""

@@ -14,13 +14,14 @@ import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlab.functions.parsing import parse_int, parse_long, parse_number, strip_line_end
 from marketlab.functions.rows import evaluate_once
 from marketlab.operators.sequence import dense_index
+from marketlab.sources.files import file_names, remove, rename
 from marketlab.sources.tables import MONEY_TRANSFERS
 
 # Column names of the ledger's CSV export, in file order, and the table column
@@ -49,7 +50,14 @@ class LoadResult:
     rejects: DataFrame
 
 
-def _typed(text: Column, data_type: T.DataType) -> Column:
+def keep_rejects(loaded: LoadResult, path: str) -> DataFrame:
+    """Write the rejects to ``path``, which must be new, and return the rows."""
+    loaded.rejects.write.parquet(path)
+    return loaded.rows
+
+
+def typed_field(text: Column, data_type: T.DataType) -> Column:
+    """The text as ``data_type``, or null if it isn't one."""
     if isinstance(data_type, T.IntegerType):
         return parse_int(text)
     if isinstance(data_type, T.LongType):
@@ -101,7 +109,7 @@ def read_delimited(spark: SparkSession, paths: str | list[str], schema: T.Struct
     parsed, failed = [], []
     for i, field in enumerate(schema.fields):
         text = F.get(F.col("_fields"), i)
-        value = F.when(text != "", _typed(text, field.dataType))
+        value = F.when(text != "", typed_field(text, field.dataType))
         parsed.append(value.alias(field.name))
         failed.append((text != "") & value.isNull())
     good = F.coalesce(F.size("_fields") == len(schema.fields), F.lit(False)) \
@@ -219,3 +227,37 @@ def write_part_files(rows: DataFrame, folder: str, order: tuple[str, str],
                     F.concat_ws(",", *columns).alias("line")) \
         .repartitionByRange("file", "_row").sortWithinPartitions("file", "_row") \
         .select("file", "line").write.partitionBy("file").text(folder)
+
+
+def export_part_files(rows: DataFrame, folder: str, order: tuple[str, str],
+                      columns: tuple[str, ...] = ("user_id", "rating", "movie_id"),
+                      rows_per_part: int = 500_000) -> None:
+    """Write rows as one text file per part: ``data_part_0.txt``, ``data_part_1.txt``, ...
+
+    ``order`` names a group column and a number that together order the rows.  Every file
+    but the last has exactly ``rows_per_part`` lines.  The folder then holds these files
+    only: Spark's writer replaces what was there before, also when there are fewer parts.
+    """
+    spark = rows.sparkSession
+    parts = -(-rows.count() // rows_per_part)
+    numbered = dense_index(rows, *order, out="_row")
+    numbered.select("_row", F.concat_ws(",", *columns).alias("line")) \
+        .repartitionById(max(parts, 1), F.expr(f"int(_row div {rows_per_part})")).sortWithinPartitions("_row") \
+        .select("line").write.mode("overwrite") \
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(folder)
+    for name in file_names(spark, folder):
+        number = re.match(r"part-(\d+)-", name)
+        if number and parts:
+            rename(spark, f"{folder}/{name}", f"{folder}/data_part_{int(number[1])}.txt")
+        elif number:
+            remove(spark, f"{folder}/{name}")           # the writer's empty file
+
+
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The part files' ratings with ``part`` and ``line_no``, the line's place in its file from 0.
+
+    A part is numbered by one task, so its lines must fit there, as those of the export do.
+    """
+    rows = read_part_files(spark, folder).rows.withColumn("_row", F.monotonically_increasing_id())
+    place = Window.partitionBy("part").orderBy("block_start", "_row")
+    return rows.select("part", (F.row_number().over(place) - 1).cast("bigint").alias("line_no"), *RATING_LINE.fieldNames())

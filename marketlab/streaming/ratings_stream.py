@@ -12,8 +12,9 @@ gives the same columns and every transform below applies unchanged.
   exactly-once through its checkpoint, so a stopped job resumes after the
   last landed message without loss or duplicates.
 * Running aggregates (messages per batch, count and mean per movie) keep their
-  state in the checkpoint and write the rows each trigger changed; the current
-  table is the latest row per key.
+  state in the checkpoint and write the rows each trigger changed into a table
+  with one row per key (``marketlab.streaming.keyed_table``).
+* Current ratings: the same kind of table keeps the last rating of every (user, movie).
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlab.sources.messages import encode_rating_message, with_decoded
+from marketlab.streaming.keyed_table import KeyedTable
 
 BATCH_ROWS = 500_000
 
@@ -84,37 +86,48 @@ def read_landed_rejects(spark: SparkSession, path: str) -> DataFrame:
         "partition", "batch", "offset", "value")
 
 
-def _publish_updates(result_path: str):
+def _keep(table: KeyedTable, rows: DataFrame, checkpoint_dir: str, available_now: bool, mode: str,
+          numbered: bool) -> StreamingQuery:
     def write(batch: DataFrame, epoch_id: int) -> None:
-        # One folder per trigger; a replayed trigger overwrites its own folder.
-        batch.write.mode("overwrite").parquet(f"{result_path}/epoch={epoch_id}")
-    return write
+        table.update(batch.withColumn("epoch", F.lit(epoch_id)) if numbered else batch, epoch_id)
 
+    w = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    return w.start()
 
-def run_aggregate(aggregated: DataFrame, result_path: str, checkpoint_dir: str,
+
+def run_aggregate(aggregated: DataFrame, result_path: str, checkpoint_dir: str, keys: list[str],
                   available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregate, writing each trigger's changed rows under ``result_path``.
-
-    The query runs in update mode: a trigger writes only the keys whose value
-    changed, into ``epoch=<trigger id>``, so the cost of a trigger follows the
-    new data, not the size of the state.  Rewriting a trigger's folder is
-    idempotent, so a trigger replayed after a failure leaves the same files;
-    the aggregation state itself lives in the checkpoint.  Read the current
-    table with :func:`read_latest`.
+    """Run a streaming aggregate and keep its current rows as a table in ``result_path``.
+
+    The query runs in update mode: a trigger writes only the ``keys`` whose value
+    changed, so its cost follows the new data, not the size of the state.  The
+    aggregation state itself lives in the checkpoint.  Read the current table
+    with :func:`read_latest`, also while the query runs.
     """
-    w = (aggregated.writeStream.outputMode("update")
-         .option("checkpointLocation", checkpoint_dir)
-         .foreachBatch(_publish_updates(result_path)))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start()
+    table = KeyedTable(aggregated.sparkSession, result_path, keys, ["epoch"])
+    return _keep(table, aggregated, checkpoint_dir, available_now, "update", numbered=True)
 
 
 def read_latest(spark: SparkSession, result_path: str, keys: list[str]) -> DataFrame:
     """The current value of every key: its row from the latest trigger that changed it."""
-    updates = spark.read.parquet(result_path)
-    values = [c for c in updates.columns if c not in keys and c != "epoch"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
-    return latest.select(*keys, "_v.*")
+    return KeyedTable(spark, result_path, keys, ["epoch"]).read().drop("epoch")
+
+
+def current_ratings(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of every user's current rating of every movie in ``path``.
+
+    The rating at the highest (partition, offset) counts, whatever its timestamp and in
+    whatever order messages arrive.
+    """
+    return KeyedTable(spark, path, ["user_id", "movie_id"], ["partition", "offset"])
+
+
+def keep_current_ratings(messages: DataFrame, path: str, checkpoint_dir: str, available_now: bool = True) -> StreamingQuery:
+    """Update the table of :func:`current_ratings` from the message log."""
+    ratings = with_decoded(messages).where(F.col("_rating").isNotNull()) \
+        .select("_rating.user_id", "_rating.movie_id", "_rating.rating", "partition", "offset")
+    return _keep(current_ratings(messages.sparkSession, path), ratings, checkpoint_dir, available_now, "append", numbered=False)
 
 
 def batch_progress(messages: DataFrame, rows: int = BATCH_ROWS) -> DataFrame:

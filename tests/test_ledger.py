@@ -109,3 +109,20 @@ def test_approx_senders_within_tolerance(spark, sf001):
 def test_report_of_empty_ledger(spark):
     got = sorted((r.question, r.value) for r in ledger.question_report(txn(spark, [])).collect())
     assert got == [(3, None), (4, None), (5, 0.0)]
+
+
+@pytest.mark.parametrize("name", ["odd", "sf001"])
+def test_cashed_out_transfers_match_sql(spark, request, name):
+    folder = request.getfixturevalue(name)
+    assert_same(ledger.transfers_cashed_out_job(spark, folder), folder, ledger.TRANSFERS_CASHED_OUT_SQL)
+
+
+def test_cashed_out_window_ends_and_busy_account(spark):
+    rows = [{"txn_id": 1, "type": "TRANSFER", "name_orig": "a", "name_dest": "x", "step": 10, "amount": 7.0, "is_fraud": 1},
+            {"txn_id": 2, "type": "TRANSFER", "name_orig": "a", "name_dest": "x", "step": 9, "amount": None, "is_fraud": 0},
+            {"txn_id": 3, "type": "TRANSFER", "name_orig": "a", "name_dest": None, "step": 9, "amount": 1.0, "is_fraud": 0},
+            {"txn_id": 4, "type": "TRANSFER", "name_orig": "a", "name_dest": "y", "step": 10, "amount": 1.0, "is_fraud": 0},
+            {"txn_id": 5, "type": "CASH_OUT", "name_orig": "y", "step": 35, "amount": 1.0, "is_fraud": 0}]
+    rows += [{"txn_id": 100 + i, "type": "CASH_OUT", "name_orig": "x", "step": 34, "amount": None, "is_fraud": 0} for i in range(50)]
+    found = T.transfers_cashed_out(txn(spark, rows + rows[:1])).collect()
+    assert [tuple(r) for r in found] == [(1, "x", 7.0, 50, None, 34, 1)]

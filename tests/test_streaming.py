@@ -46,9 +46,9 @@ def test_running_aggregates_equal_batch_after_restart(spark, tmp_path):
     src = str(tmp_path / "log")
     write_messages(src, "a.parquet", list(range(0, 20)))
     result, ck = str(tmp_path / "result"), str(tmp_path / "ck")
-    S.run_aggregate(S.movie_rating_counts(read_message_stream(spark, src)), result, ck).awaitTermination()
+    S.run_aggregate(S.movie_rating_counts(read_message_stream(spark, src)), result, ck, ["movie_id"]).awaitTermination()
     write_messages(src, "b.parquet", list(range(20, 40)))
-    S.run_aggregate(S.movie_rating_counts(read_message_stream(spark, src)), result, ck).awaitTermination()
+    S.run_aggregate(S.movie_rating_counts(read_message_stream(spark, src)), result, ck, ["movie_id"]).awaitTermination()
     latest = S.read_latest(spark, result, ["movie_id"])
     got = {r.movie_id: (r.ratings, round(r.mean_rating, 9)) for r in latest.collect()}
     good = [o for o in range(1, 40) if o != 13]
@@ -64,7 +64,7 @@ def test_batch_progress_counts_every_message(spark, tmp_path):
     write_messages(src, "a.parquet", list(range(0, 23)))
     result = str(tmp_path / "result")
     S.run_aggregate(S.batch_progress(read_message_stream(spark, src), rows=10), result,
-                    str(tmp_path / "ck")).awaitTermination()
+                    str(tmp_path / "ck"), ["partition", "batch"]).awaitTermination()
     got = sorted((r.batch, r.messages)
                  for r in S.read_latest(spark, result, ["partition", "batch"]).collect())
     assert got == [(0, 10), (1, 10), (2, 3)]
