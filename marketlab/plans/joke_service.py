@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.operators import recommend as rec
+from marketlab.operators import tuning
 from marketlab.session import new_output_dir
 from marketlab.sources.tables import read_table
 
@@ -170,6 +171,19 @@ def joke_top10_users_for_all_jokes_job(spark: SparkSession, folder: str) -> Data
     return rec.top_users(model, JOKES, TOP_K)
 
 
+def joke_recommender_tuning(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Compare settings by cross-validation; the best one's model on all rows goes to ``out_dir/model``."""
+    stored = rows.select(*JOKES.__dict__.values()).checkpoint()
+    results = tuning.cross_validate(stored, JOKES, SETTINGS)
+    if not stored.isEmpty():
+        tuning.fit_best(results, stored, JOKES, SETTINGS).save(f"{out_dir}/model")
+    return results
+
+
+def joke_recommender_tuning_job(spark: SparkSession, folder: str) -> DataFrame:
+    return joke_recommender_tuning(training_rows(spark, folder), new_output_dir(spark, "joke_recommender_tuning"))
+
+
 COMPLETE_JOKE_RATINGS_SQL = """
 SELECT user_id, joke_id, rating FROM joke_ratings
 WHERE user_id IS NOT NULL AND joke_id IS NOT NULL AND rating IS NOT NULL

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlab.operators import recommend as rec
+from marketlab.operators import tuning
 from marketlab.operators.sequence import bucket_size_for, dense_index
 from marketlab.operators.similar_items import similar_items
 from marketlab.operators.sinks import export_json_lines
@@ -204,6 +205,43 @@ def similar_movies_job(spark: SparkSession, folder: str) -> DataFrame:
     return similar_items(message_ratings(spark, folder), "user_id", "movie_id", "rating", TOP_K)
 
 
+HELD_OUT_SHARE = 5
+
+
+def slice_evaluation(messages: DataFrame) -> DataFrame:
+    """Errors of the three slice models on the same held-out ratings, next to the mean's.
+
+    A fifth of the (user, movie) pairs is held out with all their ratings.  The models
+    predict those whose user and movie the smallest slice knows, so that their errors differ
+    by the size of the slices only.  Errors are null if there is nothing to predict.
+    """
+    spark = messages.sparkSession
+    held_out = tuning.fold_of(["user_id", "movie_id"], HELD_OUT_SHARE, SETTINGS.seed) == 0
+    dealt = messages.withColumn("held_out", held_out).checkpoint()
+    sliced = with_first_slice(dealt.where("not held_out"), "partition", "offset") \
+        .select("user_id", "rating", "movie_id", "first_slice").checkpoint()
+    test = dealt.where("held_out").select("user_id", "rating", "movie_id")
+    test_rows = test.count()
+    scored = tuning.known_rows(test, sliced.where("first_slice = 0"), MOVIES).checkpoint()
+    results = []
+    for s in SLICES:
+        train = sliced.where(F.col("first_slice") <= s)
+        rows, mean = train.agg(F.count(F.lit(1)), F.avg("rating")).first()
+        n = scored.count()
+        errors = None, None
+        if n:
+            _, squares = tuning.squared_errors(rec.fit(train, MOVIES, SETTINGS), scored, MOVIES)
+            off = scored.agg(F.sum((F.col("rating") - mean) * (F.col("rating") - mean))).first()[0]
+            errors = (squares / n) ** 0.5, (off / n) ** 0.5
+        results.append((s, rows, test_rows, n, *errors))
+    return spark.createDataFrame(results, "slice int, train_rows bigint, test_rows bigint, scored_rows bigint, "
+                                          "rmse double, mean_rmse double")
+
+
+def movie_slice_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return slice_evaluation(message_ratings(spark, folder))
+
+
 MOVIE_CATALOG_PARSE_SQL = r"""
 WITH t AS (SELECT regexp_replace(line, '[ \t\r\n]+$', '') AS l FROM movie_titles),
 p AS (SELECT l, strpos(l, ',') AS c1 FROM t),
