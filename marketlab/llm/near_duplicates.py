@@ -47,7 +47,7 @@ class Search(NamedTuple):
     ``orders`` is how often the sets are sorted, and ``furthest`` how far apart two are
     compared; with None a region is compared as a whole.  Similarity is estimated from
     ``hashes`` hashes, and a candidate has an estimate of ``least`` or more.  Two times
-    out of three an estimate is within 0.055 of a similarity of 0.75 with 64 hashes, and
+    out of three an estimate is within 0.06 of a similarity of 0.75 with 64 hashes, and
     within 0.04 with 128.
     """
     orders: int
@@ -80,18 +80,33 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
 
+def _regions(signatures: np.ndarray, orders: int) -> np.ndarray:
+    """The region of each set in every order."""
+    regions = np.tile(np.arange(orders, dtype=np.uint64), (len(signatures), 1))
+    for k in range(SHARED):
+        regions = mix(regions + signatures[:, (SHARED * np.arange(orders) + k) % HASHES])
+    return regions
+
+
 def _order_batches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
-    """One row for each set and order, with its region and the hashes to sort by as big-endian bytes."""
+    """One row for each set and order, with its region and the hashes to sort by as big-endian bytes.
+
+    ``short`` has the last four bits of each hash, which are enough for an estimate.  A
+    column ``regions`` is filled with the regions of all orders.
+    """
     for batch in batches:
         n = len(batch)
         table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(n, HASHES)
-        short = pa.array([r.tobytes() for r in table[:, :search.hashes].astype(np.uint8)], pa.binary())
+        low = table[:, :search.hashes].astype(np.uint8) & 15
+        short = pa.array([r.tobytes() for r in low[:, ::2] | low[:, 1::2] << 4], pa.binary())
         others = [c for c in batch.schema.names if c != "signature"]
+        regions = _regions(table, search.orders)
+        if "regions" in others:
+            known = [r.tobytes() for r in regions.astype(np.uint32)]
+            batch = batch.set_column(batch.schema.names.index("regions"), "regions", pa.array(known, pa.binary()))
         for order in range(search.orders):
             columns = [(SHARED * order + k) % HASHES for k in range(PREFIX)]
-            region = np.full(n, order, np.uint64)
-            for k in columns[:SHARED]:
-                region = mix(region + table[:, k])
+            region = regions[:, order]
             # The sets of a region share the first hashes, so only the others sort them.
             keys = [r.tobytes() for r in table[:, columns[SHARED:]].astype(">u4")]
             yield pa.RecordBatch.from_arrays(
@@ -120,6 +135,7 @@ def _look_alikes(batches: Iterator[pa.RecordBatch], search: Search, percent: int
         component = np.concatenate((component, batch.column("component").to_numpy()))
         cell, side, size = (rows.column(c).to_numpy() for c in ("cell", "side", "n_shingles"))
         short = np.frombuffer(b"".join(rows.column("short").to_pylist()), np.uint8).reshape(n, -1)
+        short = np.concatenate((short & 15, short >> 4), axis=1)
         for distance in range(1, n):
             right = np.arange(max(distance, done), n)
             right = right[cell[right] == cell[right - distance]]
@@ -133,7 +149,8 @@ def _look_alikes(batches: Iterator[pa.RecordBatch], search: Search, percent: int
             possible = (component[right] != component[left]) & ((side[right] != side[left]) | (side[right] < 0)) & (
                 100 * np.minimum(size[right], size[left]) >= percent * np.maximum(size[right], size[left]))
             left, right = left[possible], right[possible]
-            alike = (short[right] == short[left]).mean(axis=1) >= search.least
+            # One in 16 different hashes ends in the same four bits.
+            alike = (short[right] == short[left]).mean(axis=1) * 16 - 1 >= 15 * search.least
             if alike.any():
                 yield rows, component, left[alike], right[alike]
         # Keep what later rows can still be compared with.
@@ -165,10 +182,10 @@ def _link_batches(batches: Iterator[pa.RecordBatch], search: Search, percent: in
     """
     for rows, component, left, right in _look_alikes(batches, search, percent):
         ids, sets, order = rows.column("id"), rows.column("shingles"), rows.column("order").to_numpy()
-        hashes = rows.column("hashes")
-        x, y = (np.frombuffer(b"".join(hashes.take(pa.array(k)).to_pylist()), np.uint32).reshape(-1, HASHES)
-                [:, :SHARED * search.orders].reshape(len(k), search.orders, SHARED) for k in (left, right))
-        first = (x == y).all(axis=2).argmax(axis=1) == order[left]
+        regions = rows.column("regions")
+        x, y = (np.frombuffer(b"".join(regions.take(pa.array(k)).to_pylist()), np.uint32).reshape(len(k), search.orders)
+                for k in (left, right))
+        first = (x == y).argmax(axis=1) == order[left]
         left, right = left[first], right[first]
         links = []
         for i, j in zip(left.tolist(), right.tolist(), strict=True):
@@ -290,7 +307,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_column: str = "doc_id
             .select("id", F.coalesce("component", "id").alias("component"), "n_shingles", "signature")
         _searched(regions, CROWDED, percent, _open_batches, "id long").write.parquet(f"{folder}/open")
         unsettled = regions.join(spark.read.parquet(f"{folder}/open"), "id").join(sets, "id")
-        more = _searched(unsettled.withColumn("hashes", F.col("signature")), CROWDED, percent, _link_batches, "a long, b long")
+        more = _searched(unsettled.withColumn("regions", F.lit(b"")), CROWDED, percent, _link_batches, "a long, b long")
         found = connected_components(more.union(found.select("node", "component")))
 
     groups = classes.select(*same_set, "id").join(found.withColumnRenamed("node", "id"), "id", "left") \
