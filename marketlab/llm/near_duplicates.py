@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlab.llm.components import connected_components
-from marketlab.llm.shingles import HASHES, shingle_sets, signatures
+from marketlab.llm.shingles import shingle_sets, signatures
 from marketlab.llm.words import document_groups, limit_batches, mix
 from marketlab.session import new_output_dir
 
@@ -59,10 +59,26 @@ class Search(NamedTuple):
 NEAR = Search(orders=21, furthest=3, hashes=64, least=0.55)
 # As many orders as before, so that every region found crowded is gone through.
 CROWDED = Search(orders=NEAR.orders, furthest=None, hashes=128, least=0.60)
+# Hashes that orders use in full; of the others the last four bits are enough.
+WHOLE_HASHES = SHARED * (NEAR.orders - 1) + PREFIX
 # Ids up to this number are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 
+def _pack(signatures: np.ndarray) -> list[bytes]:
+    low = signatures[:, WHOLE_HASHES:].astype(np.uint8) & 15
+    rows = np.concatenate((np.ascontiguousarray(signatures[:, :WHOLE_HASHES]).view(np.uint8), low[:, ::2] | low[:, 1::2] << 4), axis=1)
+    return [r.tobytes() for r in rows]
+
+
+def _unpack(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that are known in full, and the last four bits of all."""
+    table = np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1)
+    whole = np.ascontiguousarray(table[:, :4 * WHOLE_HASHES]).view(np.uint32)
+    rest = table[:, 4 * WHOLE_HASHES:]
+    return whole, np.concatenate((whole.astype(np.uint8) & 15, rest & 15, rest >> 4), axis=1)
+
+
 def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, group in document_groups(batch.column(1)):
@@ -76,7 +92,7 @@ def _signature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(start, len(group)), pa.array(sizes.astype(np.int64)),
                  pa.array(digests[0].view(np.int64)), pa.array(digests[1].view(np.int64)),
-                 pa.array([r.tobytes() for r in rows], pa.binary())],
+                 pa.array(_pack(rows), pa.binary())],
                 ["doc_id", "n_shingles", "set_a", "set_b", "signature"])
 
 
@@ -84,7 +100,7 @@ def _regions(signatures: np.ndarray, orders: int) -> np.ndarray:
     """The region of each set in every order."""
     regions = np.tile(np.arange(orders, dtype=np.uint64), (len(signatures), 1))
     for k in range(SHARED):
-        regions = mix(regions + signatures[:, (SHARED * np.arange(orders) + k) % HASHES])
+        regions = mix(regions + signatures[:, SHARED * np.arange(orders) + k])
     return regions
 
 
@@ -96,8 +112,10 @@ def _order_batches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterato
     """
     for batch in batches:
         n = len(batch)
-        table = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(n, HASHES)
-        low = table[:, :search.hashes].astype(np.uint8) & 15
+        if not n:
+            continue
+        table, low = _unpack(batch.column("signature").to_pylist())
+        low = low[:, :search.hashes]
         short = pa.array([r.tobytes() for r in low[:, ::2] | low[:, 1::2] << 4], pa.binary())
         others = [c for c in batch.schema.names if c != "signature"]
         regions = _regions(table, search.orders)
@@ -105,7 +123,7 @@ def _order_batches(batches: Iterator[pa.RecordBatch], search: Search) -> Iterato
             known = [r.tobytes() for r in regions.astype(np.uint32)]
             batch = batch.set_column(batch.schema.names.index("regions"), "regions", pa.array(known, pa.binary()))
         for order in range(search.orders):
-            columns = [(SHARED * order + k) % HASHES for k in range(PREFIX)]
+            columns = [SHARED * order + k for k in range(PREFIX)]
             region = regions[:, order]
             # The sets of a region share the first hashes, so only the others sort them.
             keys = [r.tobytes() for r in table[:, columns[SHARED:]].astype(">u4")]
