@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from marketlab.functions.steps import day_bounds, day_of_step, hour_of_cycle
+from marketlab.operators.components import connected_components
 
 
 def transactions_by_type(txn: DataFrame) -> DataFrame:
@@ -168,3 +170,55 @@ def transfers_cashed_out(txn: DataFrame, window: int = 24) -> DataFrame:
     return sent.select("txn_id", F.col("name_dest").alias("account"), "step", F.col("amount").alias("received"), "is_fraud") \
         .join(followed, ["account", "step"]) \
         .select("txn_id", "account", "received", "cash_outs", "cashed_out", "first_step", "is_fraud")
+
+
+def linked_account_groups(txn: DataFrame) -> DataFrame:
+    """Accounts that transfers connect, directly or through others, whatever the direction.
+
+    A group is named by its lowest account name.  ``transfers`` and ``frauds`` count each
+    transaction of the group once.  An account that only sends to itself is a group of one.
+    """
+    links = one_per_transaction(txn.where((F.col("type") == "TRANSFER") & F.col("name_dest").isNotNull())) \
+        .select("name_orig", "name_dest", "is_fraud").checkpoint()
+    linked = connected_components(links, "name_orig", "name_dest") \
+        .select(F.col("node").alias("account"), F.col("component").alias("group_id"))
+    alone = links.where("name_orig = name_dest").select(F.col("name_orig").alias("account")).distinct() \
+        .join(linked, "account", "left_anti").withColumn("group_id", F.col("account"))
+    members = linked.unionByName(alone).checkpoint()
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("accounts"))
+    activity = links.withColumnRenamed("name_orig", "account").join(members, "account").groupBy("group_id").agg(
+        F.count(F.lit(1)).alias("transfers"), F.count_if(F.col("is_fraud") == 1).alias("frauds"))
+    return members.join(sizes.join(activity, "group_id"), "group_id") \
+        .select("account", "group_id", "accounts", "transfers", "frauds")
+
+
+def transfer_history_features(txn: DataFrame, window: int = 24) -> DataFrame:
+    """What the sender and the recipient of each transaction did before it.
+
+    Only earlier steps count, as the order within a step is unknown; recent ones are at most
+    ``window`` steps back.  Accounts are first summed up per step, so that a window over an
+    account has a row for each step and not for each transaction, however busy it is.
+    """
+    records = one_per_transaction(txn).select("txn_id", "step", "amount", "name_orig", "name_dest").checkpoint()
+
+    def per_step(account: str) -> DataFrame:
+        return records.where(F.col(account).isNotNull()).groupBy(account, "step").agg(
+            F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
+
+    def recent(account: str) -> WindowSpec:
+        return Window.partitionBy(account).orderBy("step").rangeBetween(-window, -1)
+
+    senders = per_step("name_orig").select(
+        "name_orig", "step", F.sum("n").over(recent("name_orig")).alias("sent"),
+        F.sum("total").over(recent("name_orig")).alias("sent_amount"),
+        (F.col("step") - F.lag("step").over(Window.partitionBy("name_orig").orderBy("step"))).alias("steps_since_sent"))
+    recipients = per_step("name_dest").select(
+        "name_dest", "step", F.sum("n").over(recent("name_dest")).alias("received"))
+    pairs = records.where("name_dest is not null").groupBy("name_orig", "name_dest") \
+        .agg(F.min("step").alias("first_step"))
+    known = F.col("name_dest").isNotNull()
+    return records.join(senders, ["name_orig", "step"], "left").join(recipients, ["name_dest", "step"], "left") \
+        .join(pairs, ["name_orig", "name_dest"], "left").select(
+            "txn_id", F.coalesce("sent", F.lit(0)).alias("sent"), F.coalesce("sent_amount", F.lit(0.0)).alias("sent_amount"),
+            "steps_since_sent", F.when(known, F.coalesce("received", F.lit(0))).alias("received"),
+            F.when(known, F.col("first_step") < F.col("step")).alias("known_recipient"))

@@ -74,6 +74,16 @@ def fraud_share_by_type_job(spark: SparkSession, folder: str) -> DataFrame:
     return transfers.fraud_share_by_type(ledger(spark, folder))
 
 
+def linked_account_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rings of accounts that send each other money, with their fraud labels."""
+    return transfers.linked_account_groups(ledger(spark, folder))
+
+
+def transfer_history_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Inputs of fraud models and alert rules: what both accounts did in the day before."""
+    return transfers.transfer_history_features(ledger(spark, folder))
+
+
 def fraud_by_hour_of_cycle_job(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud labels per position in the 24-step cycle: when in the day fraud happens."""
     return transfers.fraud_by_hour_of_cycle(ledger(spark, folder))
@@ -316,3 +326,16 @@ FROM t a JOIN t b ON b.type = 'CASH_OUT' AND b.name_orig = a.name_dest
                  AND b.step BETWEEN a.step AND a.step + 24
 WHERE a.type = 'TRANSFER' GROUP BY ALL
 """
+
+TRANSFER_HISTORY_FEATURES_SQL = """
+WITH t AS (SELECT DISTINCT ON (txn_id) * FROM money_transfers),
+s AS (SELECT a.txn_id, count(b.txn_id) FILTER (WHERE b.step >= a.step - 24) AS sent,
+             coalesce(sum(b.amount) FILTER (WHERE b.step >= a.step - 24), 0) AS sent_amount,
+             a.step - max(b.step) AS steps_since_sent, coalesce(bool_or(b.name_dest = a.name_dest), false) AS known
+      FROM t a LEFT JOIN t b ON b.name_orig = a.name_orig AND b.step < a.step GROUP BY a.txn_id, a.step),
+r AS (SELECT a.txn_id, count(b.txn_id) AS received
+      FROM t a LEFT JOIN t b ON b.name_dest = a.name_dest AND b.step < a.step AND b.step >= a.step - 24 GROUP BY 1)
+SELECT txn_id, sent, sent_amount, steps_since_sent, CASE WHEN name_dest IS NOT NULL THEN received END,
+       CASE WHEN name_dest IS NOT NULL THEN known END
+FROM t JOIN s USING (txn_id) JOIN r USING (txn_id)
+"""

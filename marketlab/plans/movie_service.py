@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlab.operators import recommend as rec
 from marketlab.operators import tuning
+from marketlab.operators.fold_in import newcomer_vectors, order_of_arrival, predict_newcomers
 from marketlab.operators.sequence import bucket_size_for, dense_index
 from marketlab.operators.similar_items import similar_items
 from marketlab.operators.sinks import export_json_lines
@@ -242,6 +243,37 @@ def movie_slice_evaluation_job(spark: SparkSession, folder: str) -> DataFrame:
     return slice_evaluation(message_ratings(spark, folder))
 
 
+NEWCOMER_SHARE = 5
+
+
+def newcomer_predictions(messages: DataFrame) -> DataFrame:
+    """Later ratings of users whom the model doesn't know, predicted from their first ones.
+
+    A fifth of the users are newcomers.  The model is fitted once, on all others.  Of a
+    newcomer's ratings of movies that it knows, the first half (the larger one) is given
+    and the rest is predicted.
+    """
+    newcomer = tuning.fold_of(["user_id"], NEWCOMER_SHARE, SETTINGS.seed) == 0
+    dealt = messages.select("partition", "offset", "user_id", "movie_id", "rating") \
+        .withColumn("newcomer", newcomer).checkpoint()
+    known = dealt.where("not newcomer")
+    if known.isEmpty():
+        return dealt.limit(0).select("partition", "offset", "user_id", "movie_id", "rating",
+                                     F.lit(0).cast("long").alias("given"), F.lit(0.0).alias("prediction"))
+    model = rec.fit(known, MOVIES, SETTINGS)
+    theirs = dealt.where("newcomer").drop("newcomer") \
+        .join(model.itemFactors.select(F.col("id").alias("movie_id")), "movie_id", "left_semi")
+    placed = order_of_arrival(theirs, "user_id", "partition", "offset") \
+        .withColumn("given", F.expr("n - n div 2")).checkpoint()
+    vectors = newcomer_vectors(model, placed.where("nth <= given"), known, MOVIES)
+    return predict_newcomers(model, placed.where("nth > given"), vectors, MOVIES) \
+        .select("partition", "offset", "user_id", "movie_id", "rating", "given", "prediction")
+
+
+def movie_newcomer_predictions_job(spark: SparkSession, folder: str) -> DataFrame:
+    return newcomer_predictions(message_ratings(spark, folder))
+
+
 MOVIE_CATALOG_PARSE_SQL = r"""
 WITH t AS (SELECT regexp_replace(line, '[ \t\r\n]+$', '') AS l FROM movie_titles),
 p AS (SELECT l, strpos(l, ',') AS c1 FROM t),
