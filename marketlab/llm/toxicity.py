@@ -3,8 +3,8 @@
 Terms are words and their beginnings.  A term alone can be harmless, such as an
 insult that is quoted or a group that is named, so the model also learns a short
 vector for every term and adds the products of the vectors of all pairs of terms in
-the text.  Only terms that occur clearly more often under one label take part, so
-long texts do not drown the few terms that matter.
+the text.  Only terms that tell something about the label take part, by themselves or
+together with another term, so long texts do not drown the few terms that matter.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from marketlab.llm.words import Words, document_groups, hash_spans, mix
 BITS = 20
 PREFIXES = (4, 5)
 FACTORS = 4
+# Frequent terms of which all pairs are looked at, and pairs that are chosen, at most.
+PAIRED, PAIRS = 2048, 100
 
 
 def terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -63,12 +65,41 @@ def _margins(n: int, rows: np.ndarray, columns: np.ndarray, bias: float, w: np.n
     return bias + linear + ((sums ** 2).sum(axis=1) - squares) / 2, sums
 
 
+def _telling_pairs(texts: pa.Array, labels: np.ndarray, seen: np.ndarray, min_excess: float) -> np.ndarray:
+    """Terms of pairs that have one label more often than either of their terms explains."""
+    total = seen.sum(axis=0)
+    common = np.flatnonzero((total >= 8) & (total <= 0.7 * len(labels)))
+    common = common[np.argsort(-total[common], kind="stable")[:PAIRED]]
+    number = np.full(1 << BITS, -1, np.int32)
+    number[common] = np.arange(len(common))
+    together = np.zeros((2, len(common), len(common)), np.float32)
+    rows, columns = _active(texts, number)
+    for start in range(0, len(labels), 1024):
+        first, last = np.searchsorted(rows, (start, start + 1024))
+        present = np.zeros((min(1024, len(labels) - start), len(common)), np.float32)
+        present[rows[first:last] - start, columns[first:last]] = 1
+        for k in (0, 1):
+            of_label = present[labels[start:start + 1024] == k]
+            together[k] += of_label.T @ of_label
+    share = (seen[:, common] / total[common]).astype(np.float32)
+    both = together.sum(axis=0)
+    excess = np.zeros_like(both)
+    for k in (0, 1):
+        explained = np.maximum(share[k][:, None], share[k])
+        spread = np.sqrt(both * explained * (1 - explained)) + 1
+        excess = np.maximum(excess, (together[k] - both * explained - 2) / spread)
+    a, b = np.nonzero(np.triu(excess > min_excess, 1))
+    strongest = np.argsort(-excess[a, b], kind="stable")[:PAIRS]
+    return common[np.union1d(a[strongest], b[strongest])]
+
+
 def train(texts: pa.Array, labels: np.ndarray, epochs: int = 120, rate: float = 0.1,
-          l2: float = 3e-4, min_excess: float = 3.5) -> bytes:
+          l2: float = 3e-4, min_excess: float = 3.5, min_pair_excess: float = 12) -> bytes:
     """Choose the terms, then fit bias, weights and vectors by adaptive gradient steps.
 
     A term is chosen if it is in more texts of label 1 than chance explains: by two
-    texts and ``min_excess`` standard deviations.
+    texts and ``min_excess`` standard deviations.  So are both terms of a pair that has one
+    label by ``min_pair_excess`` standard deviations more often than its terms have it.
     """
     seen = np.zeros((2, 1 << BITS))
     for start, group in document_groups(texts):
@@ -79,6 +110,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 120, rate: float =
             seen[k] += np.bincount(pairs[label == k] & (1 << BITS) - 1, minlength=1 << BITS)
     expected = seen.sum(axis=0) * (labels == 1).mean() if len(labels) else seen[1]
     chosen = np.flatnonzero(seen[1] > expected + min_excess * np.sqrt(expected) + 2)
+    chosen = np.union1d(chosen, _telling_pairs(texts, labels, seen, min_pair_excess))
     number = np.full(1 << BITS, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
     rows, columns = _active(texts, number)

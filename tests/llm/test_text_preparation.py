@@ -1,6 +1,7 @@
 """Text preparation on small made-up documents, compared with plain versions of each job."""
 
 import hashlib
+import io
 import os
 import re
 import textwrap
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from marketlab.llm import fingerprints, licenses, near_duplicates, packing, piece_codec, \
     quality_classifier, quality_rules, token_counts, toxicity, training_order
-from marketlab.llm.components import connected_components
 from marketlab.llm.labelled import auc, labelled_sample
+from marketlab.operators.components import connected_components
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -256,6 +257,25 @@ def test_models_separate_held_out_texts():
         assert ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_toxicity_learns_terms_that_only_matter_together():
+    """Made-up texts: an insult or a group alone is harmless as often as not, and both together are toxic."""
+    random = np.random.default_rng(4)
+    texts, labels = [], []
+    for _ in range(3000):
+        insult, group = random.integers(0, 2, 2)
+        words = [f"plain{random.integers(0, 300)}" for _ in range(30)] + ["scoundrel"] * insult + ["villagers"] * group
+        texts.append(" ".join(random.permutation(words)))
+        labels.append(int(insult == group))
+    texts, labels = pa.array(texts), np.array(labels)
+    model = toxicity.train(texts.slice(0, 2000), labels[:2000])
+    assert auc(toxicity.score_texts(texts.slice(2000), model), labels[2000:]) > 0.95
+    with np.load(io.BytesIO(model)) as parts:
+        linear = dict(parts) | {"v": np.zeros_like(parts["v"])}
+    without_pairs = io.BytesIO()
+    np.savez(without_pairs, **linear)
+    assert auc(toxicity.score_texts(texts.slice(2000), without_pairs.getvalue()), labels[2000:]) < 0.9
+
+
 def test_training_order_is_a_permutation_and_shards_hold_the_ids(spark, docs, empty):
     for size in (1, 2, 3, 100, 1025):
         slots = training_order.permute(np.arange(size), size, 9)
