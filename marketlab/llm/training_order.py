@@ -27,6 +27,8 @@ from marketlab.session import new_output_dir
 ROUNDS = 6
 # Level at which sequences are compressed until they are in their shard.
 COMPRESSION = 6
+# Largest token id that a record holds; a model with larger ones is refused.
+ID_LIMIT = (1 << 16) - 1
 # Records end in a line feed, because Spark's text writer puts one after each.
 RECORD_END = b"\n"
 
@@ -68,6 +70,8 @@ def _sequence_batches(batches: Iterator[pa.RecordBatch], model: bytes,
 
     def add(tokens: np.ndarray) -> None:
         nonlocal count
+        if tokens.max(initial=0) > ID_LIMIT:
+            raise ValueError(f"token id {tokens.max()} does not fit into 16 bits")
         padded = np.zeros(length, "<u2")
         padded[:len(tokens)] = tokens
         rows.append((part, count, len(tokens), list(dict.fromkeys(owners)),
