@@ -21,6 +21,8 @@ GROUPS, GROUP_CELLS = 3, 10
 # Digests for which a table of these cells is expected to be readable.
 TABLE_DIGESTS = 15
 PEEL_ROUNDS = 8
+# Parts of the ids with about as many rows each.
+SECTIONS = 128
 
 
 def passage_digests(text: Column) -> Column:
@@ -55,7 +57,7 @@ def subtract(left: Column, right: Column) -> Column:
 
 
 def recovered(table: Column) -> Column:
-    """The number of digests in a table, or null if some can't be told apart."""
+    """The digests in a table, or null if some can't be told apart."""
     def peel(state: Column, _: Column) -> Column:
         alone = F.array_distinct(F.filter(state["cells"], lambda x: (x != 0) & (
             x.bitwiseAND(F.lit((1 << 24) - 1)) == _check_bits(x))))
@@ -64,9 +66,9 @@ def recovered(table: Column) -> Column:
         cells = F.aggregate(placed, state["cells"], lambda cells, p: F.transform(
             cells, lambda x, i: F.when((i == p["at0"]) | (i == p["at1"]) | (i == p["at2"]),
                                        x.bitwiseXOR(p["digest"])).otherwise(x)))
-        return F.struct(cells.alias("cells"), (state["found"] + F.size(alone)).alias("found"))
+        return F.struct(cells.alias("cells"), F.concat(state["found"], alone).alias("found"))
 
-    start = F.struct(table.alias("cells"), F.lit(0).alias("found"))
+    start = F.struct(table.alias("cells"), F.array().cast("array<long>").alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(PEEL_ROUNDS)), start, peel, lambda end: F.when(
         ~F.exists(end["cells"], lambda x: x != 0), end["found"]))
 
@@ -79,7 +81,7 @@ def fingerprint(digests: Column) -> Column:
 
 def differing_passages(pairs: DataFrame, key: str = "pair", left: str = "left",
                        right: str = "right") -> DataFrame:
-    """For each pair of digest lists the number of digests that only one of them has.
+    """For each pair of digest lists the digests that only one of them has, as ``differing``.
 
     ``key`` must identify a row.  Each pair is first compared by tables of fixed size.
     Pairs whose difference does not come out are dealt over tables by their number of
@@ -88,11 +90,11 @@ def differing_passages(pairs: DataFrame, key: str = "pair", left: str = "left",
     spark = pairs.sparkSession
     folder = new_output_dir(spark, "fingerprints")
     first = pairs.select(key, left, right, recovered(
-        subtract(table_of(F.col(left)), table_of(F.col(right)))).alias("n_differing"))
+        subtract(table_of(F.col(left)), table_of(F.col(right)))).alias("differing"))
     first.write.parquet(f"{folder}/0")
     tried = spark.read.parquet(f"{folder}/0")
-    done = tried.where("n_differing is not null").select(key, "n_differing")
-    failed = tried.where("n_differing is null")
+    done = tried.where("differing is not null").select(key, "differing")
+    failed = tried.where("differing is null")
     size, attempt = 1, 0
     while not failed.isEmpty():
         attempt += 1
@@ -101,13 +103,13 @@ def differing_passages(pairs: DataFrame, key: str = "pair", left: str = "left",
         dealt = failed.select(key, tables.alias("tables"), F.explode(F.concat(left, right)).alias("digest")) \
             .groupBy(key, F.pmod(F.xxhash64("digest", F.lit(attempt)), "tables").alias("table")) \
             .agg(F.collect_list("digest").alias("digests"))
-        dealt.select(key, recovered(table_of(F.col("digests"))).alias("n")) \
-            .groupBy(key).agg(F.when(F.count("n") == F.count("*"), F.sum("n")).cast("int").alias("n_differing")) \
+        dealt.select(key, recovered(table_of(F.col("digests"))).alias("found")) \
+            .groupBy(key).agg(F.when(F.count("found") == F.count("*"), F.flatten(F.collect_list("found"))).alias("differing")) \
             .write.parquet(f"{folder}/{attempt}")
         tried = spark.read.parquet(f"{folder}/{attempt}")
-        done = done.union(tried.where("n_differing is not null").select(key, "n_differing"))
+        done = done.union(tried.where("differing is not null").select(key, "differing"))
         failed = failed.select(key, left, right).join(
-            tried.where("n_differing is null").select(key), key, "left_semi")
+            tried.where("differing is null").select(key), key, "left_semi")
         size *= 2
     return done
 
@@ -143,6 +145,30 @@ def _edits(text: str, next_text: str) -> list[Column]:
     return [F.sha2(edited, 256).alias("edited_sha256"), passage_digests(edited).alias("edited")]
 
 
+def _id_ranges(docs: DataFrame, bucket_rows: int) -> Column:
+    """The number of the range of ids that a row belongs to, ascending with the id.
+
+    Quantiles cut the ids into sections with about as many rows each, and a section is cut
+    into ranges of equal width.  So a few distant ids widen the ranges of one section only.
+    """
+    shares = [i / SECTIONS for i in range(1, SECTIONS)]
+    n, least, most, cuts = docs.agg(F.count("doc_id"), F.min("doc_id"), F.max("doc_id"),
+                                    F.percentile_approx("doc_id", shares, 100 * SECTIONS)).first()
+    if n == 0:
+        return F.lit(-(1 << 63))
+    starts = sorted({least, *cuts} - {most}) or [least]
+    sections, number = [], 0
+    for low, high in zip(starts, [*starts[1:], most], strict=True):
+        width = max(1.0, (high - low) * bucket_rows * SECTIONS / n)
+        sections.append(F.struct(F.lit(low).cast("long").alias("low"), F.lit(width).alias("width"), F.lit(number).cast("long").alias("number")))
+        number += int((high - low) / width) + 2
+    # The last section that starts at or before the id; a row has only one.
+    own = F.slice(F.filter(F.array(*sections), lambda s: s["low"] <= F.col("doc_id")), -1, 1)
+    away = F.col("doc_id").cast("double")
+    return F.coalesce(F.get(F.transform(own, lambda s: s["number"] + F.floor((away - s["low"]) / s["width"])), F.lit(0)),
+                      F.lit(-(1 << 63)))
+
+
 def _beside_next(docs: DataFrame, folder: str, bucket_rows: int) -> DataFrame:
     """Every document's digests, those of its edited text, and the next document's.
 
@@ -150,11 +176,7 @@ def _beside_next(docs: DataFrame, folder: str, bucket_rows: int) -> DataFrame:
     gives each document the next one; the last of a range meets the first of the next
     range in a join of only these rows.  Texts are shuffled once.
     """
-    stats = docs.agg(F.count("*").alias("n"), F.min("doc_id").alias("low"),
-                     F.max("doc_id").alias("high")).first()
-    span = (stats["high"] or 0) - (stats["low"] or 0)
-    width = min(max(1, span * bucket_rows // max(1, stats["n"])), 1 << 62)
-    bucket = F.coalesce(F.expr(f"doc_id div {width}L"), F.lit(-(1 << 63)))
+    bucket = _id_ranges(docs, bucket_rows)
     ordered = Window.partitionBy("bucket").orderBy("doc_id", "text")
     docs.withColumns({"bucket": bucket, "digests": passage_digests(F.col("text"))}) \
         .withColumns({"next_text": F.lead("text").over(ordered),
@@ -201,8 +223,8 @@ def fingerprint_edits(docs: DataFrame, bucket_rows: int = 256, id_column: str =
                          .alias("kind", "right")) \
         .select((F.col("row") * 2 + F.col("kind")).alias("pair"), F.col("digests").alias("left"), "right")
     differing = differing_passages(pairs).groupBy(F.expr("pair div 2").alias("row")).agg(
-        F.max(F.when(F.col("pair") % 2 == 0, F.col("n_differing"))).alias("from_edited"),
-        F.max(F.when(F.col("pair") % 2 == 1, F.col("n_differing"))).alias("from_next"))
+        F.max(F.when(F.col("pair") % 2 == 0, F.size("differing"))).alias("from_edited"),
+        F.max(F.when(F.col("pair") % 2 == 1, F.size("differing"))).alias("from_next"))
 
     def likeness(differing: str, other: str) -> Column:
         both = F.size("digests") + F.size(other)
