@@ -29,6 +29,12 @@ def clean_catalog(jokes: DataFrame) -> DataFrame:
     return jokes.na.drop()
 
 
+def rating_history(ratings: DataFrame, jokes: DataFrame, users: DataFrame) -> DataFrame:
+    """Every complete rating by the requested users, with joke text; needs no model."""
+    return rec.history(rec.complete_rows(ratings, JOKES), users, clean_catalog(jokes), JOKES) \
+        .select("user_id", "joke_id", "rating", "joke_text")
+
+
 @dataclass
 class JokeService:
     ratings: DataFrame
@@ -76,8 +82,7 @@ class JokeService:
 
     def history(self, users: DataFrame) -> DataFrame:
         """Route 'history': every rating by the requested users, with joke text."""
-        return (rec.history(self.ratings, users, self.catalog, JOKES)
-                .select("user_id", "joke_id", "rating", "joke_text"))
+        return rating_history(self.ratings, self.catalog, users)
 
     def top_unrated(self, users: DataFrame, k: int = TOP_K) -> DataFrame:
         return rec.top_unrated(self.model, self.ratings, users, JOKES, k)
