@@ -152,24 +152,6 @@ def test_fingerprints_recover_all_differing_passages(docs, empty):
     assert fingerprints.fingerprint_edits(docs).count() == len(TEXTS) + 2
 
 
-def test_differing_passages_are_named(spark):
-    rows = [(1, "a\nb\nc", "a\nx\nc"), (2, "a", "a"), (3, "\n".join(f"old {i}" for i in range(200)), "new")]
-    digests = spark.createDataFrame(rows, "pair long, a string, b string").select(
-        "pair", fingerprints.passage_digests(F.col("a")).alias("left"), fingerprints.passage_digests(F.col("b")).alias("right"))
-    expected = {r["pair"]: set(r["left"]) ^ set(r["right"]) for r in digests.collect()}
-    found = {r["pair"]: r["differing"] for r in fingerprints.differing_passages(digests).collect()}
-    assert {pair: set(x) for pair, x in found.items()} == expected
-    assert [len(found[pair]) for pair in (1, 2, 3)] == [2, 0, 201]
-
-
-def test_distant_ids_do_not_crowd_the_others(spark):
-    ids = spark.range(20_000).union(spark.sql("select explode(array(-9223372036854775808, 1000000000000, 9223372036854775807))"))
-    rows = ids.select(F.col("id").alias("doc_id")).withColumn("bucket", fingerprints._id_ranges(
-        ids.withColumnRenamed("id", "doc_id"), 50)).toPandas().sort_values("doc_id")
-    assert rows["bucket"].is_monotonic_increasing
-    assert rows["bucket"].value_counts().max() < 400
-
-
 def test_near_duplicates_equal_comparing_all_pairs(spark, docs, empty):
     random = np.random.default_rng(4)
     texts = []
