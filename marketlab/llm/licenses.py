@@ -1,24 +1,22 @@
-"""License notices in texts: exact phrases, and blocks that contain a known notice.
-
-A block is a line of text.  A notice is found in it if the block has at least a set
-share of the notice's distinct words.  This is a set-similarity join: words are ordered
-by how many blocks have them, rarest first, so a block that contains enough of a notice
-must share one of the notice's first few words.  Only such pairs are joined, and a pair
-is dropped early where the block is too small, or where too few words can still follow
-the first shared one.  Words outside all notices never count and are left out at once.
-
-A notice can also be wrapped over several lines.  So it is found as well if as many
-consecutive words as it has, across line ends, have that share of its distinct words.
-These are looked for only in passages with one of a notice's longest words, of which any
-match must have at least one.
+"""License notices in texts: exact phrases, and passages that contain a known notice.
+
+A notice is found where as many consecutive words as it has hold at least a set share of
+its distinct words, wherever lines end.  Texts are cut into overlapping passages, so that
+each such stretch of words lies within one.  Passages and notices then meet in a
+set-similarity join: words are ordered by how many passages have them, rarest first, so
+a passage that contains enough of a notice must share one of the notice's first few
+words.  Only such pairs are joined, once each, at the first word they share, and a pair
+is dropped early where too few words can still follow it.  Passages that lack the longest
+words of all notices can't match and are left out at once.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlab.session import new_output_dir
@@ -79,9 +77,13 @@ def _phrase_places(flat: Column, n_words: Column, phrase: str) -> Column:
         last.cast("long").alias("last")))
 
 
+def _texts(values: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, values)).cast("array<string>")
+
+
 def _passages(flat: Column, telling: list[str], longest: int) -> Column:
     """Passages with a telling word; any ``longest`` consecutive words are in one passage."""
-    tells = F.array(*map(F.lit, telling))
+    tells = _texts(telling)
     # The words are an element of an array, so that they are split once and not for each passage.
     return F.transform(F.array(F.split(F.trim(flat), " ")), lambda words: F.when(
         F.arrays_overlap(words, tells), F.filter(F.transform(
@@ -90,56 +92,63 @@ def _passages(flat: Column, telling: list[str], longest: int) -> Column:
             lambda passage: F.arrays_overlap(passage, tells))))[0]
 
 
-def _scan(docs: DataFrame, phrases: dict[str, str], vocabulary: list[str], least: int,
-          telling: list[str], longest: int, id_column: str, text_column: str) -> DataFrame:
-    """One pass over the texts: phrase columns, each block's words that notices have, and
-    passages of texts with several lines."""
+def _scan(docs: DataFrame, phrases: dict[str, str], telling: list[str], longest: int,
+          id_column: str, text_column: str) -> DataFrame:
+    """One pass over the texts: phrase columns, and the passages that may hold a notice."""
     text = _lowered(F.coalesce(F.col(text_column), F.lit("")))
     read = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"))
-    flat = read.select("doc_id", "text", F.regexp_replace(
+    flat = read.select("doc_id", F.regexp_replace(
         F.concat(F.lit(" "), "text", F.lit(" ")), NOT_WORD, " ").alias("flat"))
     flat = flat.withColumn("n_words", (_spaces(F.col("flat")) - 1).cast("long"))
-    places = F.array(*[_phrase_places(F.col("flat"), F.col("n_words"), p) for p in phrases])
-    labels = F.array(*map(F.lit, phrases.values()))
-    known = F.array(*map(F.lit, vocabulary))
-    blocks = F.filter(F.transform(F.split("text", "\n"), lambda block: F.array_intersect(
-        F.split(block, NOT_WORD), known)), lambda words: F.size(words) >= least)
-    passages = F.when(F.contains("text", F.lit("\n")), _passages(F.col("flat"), telling, longest))
-    return flat.select("doc_id", "n_words", places.alias("places"), blocks.alias("blocks"),
-                       passages.alias("passages")).select(
+    places = F.array(*[_phrase_places(F.col("flat"), F.col("n_words"), p) for p in phrases]) \
+        .cast("array<struct<n: long, first: long, last: long>>")
+    return flat.select("doc_id", "n_words", places.alias("places"),
+                       _passages(F.col("flat"), telling, longest).alias("passages")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", "n_words",
         F.aggregate("places", F.lit(0).cast("long"),
                     lambda n, p: n + F.coalesce(p["n"], F.lit(0))).alias("n_base"),
         F.array_min(F.transform("places", lambda p: p["first"])).alias("first_word"),
         F.array_max(F.transform("places", lambda p: p["last"])).alias("last_word"),
         F.array_sort(F.array_distinct(F.filter(F.zip_with(
-            "places", labels, lambda p, label: F.when(p.isNotNull(), label)),
-            lambda label: label.isNotNull()))).alias("base_labels"), "blocks", "passages")
-
-
-def _wrapped(scanned: DataFrame, notices: list[tuple[str, list[str], int, int]]) -> DataFrame:
-    """Notices in as many consecutive words of a passage as they have themselves."""
-    known = scanned.sparkSession.createDataFrame(
-        notices, "label string, notice_words array<string>, length int, needed int")
-    shared = F.array_max(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("passage") - F.col("length") + 1, F.lit(1))),
-        lambda start: F.size(F.array_intersect(F.slice("passage", start, F.col("length")), "notice_words"))))
-    return scanned.select("row", F.explode("passages").alias("passage")) \
-        .join(F.broadcast(known), F.size(F.array_intersect("passage", "notice_words")) >= F.col("needed")) \
-        .select("row", "label", "needed", shared.alias("shared"), F.size("notice_words").alias("size"))
+            "places", _texts(phrases.values()), lambda p, label: F.when(p.isNotNull(), label)),
+            lambda label: label.isNotNull()))).alias("base_labels"), "passages")
 
 
-def _notice_table(spark: SparkSession, notices: list[tuple[str, list[str]]],
-                  frequency: dict[str, int], threshold: float) -> DataFrame:
+def _first_words(notices: list[tuple[str, str]], order: dict[str, int], threshold: float) -> list[tuple]:
     """The first words of each notice in global order, with what the filters need."""
     rows = []
-    for number, (label, words) in enumerate(notices):
-        ordered = sorted(words, key=lambda w: (frequency.get(w, 0), w))
+    for label, text in notices:
+        words = sorted(_words(text), key=order.__getitem__)
         needed = _required(len(words), threshold)
-        rows += [(word, number, label, ordered, needed, at)
-                 for at, word in enumerate(ordered[:len(words) - needed + 1])]
-    return spark.createDataFrame(rows, "word string, notice int, label string, "
-                                       "notice_words array<string>, needed int, notice_at int")
+        rows += [(word, label, words, words[:at], len(_all_words(text)), needed)
+                 for at, word in enumerate(words[:len(words) - needed + 1])]
+    return rows
+
+
+def _found_notices(passages: DataFrame, notices: list[tuple[str, str]], threshold: float) -> DataFrame:
+    """Each row's labels and largest share of a notice, from its ``passage`` arrays."""
+    vocabulary = sorted({w for _, text in notices for w in _words(text)})
+    # One count for each word of the notices.
+    frequency = {r["word"]: r["count"] for r in passages.select(
+        F.explode(F.array_intersect("passage", _texts(vocabulary))).alias("word")).groupBy("word").count().collect()}
+    vocabulary.sort(key=lambda w: (frequency.get(w, 0), w))
+    rows = _first_words(notices, {w: i for i, w in enumerate(vocabulary)}, threshold)
+    firsts = passages.sparkSession.createDataFrame(
+        rows, "word string, label string, notice_words array<string>, earlier array<string>, length int, needed int")
+    shared = F.array_max(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("passage") - F.col("length") + 1, F.lit(1))),
+        lambda start: F.size(F.array_intersect(F.slice("passage", start, F.col("length")), "notice_words"))))
+    # An intersection keeps the order of its first array, here the global one.
+    return passages.select("row", "passage", F.array_intersect(_texts(vocabulary), "passage").alias("known"),
+                           F.explode(F.array_intersect("passage", _texts(sorted({r[0] for r in rows})))).alias("word")) \
+        .join(F.broadcast(firsts), "word") \
+        .where(F.size("known") - F.array_position("known", F.col("word")) + 1 >= F.col("needed")) \
+        .where(~F.arrays_overlap("known", "earlier")) \
+        .where(F.size(F.array_intersect("known", "notice_words")) >= F.col("needed")) \
+        .select("row", "label", "needed", shared.alias("shared"), F.size("notice_words").alias("size")) \
+        .where("shared >= needed") \
+        .groupBy("row").agg(F.collect_set("label").alias("found"),
+                            F.max(F.col("shared") / F.col("size")).alias("share"))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
@@ -150,47 +159,27 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None,
     ``n_words``; ``n_base``, the places where the words of one of ``phrases`` stand in
     a row; ``first_word`` and ``last_word``, the smallest and largest word number at
     which these start, from 0, null without any; ``base_labels``, the labels of these
-    phrases.  ``labels`` adds the labels of all ``notices`` of which some line, or as many
-    consecutive words as the notice has, has at least ``threshold`` of the distinct words,
-    and ``score`` is the largest such share, 1 with a phrase and 0 with nothing found.  Labels are distinct, sorted and joined by
-    commas.  A null text counts as an empty one.  Other input columns are not read.
+    phrases.  ``labels`` adds the labels of all ``notices`` of which as many consecutive
+    words as the notice has, wherever lines end, hold at least ``threshold`` of the
+    distinct words, and ``score`` is the largest such share, 1 with a phrase and 0 with
+    nothing found.  Labels are distinct, sorted and joined by commas.  ``phrases`` and
+    ``notices`` can be empty.  A null text counts as an empty one, a text of any length
+    is read whole, and an empty table gives no rows.  Other input columns are not read.
     """
-    spark = docs.sparkSession
     phrases = PHRASES if phrases is None else phrases
     notices = [(label, text) for label, text in (NOTICES if notices is None else notices) if _words(text)]
-    known = [(label, _words(text)) for label, text in notices]
-    wrapped = [(label, words := _words(text), len(_all_words(text)), _required(len(words), threshold))
-               for label, text in notices]
-    telling = sorted({w for _, words, _, needed in wrapped
-                      for w in sorted(words, key=lambda w: (-len(w), w))[:len(words) - needed + 1]})
-    longest = max(length for _, _, length, _ in wrapped)
-    vocabulary = sorted({w for _, words in known for w in words})
-    least = min(_required(len(words), threshold) for _, words in known)
-    folder = new_output_dir(spark, "licenses")
-    _scan(docs, phrases, vocabulary, least, telling, longest, id_column, text_column).write.parquet(folder)
-    scanned = spark.read.parquet(folder)
-    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "words"))
-    # One count for each word of the notices.
-    frequency = {r["word"]: r["count"] for r in
-                 blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
-    order = F.create_map(*[x for i, w in enumerate(
-        sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))) for x in (F.lit(w), F.lit(i))])
-    firsts = _notice_table(spark, known, frequency, threshold)
-    in_notice = F.size(F.array_intersect("words", "notice_words"))
-    # Words of the block from the shared one on, in global order.
-    following = F.size(F.filter("words", lambda w: order[w] >= order[F.col("word")]))
-    matches = blocks.select("row", "words", F.explode("words").alias("word")) \
-        .join(F.broadcast(firsts), "word") \
-        .where((F.size("words") >= F.col("needed"))
-               & (F.size("notice_words") - F.col("notice_at") >= F.col("needed") - F.col("notice_at"))) \
-        .where(F.col("notice_at") + following >= F.col("needed")) \
-        .select("row", "label", "needed", in_notice.alias("shared"),
-                F.size("notice_words").alias("size")) \
-        .union(_wrapped(scanned, wrapped)).where("shared >= needed") \
-        .groupBy("row").agg(F.collect_set("label").alias("found"),
-                            F.max(F.col("shared") / F.col("size")).alias("share"))
+    telling = set()
+    for _, text in notices:
+        words = sorted(_words(text), key=lambda w: (-len(w), w))
+        # Without all of these, too few of the notice's words are left.
+        telling.update(words[:len(words) - _required(len(words), threshold) + 1])
+    longest = max((len(_all_words(text)) for _, text in notices), default=1)
+    folder = new_output_dir(docs.sparkSession, "licenses")
+    _scan(docs, phrases, sorted(telling), longest, id_column, text_column).write.parquet(folder)
+    scanned = docs.sparkSession.read.parquet(folder)
+    matches = _found_notices(scanned.select("row", F.explode("passages").alias("passage")), notices, threshold)
     has_phrase = F.size("base_labels") > 0
-    return scanned.drop("blocks", "passages").join(matches, "row", "left").select(
+    return scanned.drop("passages").join(matches, "row", "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word",
         F.array_join("base_labels", ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union("base_labels", F.coalesce(

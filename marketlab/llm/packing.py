@@ -4,8 +4,10 @@ Documents are cut only where they exceed the sequence length.  The pieces are
 packed in rounds: each task packs its own share best-fit, largest first; full and
 nearly full sequences are done, and the others go on as items of the next round,
 where fewer tasks pack them together.  A task never gets more than a set number of
-items, and the rounds end when one task has packed what was left, or when a round
-no longer saves anything.
+items.  Two sequences can only become one if one of them is at most half full, and a
+task leaves at most one of these.  So where no fewer tasks could hold all open
+sequences, only the half-empty ones go on, with as many of the roomiest others.  The
+rounds end when no two sequences fit together.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -164,8 +167,25 @@ def _pack_batches(batches: Iterator[pa.RecordBatch], capacity: int,
     offsets = np.concatenate(([0], np.cumsum(sizes)))[np.append(firsts, len(bins))]
     filled = np.bincount(bins, fills).astype(np.int64)
     pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), members.flatten())
+    numbers = (TaskContext.get().partitionId() << 33) + np.arange(len(filled))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(filled), pa.array(filled >= capacity - slack), pieces], ["fill", "done", "pieces"])
+        [pa.array(numbers), pa.array(filled), pa.array(filled >= capacity - slack), pieces],
+        ["number", "fill", "done", "pieces"])
+
+
+def _roomiest(packed: DataFrame, fills: dict[int, int], n: int) -> Column:
+    """Whether a sequence is one of the ``n`` with the most free tokens.
+
+    ``fills`` has the number of sequences of each fill.
+    """
+    before = 0
+    for fill in sorted(fills):
+        if before + fills[fill] >= n:
+            break
+        before += fills[fill]
+    last = packed.where(F.col("fill") == fill).select("number").orderBy("number") \
+        .limit(n - before).agg(F.max("number")).first()[0]
+    return (F.col("fill") < fill) | ((F.col("fill") == fill) & (F.col("number") <= last))
 
 
 def pack(pieces: DataFrame, length: int = 2048, slack: int = 0,
@@ -180,26 +200,33 @@ def pack(pieces: DataFrame, length: int = 2048, slack: int = 0,
     spark = pieces.sparkSession
     folder = new_output_dir(spark, "packing")
     fields = [c.split()[0] for c in PIECE_FIELDS.split(", ")]
-    schema = f"fill long, done boolean, pieces array<struct<{PIECE_FIELDS.replace(' ', ': ')
+    schema = f"number long, fill long, done boolean, pieces array<struct<{PIECE_FIELDS.replace(' ', ': ')
                                                              .replace(',:', ',')}>>"
     step = partial(_pack_batches, capacity=length, slack=slack)
     items = pieces.select(F.col("length").alias("fill"), F.lit(False).alias("done"),
                           F.array(F.struct(*fields)).alias("pieces"))
     finished: list[DataFrame] = []
-    tasks = before = None
-    wanted = level = 0
+    tasks, level = None, 0
     while True:
         items.mapInArrow(step, schema).write.parquet(f"{folder}/{level}")
         packed = spark.read.schema(schema).parquet(f"{folder}/{level}")
-        left = packed.where("not done").count()
-        if tasks == 1 or left == 0 or (before is not None and tasks == wanted and left > 0.99 * before):
+        still_open = packed.where("not done")
+        # One count for each fill, so at most ``length`` rows.
+        fills = {r["fill"]: r["n"] for r in still_open.groupBy("fill").agg(F.count("*").alias("n")).collect()}
+        half_empty = sum(n for fill, n in fills.items() if 2 * fill <= length)
+        if tasks == 1 or half_empty == 0:
             finished.append(packed)
             break
         finished.append(packed.where("done"))
-        wanted = max(1, -(-left // items_per_task))
-        tasks = max(wanted, (tasks or packed.rdd.getNumPartitions()) // fan_in)
-        before, level = left, level + 1
-        items = packed.where("not done").repartition(tasks, F.xxhash64("pieces"))
+        left = sum(fills.values())
+        if tasks is not None and left > items_per_task * (tasks - 1):
+            left = min(left, 2 * half_empty)
+            goes_on = _roomiest(still_open, fills, left)
+            finished.append(still_open.where(~goes_on))
+            still_open = still_open.where(goes_on)
+        tasks = max(1, -(-left // items_per_task), (tasks or packed.rdd.getNumPartitions()) // fan_in)
+        level += 1
+        items = still_open.repartition(tasks, F.xxhash64("pieces"))
     sequences = finished[0]
     for more in finished[1:]:
         sequences = sequences.union(more)

@@ -92,6 +92,18 @@ def test_packing_rounds_merge_what_tasks_left_open(spark):
     assert packed.count() == 400 and packed.select("sequence_id").distinct().count() <= 205
 
 
+def test_no_two_packed_sequences_fit_together(spark):
+    # Most pieces are over half a sequence, so that the open sequences never fit into one task.
+    pieces = spark.range(0, 600, 1, 12).select(
+        F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"),
+        F.when(F.col("id") % 50 == 0, 20).otherwise(40 + F.col("id") % 7).cast("long").alias("length"),
+        F.lit(1).cast("long").alias("ids_crc32"))
+    packed = packing.pack(pieces, length=64, items_per_task=20, fan_in=2)
+    fills = sorted(r.fill for r in packed.groupBy("sequence_id").agg(F.sum("length").alias("fill")).collect())
+    assert packed.count() == packed.select("doc_id").distinct().count() == 600
+    assert fills[0] + fills[1] > 64 and fills[-1] <= 64
+
+
 def test_license_places_and_notices(docs, empty):
     found = by_id(licenses.scan_licenses(docs))
     for i, text in enumerate(TEXTS):
@@ -111,10 +123,8 @@ def test_notice_join_equals_comparing_all_pairs(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = by_id(licenses.scan_licenses(docs, phrases=licenses.PHRASES, notices=notices, threshold=0.6))
     for i, text in enumerate(texts):
-        want = {label for label, notice in notices for line in text.split("\n")
-                if len(set(line.split()) & set(notice.split())) >= 0.6 * len(notice.split())}
         said = text.split()
-        want |= {label for label, notice in notices for k in range(len(said)) if len(
+        want = {label for label, notice in notices for k in range(len(said)) if len(
             set(said[k:k + len(notice.split())]) & set(notice.split())) >= 0.6 * len(notice.split())}
         assert found[i].labels == ",".join(sorted(want))
 
@@ -122,12 +132,20 @@ def test_notice_join_equals_comparing_all_pairs(spark):
 def test_notices_wrapped_over_lines_are_found(spark):
     rows = [(i, "Some code.\n" * 30 + "# " + "\n# ".join(textwrap.wrap(notice, width, break_long_words=False)) + "\nmore\n" * 9, label)
             for i, (width, (label, notice)) in enumerate((w, n) for w in (12, 40, 70) for n in licenses.NOTICES)]
-    rows.append((len(rows), "all of it\nwith some rights\nand a table reserved", ""))
+    scattered = "all of it\nwith some rights\nand a table reserved"
+    rows += [(len(rows), scattered, ""), (len(rows) + 1, scattered.replace("\n", " "), "")]
     found = by_id(licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, label string")))
     for i, _, label in rows:
         assert label in found[i].labels.split(",") and found[i].score == (1.0 if label else 0.0)
 
 
+def test_licenses_without_phrases_or_notices(spark, docs):
+    found = by_id(licenses.scan_licenses(docs, phrases={}))
+    assert (found[15].n_base, found[15].first_word, found[15].base_labels, found[15].labels) == (0, None, "", "mit")
+    assert by_id(licenses.scan_licenses(docs, notices=[]))[15].labels == "mit"
+    assert {r.labels for r in licenses.scan_licenses(docs, phrases={}, notices=[]).collect()} == {""}
+
+
 def test_fingerprints_recover_all_differing_passages(docs, empty):
     rows = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     found = by_id(fingerprints.fingerprint_edits(rows, bucket_rows=4))
