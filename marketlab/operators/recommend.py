@@ -3,13 +3,16 @@
 Every function names its user, item and rating columns, so the same code serves
 jokes and movies.  Scores come from the fitted factors only; top-k lists use
 ALS's blocked scoring (``recommendFor*``), which keeps a bounded queue per key
-instead of materialising every (user, item) pair.
+instead of materialising every (user, item) pair.  Lists without rated items score
+in blocks as well, as ALS can't leave items out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,39 +117,56 @@ def top_users(model: ALSModel, cols: Columns, k: int = 10, items: DataFrame | No
     return _flatten(recs, cols.item, cols.user, k)
 
 
+def _best_in_block(users: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The k best items of one block for each user of another, without those the user has rated."""
+    if users.empty or items.empty:
+        return pd.DataFrame({"user": [], "item": [], "score": []})
+    items = items.sort_values("item", ignore_index=True)
+    ids = items["item"].to_numpy()
+    scores = np.stack(users["features"]) @ np.stack(items["features"]).T
+    for row, rated in enumerate(users["rated"]):
+        if rated is not None:
+            scores[row, np.searchsorted(ids, rated)] = -np.inf
+    least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
+    row, column = np.nonzero((scores >= least) & (scores > -np.inf))
+    order = np.lexsort((column, -scores[row, column], row))
+    row, column = row[order], column[order]
+    first = np.arange(len(row)) - np.searchsorted(row, row) < k
+    row, column = row[first], column[first]
+    return pd.DataFrame({"user": users["user"].to_numpy()[row], "item": ids[column], "score": scores[row, column]})
+
+
 def top_unrated(model: ALSModel, ratings: DataFrame, users: DataFrame, cols: Columns,
-                k: int = 10) -> DataFrame:
+                k: int = 10, block_users: int = 2048, block_items: int = 4096) -> DataFrame:
     """The k best items each requested user has not rated in ``ratings``.
 
-    Exact without scoring every pair: a user with h rated items needs at most
-    the top k + h items.  Users are grouped by ceil(log2(h)), so each group asks
-    ALS for k + 2^g items and a heavy rater does not raise the cost for everyone;
-    no group asks for more items than the model has, and groups that would
-    are served together.  Rated items are then removed with an anti join and
-    the lists re-ranked.  Only the group numbers (at most a few dozen) reach
-    the driver.
+    Users and items are dealt into blocks.  A task scores one block of users on one
+    block of items, leaves out what they have rated, and passes on k items a user at
+    most; the best of these over all blocks remain.  So each pair is scored once, and
+    neither a long history nor a large catalog has to fit into one task.  Ties go to
+    the lower item id; users the model does not know give no rows.
     """
-    n_items = model.itemFactors.count()
-    wanted = users.select(cols.user).distinct()
-    rated = (ratings.join(wanted, cols.user, "left_semi")
-             .select(cols.user, cols.item).distinct())
-    history = rated.groupBy(cols.user).agg(F.count(F.lit(1)).alias("_h"))
-    log_h = F.ceil(F.log2(F.greatest(F.coalesce("_h", F.lit(1)), F.lit(1)))).cast("int")
-    fetch = F.least(F.lit(k) + F.pow(F.lit(2), log_h).cast("int"), F.lit(max(n_items, 1)))
-    grouped = wanted.join(history, cols.user, "left").withColumn("_fetch", fetch)
-    fetches = sorted(r._fetch for r in grouped.select("_fetch").distinct().collect())
-    candidates = None
-    for n in fetches:
-        members = grouped.where(F.col("_fetch") == n).select(cols.user)
-        recs = _flatten(model.recommendForUserSubset(members, n), cols.user, cols.item, n)
-        candidates = recs if candidates is None else candidates.unionByName(recs)
-    if candidates is None:
-        return top_items(model, cols, k, wanted.limit(0))
-    unrated = candidates.join(rated, [cols.user, cols.item], "left_anti")
-    rank = F.row_number().over(
-        Window.partitionBy(cols.user).orderBy(F.desc("score"), F.asc(cols.item)))
-    return (unrated.withColumn("rank", rank).where(F.col("rank") <= k)
-            .select(cols.user, cols.item, "rank", "score"))
+    wanted = users.select(F.col(cols.user).alias("id")).distinct().join(model.userFactors, "id") \
+        .select(F.col("id").cast("int").alias("user"), "features")
+    user_blocks = max(1, -(-wanted.count() // block_users))
+    item_blocks = max(1, -(-model.itemFactors.count() // block_items))
+    item_block = F.pmod(F.xxhash64("item"), F.lit(item_blocks)).cast("int").alias("item_block")
+    items = model.itemFactors.select(F.col("id").alias("item"), "features")
+    # Only items that the model knows can be in a block.
+    rated = ratings.select(F.col(cols.user).cast("int").alias("user"), F.col(cols.item).cast("int").alias("item")) \
+        .join(wanted, "user", "left_semi").join(items, "item", "left_semi") \
+        .groupBy("user", item_block).agg(F.collect_set("item").alias("rated"))
+    left = wanted.select("user", "features", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))).alias("item_block")) \
+        .join(rated, ["user", "item_block"], "left") \
+        .withColumn("user_block", F.pmod(F.xxhash64("user"), F.lit(user_blocks)).cast("int"))
+    right = items.select("item", "features", item_block,
+                         F.explode(F.sequence(F.lit(0), F.lit(user_blocks - 1))).alias("user_block"))
+    blocks = ["user_block", "item_block"]
+    best = left.groupBy(*blocks).cogroup(right.groupBy(*blocks)) \
+        .applyInPandas(lambda u, i: _best_in_block(u, i, k), "user int, item int, score float")
+    rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), F.asc("item")))
+    return best.withColumn("rank", rank).where(F.col("rank") <= k) \
+        .select(F.col("user").alias(cols.user), F.col("item").alias(cols.item), "rank", "score")
 
 
 def append_ratings(existing: DataFrame, batch: DataFrame, cols: Columns) -> DataFrame:

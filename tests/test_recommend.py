@@ -81,6 +81,34 @@ def test_top_unrated_excludes_history(spark, planted):
         assert have == [i for _, i in want]
 
 
+def test_top_unrated_does_not_depend_on_blocks(spark, planted):
+    train, _, model = planted
+    users = spark.createDataFrame([(u,) for u in range(40)] * 2 + [(None,)], "user_id int")
+    # One user has rated everything, an item that the model does not know included.
+    every = train.select("user_id", "item_id").union(
+        spark.createDataFrame([(7, i) for i in [*range(25), 500]], "user_id int, item_id int"))
+    u, v = _factors(model)
+    rated = {tuple(r) for r in every.collect()}
+    for sizes in ({}, {"block_users": 9, "block_items": 4}):
+        have = {}
+        for r in rec.top_unrated(model, every, users, COLS, 5, **sizes).orderBy("user_id", "rank").collect():
+            have.setdefault(r.user_id, []).append(r.item_id)
+            assert r.score == pytest.approx(u[r.user_id] @ v[r.item_id], abs=1e-4)
+        want = {uid: [i for _, i in sorted((-(u[uid] @ v[i]), i) for i in v if (uid, i) not in rated)[:5]] for uid in u}
+        assert have == {uid: items for uid, items in want.items() if items}
+
+
+def test_top_users_are_brute_force(spark, planted):
+    _, _, model = planted
+    u, v = _factors(model)
+    some = spark.createDataFrame([(3,), (3,), (11,), (999,)], "item_id int")
+    for items, asked in ((None, set(v)), (some, {3, 11})):
+        have = {}
+        for r in rec.top_users(model, COLS, 6, items).orderBy("item_id", "rank").collect():
+            have.setdefault(r.item_id, []).append(r.user_id)
+        assert have == {i: [uid for _, uid in sorted((-(u[uid] @ v[i]), uid) for uid in u)[:6]] for i in asked}
+
+
 def test_append_keeps_everything_and_casts_by_name(spark):
     existing = spark.createDataFrame([(1, 1, 2.0)], "user_id int, item_id int, rating double")
     batch = spark.createDataFrame([(3.5, 1, 1)], "rating float, item_id bigint, user_id bigint")
@@ -100,6 +128,8 @@ def test_family_refit_changes_only_one_slice(spark):
                                     "movie_id int, year int, title string")
     fam = MovieFamily.build(sliced, catalog)
     sizes = [fam.ratings(s).count() for s in (0, 1, 2)]
+    audience = fam.audience(1, spark.createDataFrame([(4,), (4,), (99,)], "movie_id int"), 3).orderBy("rank").collect()
+    assert [(r.movie_id, r.title, r["rank"]) for r in audience] == [(4, "M4", n) for n in (1, 2, 3)]
     n = len(rows)
     assert sizes == [n // 3, 2 * n // 3, n]
     batch = spark.createDataFrame([(777, 1, 5.0), (777, 2, 4.0)], "user_id int, movie_id int, rating double")
