@@ -3,7 +3,8 @@
 Columns are found by the names in each file's header, so files can order them differently.
 A quoted field can hold separators, quotes (doubled) and line breaks, and an empty field is
 null only without quotes.  Such a file can't be read from its middle, so a task reads it
-from beginning to end; many files are read in parallel.
+from beginning to end; many files are read in parallel.  This is done once: the typed records
+are stored, and whatever uses them later reads only the columns it needs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlab.functions.rows import evaluate_once
+from marketlab.session import new_output_dir
 from marketlab.sources.delimited import TRANSFER_EXPORT_COLUMNS, LoadResult, typed_field
 from marketlab.sources.tables import JOKES, MONEY_TRANSFERS
 
@@ -44,7 +46,7 @@ def _in_order(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[p
                     raise ValueError(f"{name} has other columns than {', '.join(names)}")
                 places, begin = [header.index(n) for n in names], begin + 1
             records = batch.slice(begin, end - begin)
-            order = pa.array([[places.index(i) for i in range(len(names))]] * len(records), pa.list_(pa.int32()))
+            order = pa.repeat(pa.scalar([places.index(i) for i in range(len(names))], pa.list_(pa.int32())), len(records))
             yield pa.RecordBatch.from_arrays(
                 [*(records.column(i) for i in places), records.column("broken"), records.column("file"), order],
                 [*batch.schema.names, "order"])
@@ -62,7 +64,8 @@ def read_csv_records(spark: SparkSession, paths: str | list[str], schema: T.Stru
 
     A record with another number of fields, or with a field that isn't of its column's
     type, goes to ``rejects`` (``file_name``, ``line``) with its text.  A file whose header
-    lacks a column or has another one stops the load.
+    lacks a column or has another one stops the load.  The files are read by this call;
+    the records are stored below the checkpoint folder.
     """
     texts = [f"c{i}" for i in range(len(schema))]
     fields = ", ".join(f"{c} string" for c in [*texts, "broken"])
@@ -73,16 +76,19 @@ def read_csv_records(spark: SparkSession, paths: str | list[str], schema: T.Stru
         .mapInArrow(partial(_in_order, names=[names[f.name].lower() for f in schema]), f"{fields}, file string, order array<int>")
     values, failed = [], []
     for text, field in zip(texts, schema, strict=True):
-        given = F.col(text) if isinstance(field.dataType, T.StringType) else F.when(F.trim(text) != "", F.col(text))
-        value = typed_field(given, field.dataType)
-        values.append(value.alias(field.name))
-        failed.append(given.isNotNull() & value.isNull())
+        values.append(typed_field(F.col(text), field.dataType).alias(field.name))
+        given = F.lit(False) if isinstance(field.dataType, T.StringType) else F.trim(text) != ""
+        failed.append(given & F.col(field.name).isNull())
     good = F.col("broken").isNull() & ~F.greatest(*failed, F.lit(False))
-    record = F.array(*texts)
-    line = F.when(~good, F.coalesce("broken", F.array_join(F.transform("order", lambda i: _quoted(F.get(record, i))), ",")))
-    checked = evaluate_once(ordered, *values, F.col("file").alias("file_name"), line.alias("line"), good.alias("_good"))
-    return LoadResult(checked.where("_good").select(*schema.fieldNames()),
-                      checked.where("not _good").select("file_name", "line"))
+    path = new_output_dir(spark, "csv_records")
+    # Only a rejected record keeps its fields, as its line is put together from them.
+    evaluate_once(ordered, *values, *texts, "broken", F.col("file").alias("file_name"), "order").withColumn("_good", good) \
+        .select(*schema.fieldNames(), "file_name", "_good", "broken", F.when(~F.col("_good"), F.array(*texts)).alias("_record"),
+                F.when(~F.col("_good"), F.col("order")).alias("_order")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    line = F.coalesce("broken", F.array_join(F.transform("_order", lambda i: _quoted(F.get("_record", i))), ","))
+    return LoadResult(stored.where("_good").select(*schema.fieldNames()),
+                      stored.where("not _good").select("file_name", line.alias("line")))
 
 
 def read_transfer_records(spark: SparkSession, paths: str | list[str]) -> LoadResult:

@@ -33,6 +33,14 @@ def test_other_headers_stop_the_load(spark, tmp_path):
         read_joke_catalog(spark, write(tmp_path / "a.csv", 'jokeId,text\n1,"x"\n')).rows.collect()
 
 
+def test_files_are_read_once(spark, tmp_path):
+    path = write(tmp_path / "a.csv", 'jokeId,jokeText\n1,"x"\ny,"a ""b"""\n')
+    loaded = read_joke_catalog(spark, path)
+    write(tmp_path / "a.csv", "jokeId,jokeText\n")
+    assert [tuple(r) for r in loaded.rows.collect()] == [(1, "x")]
+    assert [r.line for r in loaded.rejects.collect()] == ['y,"a ""b"""']
+
+
 def test_report_ignores_layout_and_broken_records(spark, tmp_path):
     row = dict(zip(TRANSFER_NAMES, "1 30 PAYMENT 10.5 C1 60000 0 M1 0 0 0 0".split(), strict=True))
     rows = [row, row | {"type": '"CASH ""IN"",\nnow"', "amount": "1e3"}, row | {"type": "", "amount": ""}, row | {"type": '""'}]
